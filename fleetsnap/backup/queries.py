@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetsnap.audit.log import AuditLog
 from fleetsnap.backup import export, repair, storage, verify
 from fleetsnap.functions.paths import DEFAULT_ROOT
+from fleetsnap.operators.snapshots import latest_documents
+from fleetsnap.plans.exports import claim_files, winning_claims
 from fleetsnap.sources.file_stores import FileTree
 from fleetsnap.sources.tables import Tables
 from fleetsnap.workspace import fresh_folder
@@ -29,6 +31,14 @@ def export_named_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def copy_artifacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy the files behind every cluster's current libraries, without manifests; one receipt per copy."""
+    tables, tree = Tables(spark, data_dir), _tree(spark, fresh_folder(spark, "artifacts"))
+    visits = latest_documents(tables.read("status_docs"), "library", "status").join(tables.read("clusters"), "cluster_id")
+    sources = tables.source_files()
+    return export.copy_claimed(winning_claims(claim_files(visits, sources, tree.root)), sources, tree)
+
+
 def incremental_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take a fresh backup that copies only the files that changed since each cluster's previous one."""
     tables, folder = Tables(spark, data_dir), fresh_folder(spark, "incremental-export")

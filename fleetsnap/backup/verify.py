@@ -14,6 +14,8 @@ from fleetsnap.sources.file_stores import BackupStore, FileStore, FileTree
 from fleetsnap.sources.manifests import read_manifests
 from fleetsnap.workspace import checkpoint
 
+_FATES = ("unusable", "passed", "absent", "intact", "wrong")
+
 
 def due_entries(manifests: DataFrame, root: str) -> DataFrame:
     """``(path, snapshot_date, pos, source_uri)`` for each manifest entry whose file should lie beside it."""
@@ -99,8 +101,9 @@ def run_drill(clusters: DataFrame, documents: DataFrame, sources: FileStore, tre
             F.nullif(copy, F.col("path")).alias("copy"),
         )
     )
-    restored = tree.attach(install_lists, "copy", "sha256").withColumnRenamed("sha256", "copy_sha256")
-    originals = sources.attach(install_lists.select("uri").distinct(), "uri", "sha256")
+    files = install_lists.dropna(subset=["uri"])
+    restored = tree.attach(files, "copy", "sha256").withColumnRenamed("sha256", "copy_sha256")
+    compared = lookup(restored, sources.attach(files.select("uri").distinct(), "uri", "sha256"), "uri")
     fate = (
         F.when(~F.col("usable"), "unusable")
         .when(F.col("uri").isNull(), "passed")
@@ -108,10 +111,9 @@ def run_drill(clusters: DataFrame, documents: DataFrame, sources: FileStore, tre
         .when(F.col("copy_sha256") == F.col("sha256"), "intact")
         .otherwise("wrong")
     )
-    counts = (F.count_if(fate == name).alias(f"n_{name}") for name in ("unusable", "passed", "absent", "intact", "wrong"))
     return (
-        lookup(restored, originals, "uri")
+        compared.unionByName(install_lists.where(F.col("uri").isNull()), allowMissingColumns=True)
         .groupBy("cluster_id", "snapshot_date")
-        .agg(*counts)
+        .agg(*(F.count_if(fate == name).alias(f"n_{name}") for name in _FATES))
         .withColumn("restorable", F.col("n_absent") + F.col("n_wrong") == 0)
     )

@@ -10,9 +10,11 @@ from pathlib import Path
 PACKAGE = Path(__file__).parent
 
 
+def with_shared_terms(statement: str) -> str:
+    terms = (PACKAGE / "shared_terms.sql").read_text(encoding="utf-8")
+    return f"{terms}SELECT * FROM (\n{statement})"
+
+
 def statements_in(folder: Path = PACKAGE) -> dict[str, str]:
     """Self-contained statements by query name, for the ``.sql`` files in the subpackages of ``folder``."""
-    terms = (PACKAGE / "shared_terms.sql").read_text(encoding="utf-8")
-    return {
-        file.stem: f"{terms}SELECT * FROM (\n{file.read_text(encoding='utf-8')})" for file in sorted(folder.glob("*/*.sql"))
-    }
+    return {file.stem: with_shared_terms(file.read_text(encoding="utf-8")) for file in sorted(folder.glob("*/*.sql"))}

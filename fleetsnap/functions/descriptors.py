@@ -8,15 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fleetsnap.functions.json_text import (
-    STRING_LITERAL,
-    compact,
-    keep_if,
-    parse_whole,
-    quote,
-    unescape_surrogates,
-    unquote,
-)
+from fleetsnap.functions.json_text import STRING_LITERAL, compact, keep_if, parse_whole, quote, unescape_surrogates
 from fleetsnap.functions.text import joined
 
 # A string value with one of these beginnings names a stored file, whatever the kind.
@@ -24,30 +16,46 @@ FILE_PREFIXES = ("dbfs", "abfss", "s3")
 # The kinds that come from a package repository, and the field that names the package.
 REPOSITORY_FIELDS = {"maven": "coordinates", "pypi": "package", "cran": "package"}
 
-_UNESCAPED = r'"[^"\\\x00-\x1f]*+"'
-_ALREADY_CANONICAL = rf"\A\{{{_UNESCAPED}:(?:{_UNESCAPED}|\{{{_UNESCAPED}:{_UNESCAPED}\}})\}}\z"
-_FIRST_KEY = rf"\A\{{({STRING_LITERAL}):"
+_PLAIN_STRING = r'"[^"\\\x00-\x1f]*+(?:\\"[^"\\\x00-\x1f]*+)*+"'
+_PLAIN_LIST = rf"\[{_PLAIN_STRING}(?:,{_PLAIN_STRING})*+\]"
+
+
+def _object_of(value: str) -> str:
+    member = f"{_PLAIN_STRING}:(?:{_PLAIN_STRING}|{value})"
+    return rf"\{{{member}(?:,{member})*+\}}"
+
+
+_ALREADY_CANONICAL = rf"\A{_object_of(_object_of(_PLAIN_LIST))}\z"
+_FIRST_KEY = rf"\A\{{{STRING_LITERAL}:"
 _FLAT_OBJECT = rf'\{{(?:[^{{}}"]++|{STRING_LITERAL})*+\}}'
 
 
 def canonical(text: Column) -> Column:
     """The compact form of a descriptor; null unless ``text`` is a JSON object with at least one key.
 
-    Nearly all descriptors have one of two plain shapes, which a pattern recognises far faster than the JSON parser.
+    Nearly all descriptors are compact already and hold only strings. A pattern recognises those several times faster
+    than the JSON parser, which gets the rest.
     """
     has_key = F.size(parse_whole(text, "map<string,string>")) > 0
-    return F.when(text.rlike(_ALREADY_CANONICAL), text).when(has_key, compact(text))
+    return F.when(text.rlike(_ALREADY_CANONICAL), text).when(text.contains("}") & has_key, compact(text))
+
+
+def _nth_string(descriptor: Column, n: int) -> Column:
+    """The ``n``-th key or string value. Without escapes, it is simply what lies between two quotes."""
+    cut = F.substring_index(F.substring_index(descriptor, '"', 2 * n), '"', -1)
+    literal = F.get(F.regexp_extract_all(descriptor, F.lit(STRING_LITERAL), 0), n - 1)
+    return F.when(descriptor.contains("\\"), F.get_json_object(literal, "$")).otherwise(cut)
 
 
 def kind_of(descriptor: Column) -> Column:
-    return unquote(F.regexp_extract(descriptor, _FIRST_KEY, 1))
+    return _nth_string(descriptor, 1)
 
 
 def value_json(descriptor: Column) -> Column:
     """The first key's value as compact JSON."""
-    simple = F.regexp_extract(descriptor, f"{_FIRST_KEY}({STRING_LITERAL}|{_FLAT_OBJECT}|null)", 2)
+    simple = F.regexp_extract(descriptor, f"{_FIRST_KEY}({STRING_LITERAL}|{_FLAT_OBJECT}|null)", 1)
     parsed = F.get(F.map_values(F.from_json(descriptor, "map<string,string>")), 0)
-    return F.when(simple == "", unescape_surrogates(parsed)).otherwise(simple)
+    return F.coalesce(F.nullif(simple, F.lit("")), unescape_surrogates(parsed))
 
 
 def is_file(descriptor: Column) -> Column:
@@ -57,7 +65,7 @@ def is_file(descriptor: Column) -> Column:
 
 def uri_of(descriptor: Column) -> Column:
     """Where the library's file is stored; null if it has none."""
-    return F.when(is_file(descriptor), unquote(F.regexp_extract(descriptor, f"{_FIRST_KEY}({STRING_LITERAL})", 2)))
+    return F.when(is_file(descriptor), _nth_string(descriptor, 2))
 
 
 def file_descriptor(kind: Column, uri: Column) -> Column:

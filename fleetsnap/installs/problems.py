@@ -11,7 +11,6 @@ from fleetsnap.installs.attempts import LIBRARY_IN_RUN
 from fleetsnap.installs.progress import POLL, with_bucket
 from fleetsnap.operators.keyed import last_per, lookup
 from fleetsnap.operators.ordered import row_numbers, running_sums
-from fleetsnap.plans.specs import normalize
 from fleetsnap.workspace import checkpoint
 
 
@@ -76,9 +75,9 @@ def count_overlaps(polls: DataFrame) -> DataFrame:
     )
 
 
-def reconcile_specs(specs: DataFrame, polls: DataFrame) -> DataFrame:
-    """What the run's latest poll says about each library that a hand-written list asked for."""
-    requested = normalize(specs).dropna(subset=["library_json"]).select("request_id", "pos", "library_json")
+def reconcile(requested: DataFrame, polls: DataFrame) -> DataFrame:
+    """What its run's latest poll says about each requested ``(request_id, pos, library_json)``."""
+    requested = requested.select("request_id", "pos", "library_json").dropna(subset=["library_json"])
     polls = polls.withColumnsRenamed({"run_id": "request_id", "library": "library_json"})
     last_polls = polls.groupBy("request_id").agg(F.max("poll_ts").alias("last_poll_ts"))
     sightings = polls.groupBy("request_id", "library_json", "pos", "status").agg(F.max("poll_ts").alias("poll_ts"))

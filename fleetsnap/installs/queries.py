@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetsnap.installs import attempts, problems, progress
+from fleetsnap.plans.specs import normalize
+from fleetsnap.restore.jobs import prepare_restores
 from fleetsnap.sources.tables import Tables
 
 
@@ -12,6 +14,11 @@ def _polls(spark: SparkSession, data_dir: str) -> DataFrame:
     return Tables(spark, data_dir).read("install_polls")
 
 
+def count_install_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every poll's libraries counted by status, in a single pass."""
+    return progress.count_statuses(_polls(spark, data_dir)).drop("tracked", "done")
+
+
 def install_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every poll's libraries counted by status, and whether the install is done."""
     return progress.track_progress(_polls(spark, data_dir)).drop("started_at")
@@ -44,4 +51,11 @@ def overlapping_installs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def install_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of each library that a hand-written list asked for."""
-    return problems.reconcile_specs(Tables(spark, data_dir).read("library_specs"), _polls(spark, data_dir))
+    return problems.reconcile(normalize(Tables(spark, data_dir).read("library_specs")), _polls(spark, data_dir))
+
+
+def restore_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of each library that a restore submitted."""
+    tables = Tables(spark, data_dir)
+    restores = prepare_restores(tables.read("restore_requests"), tables.read("clusters"), tables.backup_files())
+    return problems.reconcile(restores.libraries, tables.read("install_polls"))

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetsnap.functions.text import after, before, joined
-from fleetsnap.operators.keyed import lookup
-from fleetsnap.operators.snapshots import daily_snapshots, last_entries, library_set
+from fleetsnap.operators.keyed import last_per
+from fleetsnap.operators.snapshots import FETCH_ORDER, daily_snapshots, last_entries, library_set
 from fleetsnap.sources.stored_tables import KeyedTable, Table
 from fleetsnap.workspace import checkpoint
 
@@ -42,52 +42,78 @@ def diff_snapshots(documents: DataFrame) -> DataFrame:
     )
 
 
+def _join_into_periods(sightings: DataFrame) -> DataFrame:
+    """Merge each library's sightings where one ends on the day that the next begins."""
+    in_time = Window.partitionBy("cluster_id", "library").orderBy("valid_from")
+    opens = ~F.col("valid_from").eqNullSafe(F.lag("valid_to").over(in_time))
+    return (
+        sightings.withColumn("opens", opens)
+        .withColumn("period", F.count_if("opens").over(in_time))
+        .groupBy("cluster_id", "library", "period")
+        .agg(
+            F.min("valid_from").alias("valid_from"),
+            F.max_by("valid_to", "valid_from").alias("valid_to"),
+            F.sum("n_snapshots").alias("n_snapshots"),
+        )
+        .drop("period")
+    )
+
+
 class LibraryHistory:
-    """A stored table of the periods in which each library was on each cluster."""
+    """A stored table of the periods in which each library was on each cluster, and the snapshots behind it."""
 
-    _SCHEMA = "cluster_id string, library string, valid_from date, valid_to date, n_snapshots bigint, as_of date"
+    _PERIOD = ("cluster_id", "library", "valid_from")
+    _SNAPSHOT = ("cluster_id", "snapshot_date")
 
-    def __init__(self, spark: SparkSession, location: str) -> None:
-        self.rows = KeyedTable(Table(spark, location, self._SCHEMA), ["cluster_id", "library", "valid_from"], ["as_of"])
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        periods = "cluster_id string, library string, valid_from date, valid_to date, n_snapshots bigint, merge_no int"
+        snapshots = "cluster_id string, snapshot_date date, fetched_at timestamp, doc_id bigint, libraries array<string>"
+        self.periods = KeyedTable(Table(spark, f"{folder}/periods", periods), self._PERIOD, ["merge_no", "n_snapshots"])
+        self.snapshots = KeyedTable(Table(spark, f"{folder}/snapshots", snapshots), self._SNAPSHOT, FETCH_ORDER)
 
     def read(self) -> DataFrame:
-        return self.rows.read().drop("as_of")
+        return self.periods.read().where(F.col("n_snapshots") > 0).drop("merge_no")
 
     def merge(self, documents: DataFrame) -> None:
-        """Extend, close and open periods from one or more new days; closed periods are not written again.
+        """Load days in any order and any number of times; a later fetch of a loaded day corrects it.
 
-        A cluster's days must come in order. Those up to its last loaded one are skipped, so a repeat changes nothing.
+        Each cluster is replayed from its earliest changed day. Periods that closed before then are not written again.
         """
-        loaded = self.rows.table.read().groupBy("cluster_id").agg(F.max("as_of").alias("loaded_to"))
-        by_day = Window.partitionBy("cluster_id").orderBy("snapshot_date")
-        snapshots = checkpoint(
-            lookup(daily_snapshots(documents, "library"), loaded, "cluster_id")
-            .where(F.col("loaded_to").isNull() | (F.col("snapshot_date") > F.col("loaded_to")))
-            .select(
-                "cluster_id",
-                library_set().alias("libraries"),
-                F.row_number().over(by_day).alias("turn"),
-                F.col("snapshot_date").alias("valid_from"),
-                F.lead("snapshot_date").over(by_day).alias("valid_to"),
-                F.lit(1).alias("n_snapshots"),
-                F.max("snapshot_date").over(Window.partitionBy("cluster_id")).alias("as_of"),
-            )
+        arrived = daily_snapshots(documents, "library").withColumn("libraries", library_set()).drop("library_statuses")
+        changed = checkpoint(self.snapshots.newer(arrived))
+        if self.snapshots.table.exists() or self.periods.table.exists():
+            merge_no = (self.periods.table.read().agg(F.max("merge_no")).first()[0] or 0) + 1
+            periods = self._replay(changed)
+        else:
+            merge_no, periods = 0, _join_into_periods(self._sightings(changed))
+        # Snapshots go last: if the job dies in between, they still count as changed and the replay is repeated.
+        self.periods.upsert(periods.withColumn("merge_no", F.lit(merge_no)))
+        self.snapshots.upsert(changed)
+
+    @staticmethod
+    def _sightings(snapshots: DataFrame) -> DataFrame:
+        next_day = F.lead("snapshot_date").over(Window.partitionBy("cluster_id").orderBy("snapshot_date"))
+        return snapshots.withColumn("valid_to", next_day).selectExpr(
+            "cluster_id", "explode(libraries) AS library", "snapshot_date AS valid_from", "valid_to", "1 AS n_snapshots"
         )
-        sightings = snapshots.withColumn("library", F.explode("libraries")).drop("libraries")
-
-        # An open period acts as a sighting in turn 0 that lasts until the cluster's first new snapshot.
-        first_new = snapshots.where(F.col("turn") == 1).selectExpr("cluster_id", "valid_from AS valid_to", "as_of")
-        still_open = self.read().where(F.col("valid_to").isNull()).drop("valid_to")
-        carried = lookup(still_open, first_new, "cluster_id", "inner").withColumn("turn", F.lit(0))
-
-        series = F.col("turn") - F.row_number().over(Window.partitionBy("cluster_id", "library").orderBy("turn"))
-        self.rows.upsert(
-            sightings.unionByName(carried)
-            .withColumn("series", series)
-            .groupBy("cluster_id", "library", "series", "as_of")
-            .agg(
-                F.min("valid_from").alias("valid_from"),
-                F.max_by("valid_to", "turn").alias("valid_to"),
-                F.sum("n_snapshots").alias("n_snapshots"),
-            )
+
+    def _replay(self, changed: DataFrame) -> DataFrame:
+        stored = self.snapshots.table.read()
+        day, since = F.col("snapshot_date"), F.col("since")
+        calendars = checkpoint(
+            changed.select(*self._SNAPSHOT, day.alias("since"))
+            .unionByName(stored.select(*self._SNAPSHOT), allowMissingColumns=True)
+            .groupBy("cluster_id")
+            .agg(F.min("since").alias("since"), F.collect_set(day).alias("days"))
+            .dropna(subset=["since"])
         )
+        recent = stored.where(day >= changed.agg(F.min(day)).scalar()).unionByName(changed)
+        replayed = last_per(recent.join(calendars.drop("days"), "cluster_id").where(day >= since), self._SNAPSHOT, FETCH_ORDER)
+
+        # A period that reaches the replayed days keeps its earlier part. One that began in them is emptied, and
+        # returns only if the replay finds it again.
+        reaching = self.read().join(calendars, "cluster_id").where(F.coalesce("valid_to", since) >= since)
+        earlier_days = F.size(F.filter("days", lambda d: (d >= F.col("valid_from")) & (d < since)))
+        cut = reaching.select(*self._PERIOD, since.alias("valid_to"), earlier_days.alias("n_snapshots"))
+        emptied = F.col("valid_from") >= F.col("valid_to")
+        return _join_into_periods(self._sightings(replayed).unionByName(cut.where(~emptied))).unionByName(cut.where(emptied))

@@ -1,14 +1,12 @@
 """Libraries to preinstall, by MinHash collaborative filtering (Das et al., 2007).
 
-Each hash function puts a cluster in a peer group, and two clusters meet there with a probability equal to the Jaccard
-similarity of their libraries. A library scores by how common it is among a cluster's peers. The work is linear in the
-number of entries: neither clusters nor libraries are ever paired up.
+Each hash function puts a cluster in the peer group of the library that it hashes lowest, so the more libraries two
+clusters share, the likelier they are to meet. A library scores by how common it is among a cluster's peers. The work
+is linear in the number of entries: neither clusters nor libraries are ever paired up.
 """
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,7 +14,7 @@ from fleetsnap.operators.keyed import lookup
 from fleetsnap.operators.snapshots import current_libraries
 from fleetsnap.workspace import checkpoint
 
-N_HASHES = 16
+N_HASHES = 8
 # Added to a group's size, so that one peer of a tiny group doesn't look like a consensus.
 GROUP_DAMPING = 5
 # Below this share a library is noise in its group. It also bounds a group's list at 20 times the mean list length.
@@ -25,13 +23,14 @@ MIN_SHARE = 0.05
 POPULARITY_WEIGHT = 0.01
 
 
-def _hash(seed: int, library: Column) -> Column:
-    return F.xxhash64(F.lit(seed), library)
+def _peer_group(seed: int) -> Column:
+    hashed = F.transform("libraries", lambda library: F.struct(F.xxhash64(F.lit(seed), library), library.alias("text")))
+    return F.xxhash64(F.array_min(hashed)["text"])
 
 
 def _from_peers(clusters: DataFrame) -> DataFrame:
-    min_hashes = (F.array_min(F.transform("libraries", partial(_hash, seed))) for seed in range(N_HASHES))
-    members = clusters.withColumn("group", F.explode(F.array(*min_hashes)))
+    groups = F.array_distinct(F.array(*map(_peer_group, range(N_HASHES))))
+    members = clusters.withColumn("group", F.explode(groups))
     sizes = members.groupBy("group").agg(F.count("*").alias("size")).where(F.col("size") > 1)
     counts = members.select("group", F.explode("libraries").alias("library")).groupBy("group", "library").count()
     common = (
@@ -62,6 +61,7 @@ def recommend(documents: DataFrame, places: int = 5) -> DataFrame:
     return (
         _from_peers(clusters)
         .union(_from_popularity(clusters, places))
+        .repartition("cluster_id")
         .groupBy("cluster_id", "library")
         .agg(F.round(F.sum("score") / N_HASHES, 9).alias("score"))
         .select("cluster_id", F.row_number().over(best_first).alias("place"), "library", "score")

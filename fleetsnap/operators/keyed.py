@@ -13,7 +13,8 @@ def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: st
 
     Adaptive execution splits a hot partition only if both inputs come straight from a shuffle and no later step relies
     on the join's partitioning. A plain join next to an aggregate on the same key fails both conditions. Null-safe keys
-    get a shuffle of their own, so the split always applies. Spark broadcasts ``table`` only if it finds it small.
+    get a shuffle of their own, so the split applies unless a second lookup on the same keys follows directly. Spark
+    broadcasts ``table`` only if it finds it small.
     """
     keys = [keys] if isinstance(keys, str) else keys
     aliases = {key: f"_lookup_{key}" for key in keys}

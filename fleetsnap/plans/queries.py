@@ -15,6 +15,26 @@ def name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return names.find_collisions(Tables(spark, data_dir).read("clusters"))
 
 
+def select_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clusters that each export request selects, and the names that select none."""
+    tables = Tables(spark, data_dir)
+    selected = exports.requested_clusters(tables.read("export_requests"), tables.read("clusters"))
+    return selected.select("export_id", "cluster_name", "cluster_id", "name_problem")
+
+
+def resolve_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster that each restore request's target name stands for, or why there is none."""
+    tables = Tables(spark, data_dir)
+    requests = tables.read("restore_requests").select("request_id", "target_cluster")
+    return names.with_targets(requests, tables.read("clusters"))
+
+
+def plan_manifest_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every cluster and day, where its manifest would go, or why that day would leave it without one."""
+    tables = Tables(spark, data_dir)
+    return exports.rehearse_manifests(tables.read("clusters"), tables.read("status_docs"), DEFAULT_ROOT)
+
+
 def plan_artifact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where an export would put each file, and which files would be missing or overwritten."""
     tables = Tables(spark, data_dir)

@@ -23,11 +23,12 @@ from fleetsnap.workspace import checkpoint
 
 @dataclass(frozen=True)
 class Submission:
-    """Requests that are decided but not yet handed over."""
+    """Requests that are decided but not yet handed over. ``runs`` are the good ones, ``libraries`` what they ask for."""
 
     requests: DataFrame
-    rejected_entries: DataFrame
     runs: DataFrame
+    libraries: DataFrame
+    rejected_entries: DataFrame
     audit_rows: DataFrame
 
     def send(self, outbox: Outbox, log: AuditLog | None = None, polls: DataFrame | None = None) -> DataFrame:
@@ -76,9 +77,9 @@ def prepare_restores(requests: DataFrame, clusters: DataFrame, backups: BackupSt
     decided = _decide(lookup(requests, lists, "manifest_path"), clusters, problem).drop("sound")
 
     runs = _runs(decided, parse_day(F.col("import_date")))
-    libraries = lookup(runs, entries, "manifest_path", "inner")
-    accepted = F.col("reject_reason").isNull()
-    return Submission(decided, libraries.where(~accepted), runs, location_trail(libraries.where(accepted), runs))
+    requested = lookup(runs, entries, "manifest_path", "inner")
+    libraries, rejected = requested.where("reject_reason IS NULL"), requested.where("reject_reason IS NOT NULL")
+    return Submission(decided, runs, libraries, rejected, location_trail(libraries, opened=runs))
 
 
 def prepare_installs(specs: DataFrame, clusters: DataFrame) -> Submission:
@@ -100,7 +101,8 @@ def prepare_installs(specs: DataFrame, clusters: DataFrame) -> Submission:
         "request_id", "pos", "library_json", kind_of(descriptor).alias("kind"), uri_of(descriptor).alias("location")
     )
     rejected = items.where(~accepted).withColumns({"library": F.col("spec_json"), "reject_reason": F.lit("malformed")})
-    return Submission(decided, rejected, runs, location_trail(lookup(located, runs, "request_id", "inner")))
+    libraries = lookup(located, runs, "request_id", "inner")
+    return Submission(decided, runs, libraries, rejected, location_trail(libraries))
 
 
 def restore_backups(

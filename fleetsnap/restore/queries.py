@@ -20,6 +20,29 @@ def install_specs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def restore_verified(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Submit restores that name only files really in the backup, and log each one's progress until it is done."""
+    tables, folder = Tables(spark, data_dir), fresh_folder(spark, "restore")
+    decided = jobs.restore_backups(
+        tables.read("restore_requests"),
+        tables.read("clusters"),
+        tables.backup_files(),
+        Outbox(spark, f"{folder}/outbox"),
+        AuditLog(spark, f"{folder}/log", "import_date"),
+        tables.read("install_polls"),
+        verify=True,
+    )
+    return decided.select("request_id", "outcome", "target_cluster_id", "libraries", "n_libraries")
+
+
+def write_install_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Send restores and hand-written lists to one outbox, and return what the installing service finds there."""
+    tables, outbox = Tables(spark, data_dir), Outbox(spark, fresh_folder(spark, "outbox"), "json")
+    jobs.restore_backups(tables.read("restore_requests"), tables.read("clusters"), tables.backup_files(), outbox)
+    jobs.install_lists(tables.read("library_specs"), tables.read("clusters"), outbox)
+    return outbox.requests.read()
+
+
 def restore_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each logged restore traced back to the cluster that its libraries first came from."""
     return spread.trace_lineage(Tables(spark, data_dir).read("import_log"))

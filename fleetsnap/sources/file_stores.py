@@ -12,7 +12,7 @@ from fleetsnap.functions.paths import folder_columns
 from fleetsnap.functions.text import joined
 from fleetsnap.operators.keyed import lookup
 from fleetsnap.sources import file_io
-from fleetsnap.workspace import checkpoint
+from fleetsnap.workspace import checkpoint, qualified
 
 
 class FileStore(ABC):
@@ -112,9 +112,10 @@ class FileTree(MountedFiles, BackupStore):
     """
 
     def __init__(self, spark: SparkSession, location: str, root: str | None = None) -> None:
+        super().__init__()
         self.spark = spark
-        self.location = location.rstrip("/")
-        self.root = self.location if root is None else root.rstrip("/")
+        self.location = qualified(spark, location).rstrip("/")
+        self.root = (location if root is None else root).rstrip("/")
 
     def locate(self, path: Column) -> Column:
         """Null for a path outside the tree or with an empty, ``.`` or ``..`` part."""

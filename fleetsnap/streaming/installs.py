@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetsnap.functions.dates import seconds_between
-from fleetsnap.functions.statuses import FAILED
+from fleetsnap.functions.statuses import BUCKETS, FAILED, in_bucket
 from fleetsnap.installs.attempts import LIBRARY_IN_RUN, earliest, first_sightings
-from fleetsnap.installs.progress import COUNTS, POLL, poll_bitmaps, run_states, with_totals
+from fleetsnap.installs.progress import COUNTS, POLL, poll_bitmaps, run_states, with_bucket, with_totals
 from fleetsnap.operators.bitmaps import count_members, merge_bitmaps
 from fleetsnap.operators.keyed import lookup
-from fleetsnap.streaming.jobs import IncrementalTable
+from fleetsnap.sources.stored_tables import KeyedTable, Table
+from fleetsnap.streaming.jobs import IncrementalTable, StreamJob
 
 POLL_INTERVAL = "10 seconds"
 
@@ -34,6 +35,36 @@ class InstallMonitor(IncrementalTable):
         return rows.select("run_id", *rows.drop("run_id").columns)
 
 
+class RecentInstallMonitor(StreamJob):
+    """The windows of ``InstallMonitor`` from Spark's state store, for dashboards that want short triggers.
+
+    A micro-batch reads no table. In exchange, a row that arrives more than ``lateness`` behind the newest is not
+    counted, which is what bounds the state.
+    """
+
+    def __init__(self, polls: DataFrame, folder: str, lateness: str = "3 days") -> None:
+        windows = (
+            with_bucket(polls.withWatermark("poll_ts", lateness))
+            .select(*POLL, "pos", "bucket")
+            .dropDuplicates([*POLL, "pos"])
+            .groupBy("run_id", F.window("poll_ts", POLL_INTERVAL))
+            .agg(
+                F.min("poll_ts").alias("first_poll_ts"),
+                *(F.count_if(in_bucket(bucket)).alias(count) for count, bucket in zip(COUNTS, BUCKETS)),
+            )
+            .select("run_id", F.col("window.start").alias("window_start"), "first_poll_ts", *COUNTS)
+        )
+        super().__init__(with_totals(windows), folder)
+        # A window only ever gains entries, so its size is its version.
+        self.rows = KeyedTable(Table(self.spark, f"{folder}/rows", self.stream.schema), ["run_id", "window_start"], ["n"])
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        self.rows.upsert(batch)
+
+    def read(self) -> DataFrame:
+        return self.rows.read()
+
+
 class InstallStates(IncrementalTable):
     """Whether each run is completed or still waiting. A late poll may revise that either way."""
 

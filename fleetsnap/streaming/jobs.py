@@ -45,7 +45,7 @@ class StreamJob(ABC):
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Run in the background, e.g. with ``processingTime="10 seconds"``."""
-        writer = self.stream.writeStream.foreachBatch(self.process)
+        writer = self.stream.writeStream.outputMode("update").foreachBatch(self.process)
         return (writer.trigger(**trigger) if trigger else writer).start(checkpointLocation=f"{self.folder}/checkpoint")
 
     def catch_up(self) -> DataFrame:

@@ -5,56 +5,61 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetsnap.sources.tables import Tables
-from fleetsnap.streaming.fleet import CurrentInventory, RestoreDispatcher
-from fleetsnap.streaming.installs import FailureAlerts, InstallMonitor, InstallStates, RequestPickups
-from fleetsnap.streaming.logs import AuditIngest, CopyFailureRates
+from fleetsnap.streaming import fleet, installs, logs
 from fleetsnap.workspace import fresh_folder
 
 
 def monitor_installs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Install progress in ten-second windows."""
     polls = Tables(spark, data_dir).stream("install_polls")
-    return InstallMonitor(polls, fresh_folder(spark, "install-monitor")).catch_up()
+    return installs.InstallMonitor(polls, fresh_folder(spark, "install-monitor")).catch_up()
+
+
+def monitor_recent_installs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Install progress in ten-second windows behind a watermark, for short triggers."""
+    polls = Tables(spark, data_dir).stream("install_polls")
+    return installs.RecentInstallMonitor(polls, fresh_folder(spark, "recent-installs")).catch_up()
 
 
 def stream_install_completion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each install's state, which stops at its first finished poll."""
     polls = Tables(spark, data_dir).stream("install_polls")
-    return InstallStates(polls, fresh_folder(spark, "install-states")).catch_up()
+    return installs.InstallStates(polls, fresh_folder(spark, "install-states")).catch_up()
 
 
 def stream_failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert for each library that turns to failed during an install."""
     polls = Tables(spark, data_dir).stream("install_polls")
-    return FailureAlerts(polls, fresh_folder(spark, "failure-alerts")).catch_up()
+    return installs.FailureAlerts(polls, fresh_folder(spark, "failure-alerts")).catch_up()
 
 
 def stream_request_pickup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore requests matched with polls, to spot those that no cluster picks up in time."""
     tables = Tables(spark, data_dir)
     requests, polls = tables.stream("restore_requests"), tables.stream("install_polls")
-    return RequestPickups(requests, polls, fresh_folder(spark, "request-pickups")).catch_up()
+    return installs.RequestPickups(requests, polls, fresh_folder(spark, "request-pickups")).catch_up()
 
 
 def stream_inventory_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """A table of every cluster's current libraries, maintained from the stream of status documents."""
     documents = Tables(spark, data_dir).stream("status_docs")
-    return CurrentInventory(documents, fresh_folder(spark, "inventory")).catch_up()
+    return fleet.CurrentInventory(documents, fresh_folder(spark, "inventory")).catch_up()
 
 
 def stream_restore_dispatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate restore requests as they arrive and hand each good one to the outbox exactly once."""
     tables, folder = Tables(spark, data_dir), fresh_folder(spark, "restore-dispatch")
     requests = tables.stream("restore_requests")
-    return RestoreDispatcher(requests, tables.read("clusters"), tables.backup_files(), folder).catch_up()
+    return fleet.RestoreDispatcher(requests, tables.read("clusters"), tables.backup_files(), folder).catch_up()
 
 
 def stream_audit_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load log lines into the audit table as they come, and sum up what is stored for each run."""
-    return AuditIngest(Tables(spark, data_dir).stream("log_lines"), fresh_folder(spark, "audit-ingest")).catch_up()
+    lines = Tables(spark, data_dir).stream("log_lines")
+    return logs.AuditIngest(lines, fresh_folder(spark, "audit-ingest")).catch_up()
 
 
 def stream_export_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of failed file copies over a sliding hour."""
     lines = Tables(spark, data_dir).stream("log_lines")
-    return CopyFailureRates(lines, fresh_folder(spark, "copy-failures")).catch_up()
+    return logs.CopyFailureRates(lines, fresh_folder(spark, "copy-failures")).catch_up()

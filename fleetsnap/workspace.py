@@ -22,6 +22,14 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """``location`` as a full URI. One without a scheme is on Spark's default file system."""
+    if "://" in location:
+        return location
+    file_system, path = _hadoop_path(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's checkpoint folder as a full URI. Only a local session may fall back to a temporary one."""
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
@@ -30,8 +38,7 @@ def shared_folder(spark: SparkSession) -> str:
             raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="fleetsnap-"))
         folder = spark.sparkContext.getCheckpointDir()
-    file_system, path = _hadoop_path(spark, folder)
-    return file_system.makeQualified(path).toString()
+    return qualified(spark, folder).rstrip("/")
 
 
 def fresh_folder(spark: SparkSession, label: str) -> str:
