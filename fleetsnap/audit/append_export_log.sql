@@ -1,5 +1,6 @@
 SELECT line_id, md5('line ' || line_id) AS unique_identifier, record_timestamp,
-       if(contains(l.message, ':'), regexp_replace(split_part(l.message, ':', 1), padding, '', 'g'), NULL) AS source_cluster,
+       if(contains(l.message, ':'), regexp_replace(split_part(l.message, ':', 1), padding, '', 'g'), NULL)
+           AS source_cluster,
        NULL::VARCHAR AS target_cluster, make_timestamp(epoch_us(load_id))::DATE AS export_date,
        string_split(l.message, '->')[2] AS path,
        CASE WHEN path IS NULL THEN NULL WHEN contains(l.message, 'JSON_EXPORT') THEN 'JSON'

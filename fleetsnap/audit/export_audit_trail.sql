@@ -8,7 +8,8 @@ SELECT snapshot_date AS export_date, cluster_id, 1 AS step, NULL::INT AS pos,
        cluster_name || ' : Export of Libraries Started' AS message, NULL::VARCHAR AS detail
 FROM visits
 UNION ALL
-SELECT snapshot_date, cluster_id, 2, NULL, slug || ' : JSON_EXPORT : Json Exported to -> ' || folder || slug || '.json', NULL
+SELECT snapshot_date, cluster_id, 2, NULL,
+       slug || ' : JSON_EXPORT : Json Exported to -> ' || folder || slug || '.json', NULL
 FROM visits JOIN snapshots USING (cluster_id, snapshot_date) WHERE len(library_statuses) > 0
 UNION ALL
 SELECT snapshot_date, cluster_id, 3, pos,

@@ -26,7 +26,7 @@ def _marker(*parts: str) -> str:
 # The text after a cluster's name that marks each export event. The first that a message contains decides.
 _EXPORT_MARKERS = {
     "manifest": _marker(text.MANIFEST_TAG, ""),
-    "copied": _marker(text.LIBRARY_TAG, text.FILE_COPIED.removesuffix(" to")),
+    "copied": _marker(text.LIBRARY_TAG, text.FILE_COPIED),
     "copy_failed": _marker(text.LIBRARY_TAG, text.COPY_FAILED),
     "library_failed": _marker(text.LIBRARY_FAILED),
     "started": _marker(text.EXPORT_STARTED),
@@ -93,7 +93,8 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
     message, event = F.col("message"), F.col("event")
 
     def at_marker(extract) -> Column:
-        return F.coalesce(*(F.when(event == name, extract(message, marker)) for name, marker in _EXPORT_MARKERS.items()))
+        cases = (F.when(event == name, extract(message, marker)) for name, marker in _EXPORT_MARKERS.items())
+        return F.coalesce(*cases)
 
     markers = {**_EXPORT_MARKERS, "finished": text.EXPORT_FINISHED}
     found = F.coalesce(*(F.when(message.contains(marker), name) for name, marker in markers.items()), F.lit("unknown"))

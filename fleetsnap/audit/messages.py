@@ -12,8 +12,9 @@ ARROW = "->"
 MANIFEST_TAG = "JSON_EXPORT"
 LIBRARY_TAG = "LIBRARY_EXPORT"
 EXPORT_STARTED = "Export of Libraries Started"
-MANIFEST_SAVED = "Json Exported to"
-FILE_COPIED = "Library Exported to"
+MANIFEST_SAVED_TO = "Json Exported to"
+FILE_COPIED = "Library Exported"
+FILE_COPIED_TO = "Library Exported to"
 COPY_FAILED = "Library Export Failed"
 COPY_FAILED_BECAUSE = "Library Export Failed becuase of"
 LIBRARY_FAILED = "Export of Jar Failed"

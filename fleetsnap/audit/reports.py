@@ -13,8 +13,8 @@ from fleetsnap.sources.file_stores import FileStore
 
 _EXPORT_COUNTS = {
     "n_clusters": text.EXPORT_STARTED,
-    "n_manifests": text.MANIFEST_SAVED,
-    "n_copied": text.FILE_COPIED,
+    "n_manifests": text.MANIFEST_SAVED_TO,
+    "n_copied": text.FILE_COPIED_TO,
     "n_copy_failed": text.COPY_FAILED,
     "n_library_failed": text.LIBRARY_FAILED,
 }

@@ -1,6 +1,7 @@
 WITH backups AS (
     SELECT c.cluster_id, max(snapshot_date) AS last_backup_date, arg_max(path, snapshot_date) AS manifest_path
-    FROM clusters c LEFT JOIN manifests m ON sound AND m.cluster_id = c.cluster_id AND slug = replace(cluster_name, ' ', '_')
+    FROM clusters c LEFT JOIN manifests m
+        ON sound AND m.cluster_id = c.cluster_id AND slug = replace(cluster_name, ' ', '_')
     GROUP BY ALL
 )
 SELECT b.cluster_id, last_backup_date, count(DISTINCT e.descriptor) AS n_libraries,

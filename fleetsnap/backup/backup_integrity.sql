@@ -5,7 +5,8 @@ WITH due AS (
 )
 SELECT p.path,
        CASE WHEN p.content IS NULL THEN 'missing' WHEN f.path IS NULL THEN 'stray' WHEN sound THEN 'manifest'
-            WHEN NOT sound THEN 'corrupt_manifest' WHEN source_uri IS NULL THEN 'orphan' WHEN uri IS NULL THEN 'unverified'
+            WHEN NOT sound THEN 'corrupt_manifest' WHEN source_uri IS NULL THEN 'orphan'
+            WHEN uri IS NULL THEN 'unverified'
             WHEN p.content = s.content THEN 'intact' ELSE 'differs' END AS finding,
        source_uri, octet_length(p.content) AS size_bytes
 FROM paths p LEFT JOIN folder_files f ON f.path = p.path LEFT JOIN manifests m ON m.path = p.path

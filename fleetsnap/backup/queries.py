@@ -8,7 +8,7 @@ from fleetsnap.audit.log import AuditLog
 from fleetsnap.backup import export, repair, storage, verify
 from fleetsnap.functions.paths import DEFAULT_ROOT
 from fleetsnap.operators.snapshots import latest_documents
-from fleetsnap.plans.exports import claim_files, winning_claims
+from fleetsnap.plans.exports import claim_files, plan_latest_visits, winning_claims
 from fleetsnap.sources.file_stores import FileTree
 from fleetsnap.sources.tables import Tables
 from fleetsnap.workspace import fresh_folder
@@ -34,7 +34,8 @@ def export_named_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def copy_artifacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the files behind every cluster's current libraries, without manifests; one receipt per copy."""
     tables, tree = Tables(spark, data_dir), _tree(spark, fresh_folder(spark, "artifacts"))
-    visits = latest_documents(tables.read("status_docs"), "library", "status").join(tables.read("clusters"), "cluster_id")
+    latest = latest_documents(tables.read("status_docs"), "library", "status")
+    visits = plan_latest_visits(tables.read("clusters"), latest, tree.root)
     sources = tables.source_files()
     return export.copy_claimed(winning_claims(claim_files(visits, sources, tree.root)), sources, tree)
 
@@ -48,7 +49,7 @@ def incremental_export(spark: SparkSession, data_dir: str) -> DataFrame:
         tables.source_files(),
         tables.backup_files(),
         _tree(spark, folder),
-        f"{folder}/reused",
+        folder,
     )
 
 
@@ -87,7 +88,7 @@ def prune_backups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the retention rule to a copy of the backup tree, without losing any cluster's last usable backup."""
     tables, folder = Tables(spark, data_dir), fresh_folder(spark, "pruned")
     requests = tables.read("restore_requests")
-    return storage.prune(tables.backup_files(), requests, _tree(spark, folder), f"{folder}/decisions")
+    return storage.prune(tables.backup_files(), requests, f"{folder}/backup_files.parquet", f"{folder}/decisions")
 
 
 def dedupe_backup_artifacts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,4 +6,5 @@ WITH lost AS (
     QUALIFY row_number() OVER (PARTITION BY path ORDER BY pos DESC) = 1
 )
 SELECT uri, n_clusters, path AS backup_path, snapshot_date, sha256(content) AS sha256
-FROM lost LEFT JOIN offers USING (uri) QUALIFY row_number() OVER (PARTITION BY uri ORDER BY snapshot_date DESC, path) = 1
+FROM lost LEFT JOIN offers USING (uri)
+QUALIFY row_number() OVER (PARTITION BY uri ORDER BY snapshot_date DESC, path) = 1

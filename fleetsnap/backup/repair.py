@@ -28,13 +28,12 @@ def resume_exports(tree: FileTree, sources: FileStore, quarantine: str) -> DataF
     manifests = quarantine_corrupt(read_manifests(tree), quarantine)
     due = sources.attach(due_entries(manifests, tree.root), "source_uri", "size_bytes")
     available = F.max_by("source_uri", F.when(F.col("size_bytes").isNotNull(), F.col("pos"))).alias("source_uri")
-    paths = checkpoint(tree.attach(checkpoint(due.groupBy("path").agg(available)), "path", "sha256"))
+    paths = checkpoint(tree.inspect(due.groupBy("path").agg(available), "sha256"))
 
     kept, has_source = F.col("sha256").isNotNull(), F.col("source_uri").isNotNull()
-    copies = sources.copy(paths.where(~kept & has_source).drop("sha256"), tree)
-    copied = tree.attach(copies, "path", "sha256").select(
-        "path", F.when(F.col("error").isNull(), "copied").otherwise("copy_failed").alias("action"), "source_uri", "sha256"
-    )
+    copies = sources.copy(paths.where(~kept & has_source).select("path", "source_uri"), tree)
+    action = F.when(F.col("error").isNull(), "copied").otherwise("copy_failed")
+    copied = tree.inspect(copies, "sha256").select("path", action.alias("action"), "source_uri", "sha256")
     untouched = paths.where(kept | ~has_source).select(
         "path", F.when(kept, "kept").otherwise("missing_source").alias("action"), "sha256"
     )
@@ -42,11 +41,12 @@ def resume_exports(tree: FileTree, sources: FileStore, quarantine: str) -> DataF
 
 
 def export_changes(
-    clusters: DataFrame, documents: DataFrame, sources: FileStore, earlier: BackupStore, tree: FileTree, index: str
+    clusters: DataFrame, documents: DataFrame, sources: FileStore, earlier: BackupStore, tree: FileTree, records: str
 ) -> DataFrame:
     """Back up each cluster's latest document, copying only files that differ from those of its previous backup.
 
-    The ``index`` table records, for each path that was left out, the ``base_path`` where the same bytes lie.
+    Two tables under ``records`` say why a path is not in the tree: ``reused`` has the ``base_path`` where the same
+    bytes lie, and ``failed`` the error of a file that could not be written.
     """
     visits = checkpoint(plan_latest_visits(clusters, latest_documents(documents), tree.root))
     claims = claim_files(visits, sources, tree.root, "sha256").where(F.col("error").isNull())
@@ -68,9 +68,10 @@ def export_changes(
 
     reused = F.col("action") == "reused"
     winners = winning_claims(plan)
-    require_written(save_manifests(visits, tree))
-    require_written(copy_claimed(winners.where(~reused), sources, tree))
-    reuse_index = Table(tree.spark, index, "path string, base_path string, sha256 string")
+    copies = copy_claimed(winners.where(~reused), sources, tree)
+    failures = save_manifests(visits, tree).union(copies.select("path", "error")).dropna(subset=["error"])
+    Table(tree.spark, f"{records}/failed", "path string, error string").append_new(failures, ["path"])
+    reuse_index = Table(tree.spark, f"{records}/reused", "path string, base_path string, sha256 string")
     reuse_index.append_new(winners.where(reused), ["path", "base_path"])
     bytes_copied = F.when(reused, 0).otherwise(F.col("size_bytes")).alias("bytes_copied")
     return plan.select("cluster_id", "file_name", "source_uri", "base_path", "action", bytes_copied)
@@ -93,6 +94,6 @@ def recover_sources(documents: DataFrame, sources: FileStore, backups: BackupSto
     )
     copies = backups.copy(plan, recovery)
     require_written(copies)
-    return lost.join(recovery.attach(copies, "path", "sha256"), "uri", "left").select(
+    return lost.join(recovery.inspect(copies, "sha256"), "uri", "left").select(
         "uri", "n_clusters", F.col("source_uri").alias("backup_path"), "snapshot_date", "sha256"
     )

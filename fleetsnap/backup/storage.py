@@ -33,20 +33,16 @@ def measure_folders(backups: BackupStore) -> DataFrame:
     )
 
 
-def prune(
-    backups: BackupStore, restore_requests: DataFrame, pruned: FileTree, journal: str, recent_days: int = 7
-) -> DataFrame:
-    """Record a retention decision per folder in the ``journal`` table, then build ``pruned`` without the deleted ones.
+def prune(backups: BackupStore, requests: DataFrame, pruned: str, journal: str, recent_days: int = 7) -> DataFrame:
+    """Record a retention decision per folder in the ``journal`` table, then copy what stays to ``pruned``.
 
-    Files outside dated folders are carried over. Switching to the new tree, and retiring the old, is up to the caller.
+    Folders that restore ``requests`` name stay, and so do files outside dated folders. Switching to the new tree, and
+    retiring the old one, is up to the caller.
     """
-    decisions = checkpoint(decide_retention(backups, restore_requests, recent_days))
-    Table(pruned.spark, journal, decisions.schema).append_new(decisions, ["snapshot_date", "slug", "decision"])
-
+    decisions = checkpoint(decide_retention(backups, requests, recent_days))
+    Table(requests.sparkSession, journal, decisions.schema).append_new(decisions, ["snapshot_date", "slug", "decision"])
     files = backups.scan().withColumns(folder_columns(backups.root, F.col("path")))
-    kept = lookup(files, decisions.where(F.col("decision") == DELETE), FOLDER, "anti")
-    moved = joined(pruned.root, F.substr("path", F.lit(len(backups.root) + 1)))
-    require_written(backups.copy(kept.select(F.col("path").alias("source_uri"), moved.alias("path")), pruned))
+    backups.clone(lookup(files, decisions.where(F.col("decision") == DELETE), FOLDER, "anti"), pruned)
     return decisions
 
 

@@ -11,31 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetsnap.audit.log import AuditLog
 from fleetsnap.backup.export import export_clusters
 from fleetsnap.backup.repair import resume_exports
-from fleetsnap.catalog import all_queries
+from fleetsnap.catalog import STREAMS, all_queries
 from fleetsnap.restore.jobs import install_lists, restore_backups
 from fleetsnap.restore.outbox import Outbox
 from fleetsnap.restore.requests import install_request, restore_request
 from fleetsnap.session import build_session
 from fleetsnap.sources.file_stores import FileTree, MountedFiles
 from fleetsnap.sources.tables import Tables
-from fleetsnap.streaming import fleet, installs, logs
-from fleetsnap.streaming.jobs import StreamJob
-
-STREAMS: dict[str, Callable[[Tables, str], StreamJob]] = {
-    "progress": lambda tables, state: installs.InstallMonitor(tables.stream("install_polls"), state),
-    "recent-progress": lambda tables, state: installs.RecentInstallMonitor(tables.stream("install_polls"), state),
-    "completion": lambda tables, state: installs.InstallStates(tables.stream("install_polls"), state),
-    "alerts": lambda tables, state: installs.FailureAlerts(tables.stream("install_polls"), state),
-    "pickups": lambda tables, state: installs.RequestPickups(
-        tables.stream("restore_requests"), tables.stream("install_polls"), state
-    ),
-    "inventory": lambda tables, state: fleet.CurrentInventory(tables.stream("status_docs"), state),
-    "dispatch": lambda tables, state: fleet.RestoreDispatcher(
-        tables.stream("restore_requests"), tables.read("clusters"), tables.backup_files(), state
-    ),
-    "audit": lambda tables, state: logs.AuditIngest(tables.stream("log_lines"), state),
-    "copy-failures": lambda tables, state: logs.CopyFailureRates(tables.stream("log_lines"), state),
-}
 
 
 def _log(spark: SparkSession, args: argparse.Namespace, date_column: str) -> AuditLog | None:
@@ -80,9 +62,13 @@ def _restore(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _install(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Submit the library_specs table, or one hand-written list, to the outbox."""
     tables = Tables(spark, args.tables)
-    specs = install_request(spark, int(args.one[0]), args.one[1], args.spec) if args.one else tables.read("library_specs")
+    if args.one:
+        specs = install_request(spark, int(args.one[0]), args.one[1], args.spec)
+    else:
+        specs = tables.read("library_specs")
     polls = tables.read("install_polls") if args.log_progress else None
-    return install_lists(specs, tables.read("clusters"), Outbox(spark, args.outbox), _log(spark, args, "import_date"), polls)
+    log = _log(spark, args, "import_date")
+    return install_lists(specs, tables.read("clusters"), Outbox(spark, args.outbox), log, polls)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -146,7 +132,8 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--state", required=True, help="folder for the job's checkpoint and tables")
     stream.add_argument("--every", metavar="INTERVAL", help='keep running, e.g. every "10 seconds"')
 
-    command("query", _query, tables).add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="%(choices)s")
+    query = command("query", _query, tables)
+    query.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="%(choices)s")
     return parser
 
 

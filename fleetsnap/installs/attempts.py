@@ -24,7 +24,8 @@ def first_sightings(polls: DataFrame) -> DataFrame:
     Most rows only repeat the previous poll. A hash aggregate drops them before anything has to be sorted.
     """
     rows = polls.where(F.col("library").isNotNull())
-    return with_bucket(rows.groupBy(*LIBRARY_IN_RUN, "cluster_id", "pos", "status").agg(F.min("poll_ts").alias("poll_ts")))
+    states = rows.groupBy(*LIBRARY_IN_RUN, "cluster_id", "pos", "status")
+    return with_bucket(states.agg(F.min("poll_ts").alias("poll_ts")))
 
 
 def earliest(*buckets: str) -> Column:

@@ -67,7 +67,9 @@ class LibraryHistory:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         periods = "cluster_id string, library string, valid_from date, valid_to date, n_snapshots bigint, merge_no int"
-        snapshots = "cluster_id string, snapshot_date date, fetched_at timestamp, doc_id bigint, libraries array<string>"
+        snapshots = (
+            "cluster_id string, snapshot_date date, fetched_at timestamp, doc_id bigint, libraries array<string>"
+        )
         self.periods = KeyedTable(Table(spark, f"{folder}/periods", periods), self._PERIOD, ["merge_no", "n_snapshots"])
         self.snapshots = KeyedTable(Table(spark, f"{folder}/snapshots", snapshots), self._SNAPSHOT, FETCH_ORDER)
 
@@ -108,7 +110,8 @@ class LibraryHistory:
             .dropna(subset=["since"])
         )
         recent = stored.where(day >= changed.agg(F.min(day)).scalar()).unionByName(changed)
-        replayed = last_per(recent.join(calendars.drop("days"), "cluster_id").where(day >= since), self._SNAPSHOT, FETCH_ORDER)
+        affected = recent.join(calendars.drop("days"), "cluster_id").where(day >= since)
+        sightings = self._sightings(last_per(affected, self._SNAPSHOT, FETCH_ORDER))
 
         # A period that reaches the replayed days keeps its earlier part. One that began in them is emptied, and
         # returns only if the replay finds it again.
@@ -116,4 +119,4 @@ class LibraryHistory:
         earlier_days = F.size(F.filter("days", lambda d: (d >= F.col("valid_from")) & (d < since)))
         cut = reaching.select(*self._PERIOD, since.alias("valid_to"), earlier_days.alias("n_snapshots"))
         emptied = F.col("valid_from") >= F.col("valid_to")
-        return _join_into_periods(self._sightings(replayed).unionByName(cut.where(~emptied))).unionByName(cut.where(emptied))
+        return _join_into_periods(sightings.unionByName(cut.where(~emptied))).unionByName(cut.where(emptied))

@@ -11,11 +11,7 @@ from fleetsnap.functions.statuses import FAILED, INSTALLED, in_bucket
 from fleetsnap.functions.text import before, squeeze
 from fleetsnap.operators.keyed import lookup
 from fleetsnap.operators.ordered import previous_value
-from fleetsnap.operators.snapshots import FETCH_ORDER, daily_snapshots, entries, last_entries, narrowed
-
-
-def failed_entries(snapshots: DataFrame) -> DataFrame:
-    return entries(snapshots).where(in_bucket(FAILED))
+from fleetsnap.operators.snapshots import FETCH_ORDER, daily_snapshots, failed_entries, last_entries, narrowed
 
 
 def failing_now(documents: DataFrame) -> DataFrame:

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from fleetsnap.audit import messages as text
 from fleetsnap.functions.text import after, squeeze, strip
-from fleetsnap.inventory.failures import failed_entries
 from fleetsnap.operators.keyed import lookup
+from fleetsnap.operators.snapshots import failed_entries
 from fleetsnap.workspace import checkpoint
 
 WILDCARD = "<*>"
@@ -69,7 +69,9 @@ def _learn_line_templates(lines: DataFrame) -> DataFrame:
         )
         .withColumn("typical", F.get("counts", F.shiftright(F.size("counts"), 1)))
     )
-    kept = F.transform("words", lambda w: F.when(w["count"] * NAME_RATIO <= F.col("typical"), WILDCARD).otherwise(w["word"]))
+    kept = F.transform(
+        "words", lambda w: F.when(w["count"] * NAME_RATIO <= F.col("typical"), WILDCARD).otherwise(w["word"])
+    )
     return supported.select("line_digest", _merge_wildcards(F.array_join(kept, " ")).alias("template"))
 
 

@@ -62,7 +62,8 @@ def _backtest(polls: DataFrame, target: Column, holdout_hours: int) -> DataFrame
     """Fit on the attempts settled before the last ``holdout_hours``; estimate for those begun within them."""
     cut = polls.agg(F.timestamp_micros(F.unix_micros(F.max("poll_ts")) - holdout_hours * 3_600_000_000)).scalar()
     settled = with_family(find_attempts(polls).dropna(subset=["settled_at"]))
-    split = checkpoint(settled.withColumns({"known": F.col("settled_at") < cut, "held_out": F.col("started_at") >= cut}))
+    sides = {"known": F.col("settled_at") < cut, "held_out": F.col("started_at") >= cut}
+    split = checkpoint(settled.withColumns(sides))
     return NestedMeans.fit(split.where("known"), LEVELS, target).predict(split.where("held_out"))
 
 

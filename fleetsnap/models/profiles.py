@@ -20,7 +20,8 @@ def _assign(clusters: DataFrame, vocabulary: list[str], n_profiles: int, n_start
         return clusters.withColumn("profile", F.lit(0))
     counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="common", outputCol="indicators")
     vectors = checkpoint(Normalizer(inputCol="indicators", outputCol="features").transform(counter.transform(clusters)))
-    fits = (KMeans(k=n_profiles, seed=seed, maxIter=100, predictionCol="profile").fit(vectors) for seed in range(n_starts))
+    k_means = KMeans(k=n_profiles, maxIter=100, predictionCol="profile")
+    fits = (k_means.setSeed(seed).fit(vectors) for seed in range(n_starts))
     best = min(fits, key=lambda model: model.summary.trainingCost)
     return best.transform(vectors).drop("indicators", "features")
 
@@ -43,7 +44,10 @@ def _with_distance(assigned: DataFrame) -> DataFrame:
     distance = 1 - 2 * product / F.col("size") + F.col("norm") / F.col("size") ** 2
     # One row per profile, each no longer than the vocabulary.
     return assigned.join(F.broadcast(profiles), "profile").select(
-        "cluster_id", F.size("common").cast("bigint").alias("n_common"), "profile", F.greatest(distance, F.lit(0.0)).alias("distance")
+        "cluster_id",
+        F.size("common").cast("bigint").alias("n_common"),
+        "profile",
+        F.greatest(distance, F.lit(0.0)).alias("distance"),
     )
 
 
@@ -59,5 +63,6 @@ def learn_profiles(
     members = fleet.select("cluster_id", F.explode("libraries").alias("library"))
     common = members.groupBy("library").count().where(F.col("count") >= max(2, math.ceil(min_share * fleet.count())))
     vocabulary = sorted(row["library"] for row in common.collect())
-    clusters = lookup(members, common, "library", "semi").groupBy("cluster_id").agg(F.collect_list("library").alias("common"))
+    held = lookup(members, common, "library", "semi")
+    clusters = held.groupBy("cluster_id").agg(F.sort_array(F.collect_list("library")).alias("common"))
     return _with_distance(_assign(clusters, vocabulary, n_profiles, n_starts))

@@ -46,7 +46,8 @@ def _from_popularity(clusters: DataFrame, places: int) -> DataFrame:
     """Each cluster's ``places`` most popular missing libraries, which lie within the first ``size + places``."""
     longest = clusters.agg(F.max(F.size("libraries"))).first()[0] or 0
     counts = clusters.select(F.explode("libraries").alias("library")).groupBy("library").count()
-    leaders = counts.select((-F.col("count")).alias("rank"), "library").orderBy("rank", "library").limit(longest + places)
+    ranked = counts.select((-F.col("count")).alias("rank"), "library")
+    leaders = ranked.orderBy("rank", "library").limit(longest + places)
     chart = leaders.agg(F.sort_array(F.collect_list(F.struct("rank", "library")))["library"]).scalar()
     lacking = F.slice(F.array_except(F.slice(chart, 1, F.size("libraries") + places), "libraries"), 1, places)
     return clusters.select("cluster_id", F.posexplode(lacking).alias("index", "library")).select(

@@ -20,6 +20,7 @@ from fleetsnap.workspace import checkpoint, scratch_table
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _BATCHES_IN_MEMORY = 50
+_STAR_SCHEMA = "node string, centre string, rank bigint"
 
 
 def _smallest_connected(left: np.ndarray, right: np.ndarray, n_nodes: int) -> np.ndarray:
@@ -57,7 +58,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     merges: list[DataFrame] = []
     while True:
-        stars = checkpoint(edges.mapInPandas(partial(_local_stars, len(merges)), "node string, centre string, rank long"))
+        stars = checkpoint(edges.mapInPandas(partial(_local_stars, len(merges)), _STAR_SCHEMA))
         merged = stars.groupBy("node").agg(F.min(F.struct("rank", "centre"))["centre"].alias("component"))
         merges.append(merged)
         spokes = stars.where(F.col("node") != F.col("centre")).selectExpr("node AS left", "centre AS right")

@@ -43,7 +43,7 @@ def last_entries() -> Column:
     """``(library, pos, bucket)`` of a document's last entry for each distinct non-null library text."""
     numbered = F.transform(
         "library_statuses",
-        lambda e, pos: F.struct(e["library"].alias("library"), pos.alias("pos"), bucket_of(e["status"]).alias("bucket")),
+        lambda e, i: F.struct(e["library"].alias("library"), i.alias("pos"), bucket_of(e["status"]).alias("bucket")),
     )
 
     def ends_of_runs(ordered: Column) -> Column:
@@ -78,6 +78,11 @@ def entries(documents: DataFrame) -> DataFrame:
     return _unnest(documents, F.col("library_statuses"))
 
 
+def failed_entries(documents: DataFrame) -> DataFrame:
+    """The entries that an export reports instead of copying."""
+    return entries(documents).where(in_bucket(FAILED))
+
+
 def classified_entries(documents: DataFrame, keep_empty: bool = False) -> DataFrame:
     """``entries`` plus ``descriptor`` and ``kind`` (null if malformed), ``is_file``, ``uri`` and ``file_name``.
 

@@ -7,6 +7,7 @@ WITH judged AS (
 )
 SELECT request_id, pos,
        CASE WHEN reject_reason IS NULL
-           THEN if(uri IS NULL, descriptor, json_object(coalesce(kind, ''), folder || file_name)::VARCHAR) END AS restore_json,
+           THEN if(uri IS NULL, descriptor, json_object(coalesce(kind, ''), folder || file_name)::VARCHAR) END
+               AS restore_json,
        reject_reason
 FROM restores JOIN judged ON path = manifest_path

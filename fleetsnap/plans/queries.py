@@ -38,7 +38,8 @@ def plan_manifest_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 def plan_artifact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where an export would put each file, and which files would be missing or overwritten."""
     tables = Tables(spark, data_dir)
-    visits = daily_snapshots(tables.read("status_docs"), "library", "status").join(tables.read("clusters"), "cluster_id")
+    snapshots = daily_snapshots(tables.read("status_docs"), "library", "status")
+    visits = snapshots.join(tables.read("clusters"), "cluster_id")
     return exports.rehearse_copies(exports.claim_files(visits, tables.source_files(), DEFAULT_ROOT))
 
 

@@ -34,7 +34,8 @@ def requested_manifests(requests: DataFrame, backups: BackupStore) -> DataFrame:
 
 
 def _restore_json() -> Column:
-    restored = F.when(F.col("is_file"), file_descriptor(F.col("kind"), F.col("location"))).otherwise(F.col("descriptor"))
+    relocated = file_descriptor(F.col("kind"), F.col("location"))
+    restored = F.when(F.col("is_file"), relocated).otherwise(F.col("descriptor"))
     return F.when(F.col("reject_reason").isNull(), restored)
 
 
@@ -84,7 +85,8 @@ def plan_verified(requests: DataFrame, backups: BackupStore) -> DataFrame:
     """One row per request and entry of its manifest: the descriptor to install, or why there is none."""
     requests = with_requested_manifest(requests, backups.root)
     planned = verified_entries(requested_manifests(requests, backups), backups)
-    return lookup(requests, planned, "manifest_path", "inner").select("request_id", "pos", "restore_json", "reject_reason")
+    requested = lookup(requests, planned, "manifest_path", "inner")
+    return requested.select("request_id", "pos", "restore_json", "reject_reason")
 
 
 def choose_as_of(requests: DataFrame, backups: BackupStore) -> DataFrame:
@@ -130,7 +132,8 @@ def _library_keys() -> Column:
 def preview_changes(requests: DataFrame, clusters: DataFrame, backups: BackupStore, documents: DataFrame) -> DataFrame:
     """Each library as ``missing`` from, ``present`` on or ``extra`` on the target at the time of the request."""
     requests = with_requested_manifest(requests, backups.root)
-    saved = requested_manifests(requests, backups).where("sound").select("manifest_path", _library_keys().alias("saved"))
+    manifests = requested_manifests(requests, backups).where("sound")
+    saved = manifests.select("manifest_path", _library_keys().alias("saved"))
     probes = (
         with_targets(requests, clusters)
         .dropna(subset=["target_cluster_id", "manifest_path"])

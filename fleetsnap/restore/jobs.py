@@ -23,7 +23,7 @@ from fleetsnap.workspace import checkpoint
 
 @dataclass(frozen=True)
 class Submission:
-    """Requests that are decided but not yet handed over. ``runs`` are the good ones, ``libraries`` what they ask for."""
+    """Requests that are decided but not yet sent. ``runs`` are the good ones, ``libraries`` what they ask for."""
 
     requests: DataFrame
     runs: DataFrame
@@ -53,7 +53,8 @@ def _install_list() -> list[Column]:
 def _decide(requests: DataFrame, clusters: DataFrame, problem: Column) -> DataFrame:
     """Add ``outcome``: ``problem``, else the target's, else submitted. Only then are the payload columns filled."""
     payload = ("target_cluster_id", "manifest_path", "libraries", "n_libraries")
-    decided = with_targets(requests, clusters).withColumn("outcome", F.coalesce(problem, "name_problem", F.lit(SUBMITTED)))
+    outcome = F.coalesce(problem, "name_problem", F.lit(SUBMITTED))
+    decided = with_targets(requests, clusters).withColumn("outcome", outcome)
     filled = {column: F.when(F.col("outcome") == SUBMITTED, F.col(column)) for column in payload}
     return checkpoint(decided.withColumns(filled).drop("name_problem"))
 
@@ -62,7 +63,9 @@ def _runs(decided: DataFrame, snapshot_date: Column) -> DataFrame:
     return import_runs(decided.where(F.col("outcome") == SUBMITTED).drop("libraries"), snapshot_date)
 
 
-def prepare_restores(requests: DataFrame, clusters: DataFrame, backups: BackupStore, verify: bool = False) -> Submission:
+def prepare_restores(
+    requests: DataFrame, clusters: DataFrame, backups: BackupStore, verify: bool = False
+) -> Submission:
     """Decide restore requests. A manifest's list is built once, however many requests ask for it."""
     requests = with_requested_manifest(requests, backups.root)
     manifests = checkpoint(requested_manifests(requests, backups))

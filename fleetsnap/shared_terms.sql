@@ -5,7 +5,8 @@ WITH documents AS (
     SELECT * FROM documents
     QUALIFY row_number() OVER (PARTITION BY cluster_id, snapshot_date ORDER BY fetched_at DESC, doc_id DESC) = 1
 ), latest AS (
-    SELECT * FROM documents QUALIFY row_number() OVER (PARTITION BY cluster_id ORDER BY fetched_at DESC, doc_id DESC) = 1
+    SELECT * FROM documents QUALIFY row_number() OVER (PARTITION BY cluster_id ORDER BY fetched_at DESC,
+           doc_id DESC) = 1
 ), names AS (
     SELECT cluster_name, count(*) AS n_named, min(cluster_id) AS named_id FROM clusters GROUP BY ALL
 ), listing_pages AS (
@@ -30,7 +31,8 @@ WITH documents AS (
            json_extract(body, '$.library_statuses[*]') AS items,
            coalesce(json_type(body) = 'OBJECT'
                     AND coalesce(json_type(body, '$.library_statuses'), 'NULL') IN ('NULL', 'ARRAY')
-                    AND len(list_filter(items, lambda item: json_type(item) IS DISTINCT FROM 'OBJECT')) = 0, false) AS sound
+                    AND len(list_filter(items, lambda item: json_type(item) IS DISTINCT FROM 'OBJECT')) = 0, false)
+                        AS sound
     FROM manifest_bodies
 ), raw_manifest_entries AS (
     SELECT * EXCLUDE (item), nullif((item -> '$.library')::VARCHAR, 'null') AS library, item ->> '$.status' AS status,
@@ -52,7 +54,8 @@ WITH documents AS (
     FROM (SELECT library, TRY(json(library)) AS parsed FROM texts)
     WHERE len(json_keys(parsed)) > 0
 ), entries AS (
-    SELECT *, CASE WHEN lower(status) IN ('pending', 'installed', 'failed') THEN lower(status) ELSE 'other' END AS bucket
+    SELECT *, CASE WHEN lower(status) IN ('pending', 'installed', 'failed') THEN lower(status)
+           ELSE 'other' END AS bucket
     FROM raw_entries LEFT JOIN descriptors USING (library)
 ), snapshot_entries AS (
     SELECT * FROM entries SEMI JOIN snapshots USING (doc_id)
@@ -74,7 +77,8 @@ WITH documents AS (
     SELECT *, lower(status) IS NOT DISTINCT FROM 'failed' AS failed
     FROM raw_manifest_entries LEFT JOIN descriptors USING (library)
 ), due_entries AS (
-    SELECT folder || file_name AS path, snapshot_date, pos, uri FROM manifest_entries WHERE NOT failed AND file_name <> ''
+    SELECT folder || file_name AS path, snapshot_date, pos, uri FROM manifest_entries
+    WHERE NOT failed AND file_name <> ''
 ), restores AS (
     SELECT r.*, m.path AS manifest_path, named_id AS target_cluster_id,
            CASE WHEN m.path IS NULL THEN 'no_snapshot' WHEN NOT sound THEN 'corrupt_manifest'

@@ -29,6 +29,8 @@ from pyspark.sql.types import StructType
 # Tasks receive this module's code with their closure, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+DETAILS = ("sha256", "content")
+
 _CHUNK_BYTES = 4 << 20
 _ROWS_PER_BATCH = 1024
 _AUTHORITY = re.compile(r"([a-z][a-z0-9+.-]*)://([^/]*)")
@@ -175,10 +177,10 @@ def _for_each(
 def inspect_files(rows: DataFrame, details: Sequence[str], strict: bool) -> DataFrame:
     """For each ``location``: ``modified_at``, ``size_bytes`` and the ``details`` (``sha256``, ``content``) asked for.
 
-    All are null for a file that isn't there. Digests are computed in chunks, so file size doesn't matter.
+    All are null for a file that isn't there or, unless ``strict``, can't be read. Digests are computed in chunks.
     """
-    returns = "modified_at timestamp, size_bytes bigint, sha256 string, content binary, error string"
-    unwanted = {"sha256", "content"}.difference(details)
+    returns = "modified_at timestamp, size_bytes bigint, sha256 string, content binary"
+    unwanted = set(DETAILS).difference(details)
     return _for_each(rows, partial(_inspect, details), ["location"], returns, strict).drop(*unwanted)
 
 

@@ -15,6 +15,14 @@ from fleetsnap.sources import file_io
 from fleetsnap.workspace import checkpoint, qualified
 
 
+def _filtered(rows: DataFrame, where: Column | None) -> DataFrame:
+    return rows if where is None else rows.where(where)
+
+
+def _below(prefix: str, path: Column) -> Column:
+    return F.substr(path, F.lit(len(prefix) + 1))
+
+
 class FileStore(ABC):
     """Files addressed by ``path``.
 
@@ -31,16 +39,17 @@ class FileStore(ABC):
 
     def attach(self, rows: DataFrame, column: str, *facts: str) -> DataFrame:
         """Add ``facts`` about the file named in ``column``, null if there is none. Each file is looked at once."""
-        details = [fact for fact in facts if fact in ("sha256", "content")]
+        details = [fact for fact in facts if fact in file_io.DETAILS]
         files = self._covering(rows.select(F.col(column).alias("path")), *details)
         return lookup(rows, files.select(F.col("path").alias(column), *facts), column)
 
     def _covering(self, paths: DataFrame, *details: str) -> DataFrame:
+        """At least the files among ``paths``, in whichever way is cheapest."""
         return self.fetch(paths, *details)
 
 
 class BackupStore(FileStore):
-    """Files whose paths share the prefix ``root``, and which can therefore be listed."""
+    """Files that can be listed. Dated folders are looked for under ``root``."""
 
     root: str
 
@@ -48,16 +57,16 @@ class BackupStore(FileStore):
     def scan(self, *details: str, where: Column | None = None) -> DataFrame:
         """All files whose path satisfies ``where``."""
 
+    @abstractmethod
+    def clone(self, paths: DataFrame, location: str) -> BackupStore:
+        """A store of the same kind at the new ``location``, holding just the files with the given ``path`` values."""
+
     def folder_files(self, *details: str) -> DataFrame:
         """The files that lie in dated folders, with ``slug``, ``snapshot_date`` and ``is_manifest``."""
         folder = folder_columns(self.root, F.col("path"))
         return self.scan(*details, where=folder["snapshot_date"].isNotNull()).withColumns(folder)
 
 
-def _filtered(rows: DataFrame, where: Column | None) -> DataFrame:
-    return rows if where is None else rows.where(where)
-
-
 class FileTable(BackupStore):
     """Files held as ``(path, modified_at, content)`` rows, one per path."""
 
@@ -78,58 +87,80 @@ class FileTable(BackupStore):
     def copy(self, plan: DataFrame, target: FileTree) -> DataFrame:
         return target.write(lookup(plan, self.rows.select(F.col("path").alias("source_uri"), "content"), "source_uri"))
 
+    def clone(self, paths: DataFrame, location: str) -> FileTable:
+        self.rows.join(paths.select("path"), "path", "semi").write.parquet(location)
+        return FileTable(self.rows.sparkSession.read.schema(self.rows.schema).parquet(location), self.root)
 
-class MountedFiles(FileStore):
-    """Real files addressed by URI. ``mounts`` maps URI prefixes to where executors find them: {"dbfs:": "/dbfs"}."""
 
-    def __init__(self, mounts: Mapping[str, str] | None = None) -> None:
-        self.mounts = mounts or {}
+class RealFiles(FileStore):
+    """Files that executors open one by one."""
+
+    strict: bool
+    """Whether a read error stops the job. Otherwise the file counts as missing."""
 
+    @abstractmethod
     def locate(self, path: Column) -> Column:
-        """Where executors open ``path``. The longest matching prefix wins."""
-        prefixes = sorted(self.mounts, key=len, reverse=True)
-        mounted = (F.when(path.startswith(p), joined(self.mounts[p], F.substr(path, F.lit(len(p) + 1)))) for p in prefixes)
-        return F.when(~path.rlike(r"(\A|[/:])\.\.(/|\z)"), F.coalesce(*mounted, path))
+        """Where executors open ``path``; null if they must not."""
 
-    def _inspect(self, paths: DataFrame, details: tuple[str, ...], strict: bool) -> DataFrame:
-        located = paths.select("path", self.locate(F.col("path")).alias("location"))
-        return file_io.inspect_files(located, details, strict).where(F.col("size_bytes").isNotNull()).drop("error")
+    def inspect(self, rows: DataFrame, *details: str) -> DataFrame:
+        """Like ``attach``, without the join, for rows that each have their own ``path``."""
+        located = rows.withColumn("location", self.locate(F.col("path")))
+        return file_io.inspect_files(located, details, self.strict)
 
     def fetch(self, paths: DataFrame, *details: str, where: Column | None = None) -> DataFrame:
-        """URIs come from users, so one that cannot be reached counts as missing and does not stop the job."""
-        return self._inspect(_filtered(paths, where).select("path").distinct(), details, strict=False)
+        return self.inspect(_filtered(paths, where).select("path").distinct(), *details).dropna(subset=["size_bytes"])
 
     def copy(self, plan: DataFrame, target: FileTree) -> DataFrame:
         ends = {"origin": self.locate(F.col("source_uri")), "location": target.locate(F.col("path"))}
         return checkpoint(file_io.copy_files(plan.withColumns(ends)))
 
 
-class FileTree(MountedFiles, BackupStore):
-    """The real files below ``location``.
+class MountedFiles(RealFiles):
+    """Files addressed by URI. ``mounts`` maps URI prefixes to where executors find them: ``{"dbfs:": "/dbfs"}``.
+
+    URIs come from users, so one that cannot be reached counts as missing and does not stop a job.
+    """
+
+    strict = False
+
+    def __init__(self, mounts: Mapping[str, str] | None = None) -> None:
+        self.mounts = mounts or {}
+
+    def locate(self, path: Column) -> Column:
+        longest_first = sorted(self.mounts, key=len, reverse=True)
+        mounted = (F.when(path.startswith(p), joined(self.mounts[p], _below(p, path))) for p in longest_first)
+        return F.when(~path.rlike(r"(\A|[/:])\.\.(/|\z)"), F.coalesce(*mounted, path))
+
+
+class FileTree(RealFiles, BackupStore):
+    """The files below ``location``.
 
     Their paths start with ``root`` instead, if that is given: the name under which the clusters see the folder.
     A read error stops the job, since a backup that is briefly unreachable must not be reported as missing.
     """
 
+    strict = True
+
     def __init__(self, spark: SparkSession, location: str, root: str | None = None) -> None:
-        super().__init__()
         self.spark = spark
         self.location = qualified(spark, location).rstrip("/")
         self.root = (location if root is None else root).rstrip("/")
 
     def locate(self, path: Column) -> Column:
-        """Null for a path outside the tree or with an empty, ``.`` or ``..`` part."""
-        below = F.substr(path, F.lit(len(self.root) + 1))
-        inside = path.startswith(f"{self.root}/") & ~below.rlike(r"/\.{0,2}(/|\z)|\x00")
-        return F.when(inside, joined(self.location, below))
+        below = _below(self.root, path)
+        has_unsafe_part = below.rlike(r"/\.{0,2}(/|\z)|\x00")
+        return F.when(path.startswith(f"{self.root}/") & ~has_unsafe_part, joined(self.location, below))
 
     def scan(self, *details: str, where: Column | None = None) -> DataFrame:
-        path = joined(self.root, F.substr("location", F.lit(len(self.location) + 1)))
-        listed = file_io.list_files(self.spark, self.location).select(path.alias("path"), "modified_at", "size_bytes")
-        return self._inspect(_filtered(listed, where), details, strict=True) if details else _filtered(listed, where)
+        path = joined(self.root, _below(self.location, F.col("location"))).alias("path")
+        listed = file_io.list_files(self.spark, self.location).select(path, "modified_at", "size_bytes")
+        wanted = _filtered(listed, where)
+        return self.inspect(wanted.select("path"), *details).dropna(subset=["size_bytes"]) if details else wanted
 
-    def fetch(self, paths: DataFrame, *details: str, where: Column | None = None) -> DataFrame:
-        return self._inspect(_filtered(paths, where).select("path").distinct(), details, strict=True)
+    def clone(self, paths: DataFrame, location: str) -> FileTree:
+        target = FileTree(self.spark, location, self.root)
+        require_written(self.copy(paths.select("path", F.col("path").alias("source_uri")), target))
+        return target
 
     def write(self, files: DataFrame) -> DataFrame:
         """Write each row's ``content`` to its ``path``; return the rows with ``error`` in place of the content."""
@@ -139,6 +170,6 @@ class FileTree(MountedFiles, BackupStore):
 
 def require_written(receipts: DataFrame) -> None:
     """Raise if a write or copy failed, for jobs whose result would be wrong without every file."""
-    failure = receipts.where(F.col("error").isNotNull()).select("path", "error").first()
-    if failure:
-        raise OSError(f"could not write {failure['path']}: {failure['error']}")
+    n_failed, example = receipts.agg(F.count("error"), F.min(joined(F.col("path"), ": ", F.col("error")))).first()
+    if n_failed:
+        raise OSError(f"could not write {n_failed} files, such as {example}")

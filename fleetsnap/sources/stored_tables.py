@@ -40,7 +40,8 @@ class Table:
     def read(self) -> DataFrame:
         """The stored rows; none before the first append."""
         if not self.exists():
-            return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in self._fields)).limit(0)
+            columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in self._fields)
+            return self.spark.range(0).select(*columns).limit(0)
         if self._in_catalog:
             return self.spark.table(self.location)
         return self.spark.read.format(self.format).schema(self.schema).load(self.location)

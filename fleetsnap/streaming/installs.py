@@ -56,7 +56,8 @@ class RecentInstallMonitor(StreamJob):
         )
         super().__init__(with_totals(windows), folder)
         # A window only ever gains entries, so its size is its version.
-        self.rows = KeyedTable(Table(self.spark, f"{folder}/rows", self.stream.schema), ["run_id", "window_start"], ["n"])
+        table = Table(self.spark, f"{folder}/rows", self.stream.schema)
+        self.rows = KeyedTable(table, ["run_id", "window_start"], ["n"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.rows.upsert(batch)

@@ -58,7 +58,8 @@ class CopyFailureRates(IncrementalTable):
 
     def summarize(self, rows: DataFrame) -> DataFrame:
         failed = F.col("message").contains(text.COPY_FAILED)
-        copies = rows.where((F.col("action") == text.EXPORT) & (failed | F.col("message").contains(text.FILE_COPIED)))
+        copied = F.col("message").contains(text.FILE_COPIED_TO)
+        copies = rows.where((F.col("action") == text.EXPORT) & (failed | copied))
         window = F.window("record_timestamp", "1 hour", "15 minutes")
         windowed = copies.select(window["start"].alias("window_start"), "line_id", failed.alias("failed"))
         return to_bitmaps(windowed, self.keys, "line_id", n_copied=~F.col("failed"), n_failed=F.col("failed"))

@@ -11,7 +11,8 @@ from datetime import timedelta
 
 from tests.support import DAY, at, compact, entry
 
-NAMES = ["a b", "a_b", "a b", "_lead", "eu:west [1]", "007", "50%=spot", "größe 😀", " pad ", "x->y", "it's", "a\tb", ".dot"]
+NAMES = ["a b", "a_b", "a b", "_lead", "eu:west [1]", "007", "50%=spot", "größe 😀", " pad ", "x->y", "it's"]
+NAMES += ["a\tb", ".dot"]
 TYPED_NAMES = [*NAMES, *NAMES, None, "", "nobody", "A B", "..", "a/b", "x" * 300]
 TYPED_DATES = [f"2024-02-{day}" for day in (11, 12, 20, 27)] * 4 + [None, "2024-2-12", "2024-02-30", "2024-02-12\n"]
 STORED_URIS = [
@@ -47,7 +48,8 @@ DESCRIPTORS = [
     {"maven": {"coordinates": "g:a:2", "exclusions": ["x:y"]}},
     {"maven": {"coordinates": "solo"}},
 ]
-MALFORMED = [None, "", "{}", "null", '"text"', '[{"jar":"x"}]', '{"jar":"dbfs:/cut', '{"jar":"s3:/x"} tail', "{'jar':'s3'}"]
+MALFORMED = [None, "", "{}", "null", '"text"', '[{"jar":"x"}]']
+MALFORMED += ['{"jar":"dbfs:/cut', '{"jar":"s3:/x"} tail', "{'jar':'s3'}"]
 LIBRARIES = [*map(compact, DESCRIPTORS), *(json.dumps(d, indent=1) for d in DESCRIPTORS[::6]), *MALFORMED]
 SPECS = [
     *LIBRARIES,
@@ -122,7 +124,8 @@ def _backups(rng: random.Random, sources: dict[str, bytes]) -> list[tuple]:
             manifest = json.dumps({"cluster_id": f"c{number}", "library_statuses": entries}, indent=4).encode()
             files[f"/backup/{slug}/{day}/left.tmp"] = b""
             for uri in rng.sample(URIS[:11], 6):
-                files[f"/backup/{slug}/{day}/{uri.rpartition('/')[2]}"] = rng.choice([sources.get(uri, b"lost"), b"old"])
+                content = rng.choice([sources.get(uri, b"lost"), b"old"])
+                files[f"/backup/{slug}/{day}/{uri.rpartition('/')[2]}"] = content
             files[f"/backup/{slug}/{day}/{slug}.json"] = unusual.pop() if unusual and rng.random() < 0.4 else manifest
     return [(path, at(rng.randrange(3)), content) for path, content in files.items()]
 

@@ -28,9 +28,14 @@ def start_spark(warehouse: Path) -> SparkSession:
     """A session far from UTC, so that any dependence on its time zone shows."""
     spark = build_session(
         {
-            "spark.master": "local[4]",
+            "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            "spark.sql.shuffle.partitions": "4",
+            "spark.sql.shuffle.partitions": "2",
+            "spark.default.parallelism": "2",
+            "spark.buffer.pageSize": "1m",
+            "spark.sql.codegen.cache.maxEntries": "4000",
+            "spark.sql.codegen.useIdInClassName": "false",
+            "spark.sql.ui.explainMode": "simple",
             "spark.sql.session.timeZone": "Pacific/Chatham",
             "spark.sql.warehouse.dir": str(warehouse),
             "spark.ui.showConsoleProgress": "false",
@@ -64,7 +69,8 @@ def compact(value) -> str:
 
 
 def entry(library: dict | str | None, status: str | None = "INSTALLED", messages: list | None = None) -> dict:
-    return {"library": compact(library) if isinstance(library, dict) else library, "status": status, "messages": messages}
+    text = compact(library) if isinstance(library, dict) else library
+    return {"library": text, "status": status, "messages": messages}
 
 
 def document(doc_id: int, cluster_id: str, entries: list | None, day: int = 0, seconds: float = 0) -> tuple:

@@ -10,7 +10,7 @@ from fleetsnap.audit.log import AuditLog
 from fleetsnap.audit.reports import measure_exports, reconcile_exports
 from fleetsnap.backup import repair, storage, verify
 from fleetsnap.backup.export import export_clusters, serve_requests
-from fleetsnap.sources.file_stores import FileTree, MountedFiles
+from fleetsnap.sources.file_stores import FileTable, FileTree, MountedFiles
 from tests.support import DAY, at, document, entry, files_in, rows_of, table, write_files
 
 SOURCES = {"one/a.jar": b"first", "two/a.jar": b"second", "one/my pkg.whl": b"wheel", "one/_empty.jar": b""}
@@ -81,7 +81,8 @@ def test_a_rerun_overwrites_its_own_folder_only(spark, fleet):
 def test_the_log_reads_in_order_and_a_replay_adds_nothing(fleet):
     for _ in range(2):
         fleet.export(run_date=DAY, names=["Team A"], log=fleet.log, started_at=at(5.5))
-    assert [message for *_, message in rows_of(fleet.log.read(), "record_timestamp", "unique_identifier", "message")] == [
+    in_order = rows_of(fleet.log.read(), "record_timestamp", "unique_identifier", "message")
+    assert [message for *_, message in in_order] == [
         "Team A : Export of Libraries Started",
         "Team_A : JSON_EXPORT : Json Exported to -> /backup/Team_A/2024-03-01/Team_A.json",
         "Team A : LIBRARY_EXPORT : Library Exported to -> /backup/Team_A/2024-03-01/a.jar",
@@ -133,17 +134,17 @@ def test_resuming_copies_only_what_is_missing_and_then_nothing(spark, fleet):
 def test_exporting_changes_indexes_unchanged_files_instead_of_copying_them(spark, fleet):
     fleet.export(run_date=DAY)
     write_files(fleet.folder / "store", {"one/a.jar": b"FIRST"})
-    index = str(fleet.folder / "index")
-    repair.export_changes(fleet.clusters, fleet.documents, fleet.sources, fleet.tree, fleet.tree, index)
+    repair.export_changes(fleet.clusters, fleet.documents, fleet.sources, fleet.tree, fleet.tree, str(fleet.folder))
     new_day = {name.rpartition("/")[2]: content for name, content in fleet.files().items() if "2024-03-02" in name}
     assert new_day.keys() == {"Team_A.json", "a.jar"} and new_day["a.jar"] == b"FIRST"
-    assert rows_of(spark.read.parquet(index), "path", "base_path") == [
+    assert rows_of(spark.read.parquet(str(fleet.folder / "reused")), "path", "base_path") == [
         ("/backup/Team_A/2024-03-02/my pkg.whl", "/backup/Team_A/2024-03-01/my pkg.whl")
     ]
 
 
 def test_a_lost_source_is_recovered_from_the_newest_backup_that_has_it(spark, fleet):
-    for day, uris in {"01": ["dbfs:/lost.jar"], "02": ["dbfs:/lost.jar"], "03": ["dbfs:/lost.jar", "s3:/lost.jar"]}.items():
+    saved = {"01": ["dbfs:/lost.jar"], "02": ["dbfs:/lost.jar"], "03": ["dbfs:/lost.jar", "s3:/lost.jar"]}
+    for day, uris in saved.items():
         write_files(fleet.folder / f"tree/x/2024-02-{day}", {"x.json": manifest_of(*uris), "lost.jar": day.encode()})
     documents = table(spark, "status_docs", [document(1, "c1", LISTED)])
     repair.recover_sources(documents, fleet.sources, fleet.tree, FileTree(spark, str(fleet.folder / "found")))
@@ -169,12 +170,14 @@ def test_pruning_builds_a_smaller_tree_and_a_second_pass_keeps_it(spark, fleet):
     old = {"x/2024-01-01/x.json": manifest_of(), "x/2024-01-01/a.jar": b"a", "x/2024-01-04/x.json": b""}
     write_files(fleet.folder / "tree", kept | old)
     requests = table(spark, "restore_requests", [(1, at(), "x", "B", "2024-01-02")])
-    once, twice = (FileTree(spark, str(fleet.folder / name)) for name in ("once", "twice"))
-    decisions = storage.prune(fleet.tree, requests, once, str(fleet.folder / "journal"))
-    storage.prune(once, requests, twice, str(fleet.folder / "journal"))
+    once, twice, packed, journal = (str(fleet.folder / name) for name in ("once", "twice", "packed", "journal"))
+    decisions = storage.prune(fleet.tree, requests, once, journal)
+    storage.prune(FileTree(spark, once), requests, twice, journal)
+    storage.prune(FileTable(fleet.tree.scan("content").drop("size_bytes"), "/backup"), requests, packed, journal)
+    assert rows_of(spark.read.parquet(packed), "path", "content") == sorted((f"/backup/{n}", kept[n]) for n in kept)
     assert files_in(fleet.folder / "once") == files_in(fleet.folder / "twice") == kept
     assert fleet.files() == kept | old
-    assert rows_of(spark.read.parquet(str(fleet.folder / "journal"))) == rows_of(decisions)
+    assert rows_of(spark.read.parquet(journal)) == rows_of(decisions)
 
 
 def test_every_copy_can_be_rebuilt_from_the_deduplicated_store(spark, fleet):

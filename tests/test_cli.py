@@ -16,7 +16,8 @@ def test_export_then_restore_and_install(spark, tmp_path):
     write_files(tmp_path / "store", {"libs/my pkg.whl": b"wheel"})
     tables, tree, outbox = f"--tables={tmp_path}", f"--tree={tmp_path}/tree", f"--outbox={tmp_path}/outbox"
 
-    main(["export", tables, tree, "--date=2024-03-01", f"--mount=dbfs:={tmp_path}/store", f"--log-table={tmp_path}/log"])
+    mount = f"--mount=dbfs:={tmp_path}/store"
+    main(["export", tables, tree, mount, "--date=2024-03-01", f"--log-table={tmp_path}/log"])
     main(["restore", tables, tree, outbox, "--verify", "--one", "1", "Team A", "B", "2024-03-01"])
     main(["install", tables, outbox, "--one", "2", "B", "--spec", '{"pypi": "pkg"}'])
 

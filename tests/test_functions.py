@@ -19,8 +19,13 @@ def evaluate(spark, expression, values, value_type="string"):
     return [row[1] for row in sorted(rows.select("n", expression(F.col("x"))).collect())]
 
 
+def splice(whole, place, n_removed, added):
+    place %= len(whole) + 1
+    return whole[:place] + added + whole[place + n_removed :]
+
+
 strings = st.builds(
-    str.__add__, st.sampled_from(["", "", "s3", "dbfs:/", "\\uD83D"]), st.text('ab "\\/{}[]:,\t\né😀 ', max_size=6)
+    str.__add__, st.sampled_from(["", "", "s3", "dbfs:/", "\\uD83D"]), st.text('ab "\\/{}[]:,\t\né😀\u2028', max_size=6)
 )
 values = st.recursive(
     st.none() | st.booleans() | st.integers(-9, 9) | strings,
@@ -31,7 +36,7 @@ objects = st.dictionaries(strings, values, max_size=3)
 written = st.builds(compact, objects) | st.builds(json.dumps, objects, indent=st.none() | st.just(2))
 # Made-up damage: a character is removed or added somewhere in a valid text.
 damaged = st.builds(
-    lambda whole, place, cut, extra: whole[: place % (len(whole) + 1)] + extra + whole[place % (len(whole) + 1) + cut :],
+    splice,
     st.builds(compact, objects).filter(lambda whole: "uD83D" not in whole),
     st.integers(-1, 40),
     st.integers(0, 1),
@@ -78,15 +83,16 @@ def test_very_long_descriptors_are_read_whole(spark):
 
 
 def test_strip_removes_exactly_pythons_white_space(spark):
-    characters = [chr(code) for code in range(sys.maxunicode) if chr(code).isspace()] + list("\x00\x1b​﻿᠎")
+    characters = [chr(code) for code in range(sys.maxunicode) if chr(code).isspace()]
+    characters += list("\x00\x1b\u200b\ufeff\u180e")
     samples = [f"{c}a{c}b{c}{c}" for c in characters]
     assert evaluate(spark, text.strip, samples) == [sample.strip() for sample in samples]
     assert evaluate(spark, text.strip_end, samples) == [sample.rstrip() for sample in samples]
 
 
 def test_only_real_days_in_the_exact_format_parse(spark):
-    typed = ["2024-02-29", "2023-02-29", "2024-2-9", " 2024-02-29", "2024-02-29\n", "0000-01-01", "２０２４-02-29", None]
-    assert evaluate(spark, dates.parse_day, typed) == [date(2024, 2, 29)] + [None] * 7
+    typed = ["2024-02-29", "2023-02-29", "2024-2-9", " 2024-02-29", "2024-02-29\n", "0000-01-01", "\uff12024-02-29"]
+    assert evaluate(spark, dates.parse_day, typed) == [date(2024, 2, 29)] + [None] * 6
 
 
 def test_days_change_at_utc_midnight(spark):

@@ -80,7 +80,8 @@ def test_profiles_are_a_tight_and_stable_partition(spark, data_dirs, tables):
     sets = library_sets(data_dirs[tables], "latest")
     popularity = Counter(library for libraries in sets.values() for library in libraries)
     common = [library for library, n in popularity.items() if n >= max(2, len(sets) / 100)]
-    ids, n_common, profiles, distances = map(np.array, zip(*rows_of(queries.cluster_profiles(spark, data_dirs[tables]))))
+    found = rows_of(queries.cluster_profiles(spark, data_dirs[tables]))
+    ids, n_common, profiles, distances = map(np.array, zip(*found))
     assert list(ids) == sorted(cluster_id for cluster_id, own in sets.items() if own.intersection(common))
 
     has = np.array([[library in sets[cluster_id] for library in common] for cluster_id in ids])

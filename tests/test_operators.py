@@ -20,7 +20,8 @@ from tests.support import plan_of, rows_of, settings
 
 @pytest.fixture(autouse=True)
 def many_partitions(spark):
-    with settings(spark, {"spark.sql.shuffle.partitions": "12", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    unmerged = {"spark.sql.shuffle.partitions": "12", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, unmerged):
         yield
 
 
@@ -81,14 +82,16 @@ def test_lookup_splits_a_hot_key_between_aggregates_on_that_key(spark):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     }
     with settings(spark, tiny):
-        shares = lookup(rows, rows.groupBy("key").count(), "key").groupBy("key").agg(F.max(F.col("value") / F.col("count")))
+        counted = lookup(rows, rows.groupBy("key").count(), "key")
+        shares = counted.groupBy("key").agg(F.max(F.col("value") / F.col("count")))
         assert len(shares.collect()) == 30_000
     assert "skew=true" in plan_of(shares)
 
 
 def test_bitmaps_count_distinct_numbers_across_batches(spark):
     numbers = [-(2**40), -65, -64, -1, 0, 63, 64, 127, 2**40]
-    batches = [spark.createDataFrame([("k", n) for n in part], "key string, n long") for part in (numbers * 2, numbers[3:])]
+    parts = (numbers * 2, numbers[3:])
+    batches = [spark.createDataFrame([("k", n) for n in part], "key string, n long") for part in parts]
     first, second = (to_bitmaps(batch, ["key"], "n", every=F.lit(True), negative=F.col("n") < 0) for batch in batches)
     assert rows_of(count_members(merge_bitmaps(first.union(second), ["key"]), ["key"])) == [("k", 9, 4)]
 
@@ -97,7 +100,8 @@ def test_components_of_a_long_chain_a_star_and_a_loop(spark, rng):
     chain = [(f"chain{n}", f"chain{n + 1}") for n in range(400)]
     star = [(f"star{n}", "star~hub") for n in range(300)]
     edges = [*chain, *star, ("ring1", "ring2"), ("ring2", "ring3"), ("ring3", "ring1"), ("self", "self"), ("", "")]
-    found = rows_of(connected_components(spark.createDataFrame(rng.sample(edges, len(edges)), "left string, right string")))
+    rng.shuffle(edges)
+    found = rows_of(connected_components(spark.createDataFrame(edges, "left string, right string")))
     assert [node for node, _ in found] == sorted({node for edge in edges for node in edge})
     assert all(node[:4] == component[:4] for node, component in found)
     assert len({component for _, component in found}) == 5
@@ -111,7 +115,8 @@ def test_roots_of_a_deep_tree(spark):
 
 def test_frequent_itemsets_equal_brute_force(spark, rng):
     baskets = [sorted(rng.sample("abcdefghijkl", rng.randint(1, 8))) for _ in range(60)] + [list("abxyz")] * 6
-    members = spark.createDataFrame([(n, item) for n, items in enumerate(baskets) for item in items], ["basket", "item"])
+    rows = [(n, item) for n, items in enumerate(baskets) for item in items]
+    members = spark.createDataFrame(rows, ["basket", "item"])
     counts = Counter(subset for items in baskets for size in (2, 3, 4) for subset in combinations(items, size))
     assert rows_of(frequent_itemsets(members, 5, 4)) == sorted((list(s), n) for s, n in counts.items() if n >= 5)
 

@@ -1,5 +1,7 @@
 """Every query with a fixed result returns exactly what its DuckDB statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from fleetsnap.catalog import all_queries
@@ -10,10 +12,23 @@ QUERIES = all_queries()
 STATEMENTS = statements_in()
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dirs):
+    """The selected comparisons, run side by side, since one small query leaves most cores idle."""
+
+    def compare(name, tables):
+        assert_same_rows(QUERIES[name](spark, data_dirs[tables]), run_sql(data_dirs[tables], STATEMENTS[name]))
+
+    cases = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["name"], case["tables"]): pool.submit(compare, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("tables", ["small", "awkward"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_sql(spark, data_dirs, name, tables):
-    assert_same_rows(QUERIES[name](spark, data_dirs[tables]), run_sql(data_dirs[tables], STATEMENTS[name]))
+def test_query_matches_sql(comparisons, name, tables):
+    comparisons[name, tables].result()
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - STATEMENTS.keys()) + ["cluster_families", "library_history"])

@@ -87,13 +87,15 @@ def test_a_restore_logs_its_locations_and_progress_in_order(spark, clusters, tre
     messages = [message for *_, message in rows_of(log.read(), "record_timestamp", "unique_identifier", "message")]
     final = ["1/2 have installed", "1/2 have failed"]
     assert messages[:2] == ["INSTALLATION STARTED", f"IMPORT_LOCATION : jar->dbfs:{FOLDER}/a.jar"]
-    assert messages[6:] == ["0/1 have installed", "0/1 have failed", *final, "COMPLETED", *final, "Import Activity Finished"]
+    assert messages[6:8] == ["0/1 have installed", "0/1 have failed"]
+    assert messages[8:] == [*final, "COMPLETED", *final, "Import Activity Finished"]
     assert set(rows_of(log.read(), "import_date", "action")) == {(DAY, "IMPORT")}
-    assert rows_of(measure_imports(log.read()).drop("started_at", "ended_at")) == [(at(days=3), "Team A", "B's", 4, 1, 1, 2, 1)]
+    measured = measure_imports(log.read()).drop("started_at", "ended_at")
+    assert rows_of(measured) == [(at(days=3), "Team A", "B's", 4, 1, 1, 2, 1)]
 
 
 def test_a_hand_written_list_is_expanded_and_submitted_once(spark, clusters, outbox):
-    specs = [{"maven": "g:a:1"}, {" PyPI ": "pkg>=1,<2"}, "not JSON", {"cran": "plot", "repo": "lost"}, {" WHL": "s3://w"}]
+    specs = [{"maven": "g:a:1"}, {" PyPI ": "pkg>=1,<2"}, "not JSON", {"cran": "plot", "repo": "x"}, {" WHL": "s3://w"}]
     request = install_request(spark, 7, "B's", specs)
     log = AuditLog(spark, "install_log", "import_date")
     for _ in range(2):
@@ -101,4 +103,5 @@ def test_a_hand_written_list_is_expanded_and_submitted_once(spark, clusters, out
     expanded = [{"maven": {"coordinates": "g:a:1"}}, {"pypi": {"package": "pkg>=1,<2"}}, {"cran": {"package": "plot"}}]
     assert sent(outbox) == [(7, "c2", [*expanded, specs[4]])]
     assert rows_of(outbox.rejected_entries.read()) == [(7, 2, "not JSON", "malformed")]
-    assert rows_of(spark.table("install_log"), "target_cluster", "type") == [("B's", " WHL")] + [("B's", "REMOTE_REPO")] * 3
+    logged = rows_of(spark.table("install_log"), "target_cluster", "type")
+    assert logged == [("B's", " WHL")] + [("B's", "REMOTE_REPO")] * 3

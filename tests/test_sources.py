@@ -114,7 +114,7 @@ def test_the_directory_ignores_repeated_and_older_listings(spark, tmp_path):
 @pytest.mark.parametrize("one_per_file", [False, True])
 def test_landed_documents_keep_descriptors_and_set_bad_records_aside(spark, tmp_path, one_per_file):
     library = {"novel": {"deep": [1, {"é": None}]}, "extra": True}
-    header = {"doc_id": 1, "cluster_id": "c1", "snapshot_date": "2024-03-01", "fetched_at": "2024-03-01T00:00:00.000001Z"}
+    header = {"doc_id": 1, "cluster_id": "c1", "snapshot_date": str(DAY), "fetched_at": at(0.000001).isoformat()}
     good = json.dumps({**header, "library_statuses": [{"library": library}]}, indent=2 if one_per_file else None)
     bad = [good[:-1], good + " tail", '{"error": "busy"}']
     write_files(tmp_path / "landed", {f"{n}.json": text.encode() for n, text in enumerate([good, *bad])})
@@ -126,7 +126,8 @@ def test_landed_documents_keep_descriptors_and_set_bad_records_aside(spark, tmp_
 def test_a_same_day_rerun_replaces_only_that_clusters_manifest(spark, tmp_path):
     listed = [entry({"jar": "s3://b/a.jar"}, "FAILED", ["why", None])]
     store = DocumentStore(spark, str(tmp_path / "store"))
-    store.save(table(spark, "status_docs", [document(1, "007", listed), document(2, "b", listed), document(3, "007", listed, 1)]))
+    first = [document(1, "007", listed), document(2, "b", listed), document(3, "007", listed, day=1)]
+    store.save(table(spark, "status_docs", first))
     rerun = document(4, "007", listed * 2, seconds=0.000001)
     store.save(table(spark, "status_docs", [rerun, document(5, "b", [], seconds=9)]))
     assert rows_of(store.read(), "doc_id") == [(2,), (3,), (4,)]

@@ -6,11 +6,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from fleetsnap.cli import STREAMS
+from fleetsnap.catalog import STREAMS
 from fleetsnap.expected_sql import statements_in
 from fleetsnap.sources.tables import SCHEMAS, Tables
 from fleetsnap.streaming.installs import RecentInstallMonitor
-from tests.support import arrow_table, assert_same_rows, at, document, entry, rows_of, run_sql
+from tests.support import arrow_table, assert_same_rows, at, document, entry, plan_of, rows_of, run_sql
 
 BATCH_ANSWERS = {
     "progress": "monitor_installs",
@@ -87,3 +87,10 @@ def test_the_watermarked_monitor_counts_rows_within_its_lateness_once(spark, tmp
 def test_the_watermarked_monitor_equals_batch_on_a_backlog(spark, data_dirs, tmp_path):
     windows = STREAMS["recent-progress"](Tables(spark, data_dirs["awkward"]), str(tmp_path)).catch_up()
     assert_same_rows(windows, run_sql(data_dirs["awkward"], statements_in()["monitor_installs"]))
+
+
+def test_micro_batches_run_with_adaptive_execution(spark, data_dirs, tmp_path):
+    job, adaptive = STREAMS["completion"](Tables(spark, data_dirs["awkward"]), str(tmp_path)), []
+    job.process = lambda batch, batch_id: adaptive.append("AdaptiveSparkPlan" in plan_of(job.summarize(batch)))
+    job.catch_up()
+    assert adaptive == [True]
