@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetsnap.audit.log import AuditLog
-from fleetsnap.backup import export, repair, storage, verify
+from fleetsnap.backup import export, incremental, repair, storage, verify
 from fleetsnap.functions.paths import DEFAULT_ROOT
 from fleetsnap.operators.snapshots import latest_documents
 from fleetsnap.plans.exports import claim_files, plan_latest_visits, winning_claims
 from fleetsnap.sources.file_stores import FileTree
+from fleetsnap.sources.reuse_index import ReuseIndex
 from fleetsnap.sources.tables import Tables
 from fleetsnap.workspace import fresh_folder
 
@@ -43,13 +44,14 @@ def copy_artifacts(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take a fresh backup that copies only the files that changed since each cluster's previous one."""
     tables, folder = Tables(spark, data_dir), fresh_folder(spark, "incremental-export")
-    return repair.export_changes(
+    return incremental.export_changes(
         tables.read("clusters"),
         tables.read("status_docs"),
         tables.source_files(),
         tables.backup_files(),
         _tree(spark, folder),
-        folder,
+        ReuseIndex(spark, f"{folder}/reused"),
+        f"{folder}/failures",
     )
 
 

@@ -1,21 +1,17 @@
-"""Jobs that move only what is needed: resuming an export, exporting changes, recovering lost sources."""
+"""Filling gaps: in the backups from the source files, and in the source files from the backups."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetsnap.backup.export import copy_claimed, save_manifests
 from fleetsnap.backup.verify import due_entries, due_files
-from fleetsnap.functions.paths import basename, file_path, slug_of
+from fleetsnap.functions.paths import basename
 from fleetsnap.functions.text import joined
 from fleetsnap.inventory.usage import referenced_files
-from fleetsnap.operators.keyed import last_per, lookup
-from fleetsnap.operators.snapshots import latest_documents
-from fleetsnap.plans.exports import claim_files, plan_latest_visits, winning_claims
+from fleetsnap.operators.keyed import lookup
 from fleetsnap.sources.file_stores import BackupStore, FileStore, FileTree, require_written
 from fleetsnap.sources.manifests import quarantine_corrupt, read_manifests
-from fleetsnap.sources.stored_tables import Table
 from fleetsnap.workspace import checkpoint
 
 
@@ -40,43 +36,6 @@ def resume_exports(tree: FileTree, sources: FileStore, quarantine: str) -> DataF
     return copied.unionByName(untouched, allowMissingColumns=True)
 
 
-def export_changes(
-    clusters: DataFrame, documents: DataFrame, sources: FileStore, earlier: BackupStore, tree: FileTree, records: str
-) -> DataFrame:
-    """Back up each cluster's latest document, copying only files that differ from those of its previous backup.
-
-    Two tables under ``records`` say why a path is not in the tree: ``reused`` has the ``base_path`` where the same
-    bytes lie, and ``failed`` the error of a file that could not be written.
-    """
-    visits = checkpoint(plan_latest_visits(clusters, latest_documents(documents), tree.root))
-    claims = claim_files(visits, sources, tree.root, "sha256").where(F.col("error").isNull())
-    files = last_per(claims.withColumnRenamed("sha256", "source_sha256"), ["cluster_id", "file_name"], ["pos"])
-
-    # A slug has at most one folder a day, so its list is bounded by the calendar.
-    saved_days = earlier.folder_files().groupBy("slug").agg(F.collect_set("snapshot_date").alias("saved_days"))
-    base_day = F.array_max(F.filter("saved_days", lambda day: day < F.col("snapshot_date")))
-    with_base = lookup(files.withColumn("slug", slug_of(F.col("cluster_name"))), saved_days, "slug").withColumn(
-        "base_path", file_path(earlier.root, F.col("slug"), base_day, F.col("file_name"))
-    )
-    in_base = F.col("sha256").isNotNull()
-    action = F.when(~in_base, "new").when(F.col("sha256") == F.col("source_sha256"), "reused").otherwise("changed")
-    plan = checkpoint(
-        earlier.attach(with_base.drop("saved_days"), "base_path", "sha256").withColumns(
-            {"base_path": F.when(in_base, F.col("base_path")), "action": action}
-        )
-    )
-
-    reused = F.col("action") == "reused"
-    winners = winning_claims(plan)
-    copies = copy_claimed(winners.where(~reused), sources, tree)
-    failures = save_manifests(visits, tree).union(copies.select("path", "error")).dropna(subset=["error"])
-    Table(tree.spark, f"{records}/failed", "path string, error string").append_new(failures, ["path"])
-    reuse_index = Table(tree.spark, f"{records}/reused", "path string, base_path string, sha256 string")
-    reuse_index.append_new(winners.where(reused), ["path", "base_path"])
-    bytes_copied = F.when(reused, 0).otherwise(F.col("size_bytes")).alias("bytes_copied")
-    return plan.select("cluster_id", "file_name", "source_uri", "base_path", "action", bytes_copied)
-
-
 def recover_sources(documents: DataFrame, sources: FileStore, backups: BackupStore, recovery: FileTree) -> DataFrame:
     """Find the newest backed-up copy of each file that clusters list but the store has lost.
 

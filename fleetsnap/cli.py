@@ -10,13 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetsnap.audit.log import AuditLog
 from fleetsnap.backup.export import export_clusters
+from fleetsnap.backup.incremental import export_changes
 from fleetsnap.backup.repair import resume_exports
+from fleetsnap.backup.verify import check_integrity
 from fleetsnap.catalog import STREAMS, all_queries
 from fleetsnap.restore.jobs import install_lists, restore_backups
 from fleetsnap.restore.outbox import Outbox
 from fleetsnap.restore.requests import install_request, restore_request
 from fleetsnap.session import build_session
 from fleetsnap.sources.file_stores import FileTree, MountedFiles
+from fleetsnap.sources.reuse_index import ReuseIndex
 from fleetsnap.sources.tables import Tables
 
 
@@ -39,6 +42,19 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return export.problems()
 
 
+def _export_changes(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Save every cluster's latest list, copying only the files that changed since its previous backup."""
+    tables, tree = Tables(spark, args.tables), FileTree(spark, args.tree, args.root)
+    sources, index = MountedFiles(dict(args.mount)), ReuseIndex(spark, args.index)
+    clusters, documents = tables.read("clusters"), tables.read("status_docs")
+    return export_changes(clusters, documents, sources, tree, tree, index, args.failures)
+
+
+def _check(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Verify the backup tree against its manifests and the source files."""
+    return check_integrity(FileTree(spark, args.tree, args.root), MountedFiles(dict(args.mount)))
+
+
 def _resume(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Copy the files that the tree's manifests promise but it lacks."""
     return resume_exports(FileTree(spark, args.tree, args.root), MountedFiles(dict(args.mount)), args.quarantine)
@@ -55,7 +71,8 @@ def _restore(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         Outbox(spark, args.outbox),
         _log(spark, args, "import_date"),
         tables.read("install_polls") if args.log_progress else None,
-        args.verify,
+        args.verify or bool(args.index),
+        ReuseIndex(spark, args.index) if args.index else None,
     )
 
 
@@ -116,12 +133,19 @@ def _parser() -> argparse.ArgumentParser:
     export.add_argument("--date", type=date.fromisoformat, help="day to save; by default every day in status_docs")
     export.add_argument("--cluster", action="append", metavar="NAME", help="cluster to save; by default all")
 
+    changes = command("export-changes", _export_changes, tables, tree, mounts)
+    changes.add_argument("--index", required=True, help="table that records where unchanged files lie")
+    changes.add_argument("--failures", required=True, help="table that receives files that could not be written")
+
+    command("check", _check, tree, mounts)
+
     resume = command("resume", _resume, tree, mounts)
     resume.add_argument("--quarantine", required=True, help="table that receives corrupt manifests")
 
     restore = command("restore", _restore, tables, tree, outbox, log)
     restore.add_argument("--one", nargs=4, metavar=("ID", "SOURCE", "TARGET", "DATE"), help="submit just this restore")
     restore.add_argument("--verify", action="store_true", help="leave out files that are not in the backup")
+    restore.add_argument("--index", help="the index of an incremental backup; implies --verify")
 
     install = command("install", _install, tables, outbox, log)
     install.add_argument("--one", nargs=2, metavar=("ID", "TARGET"), help="submit just the list given by --spec")

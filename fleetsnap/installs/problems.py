@@ -26,7 +26,7 @@ def find_stalled(polls: DataFrame, min_seconds: float = 120) -> DataFrame:
     long_spans = spans.where(seconds_between("since", "last_poll_ts") >= min_seconds)
     suspects = checkpoint(lookup(long_spans, last_polls, ["run_id", "last_poll_ts"], "semi").select(*LIBRARY_IN_RUN))
 
-    their_polls = lookup(sightings, suspects.select("run_id").distinct(), "run_id", "semi").select(*POLL).distinct()
+    their_polls = lookup(sightings.select(*POLL).distinct(), suspects.select("run_id").distinct(), "run_id", "semi")
     numbered = row_numbers(their_polls, ["run_id"], ["poll_ts"], "poll_no")
     # Each wait marks its own poll and the next. A poll with its own mark alone starts a series.
     marks = lookup(lookup(waits, suspects, LIBRARY_IN_RUN, "semi"), numbered, POLL).withColumn(

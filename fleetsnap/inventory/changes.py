@@ -83,11 +83,8 @@ class LibraryHistory:
         """
         arrived = daily_snapshots(documents, "library").withColumn("libraries", library_set()).drop("library_statuses")
         changed = checkpoint(self.snapshots.newer(arrived))
-        if self.snapshots.table.exists() or self.periods.table.exists():
-            merge_no = (self.periods.table.read().agg(F.max("merge_no")).first()[0] or 0) + 1
-            periods = self._replay(changed)
-        else:
-            merge_no, periods = 0, _join_into_periods(self._sightings(changed))
+        merge_no = self.periods.next_number("merge_no")
+        periods = self._replay(changed) if merge_no else _join_into_periods(self._sightings(changed))
         # Snapshots go last: if the job dies in between, they still count as changed and the replay is repeated.
         self.periods.upsert(periods.withColumn("merge_no", F.lit(merge_no)))
         self.snapshots.upsert(changed)

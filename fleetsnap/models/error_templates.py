@@ -26,8 +26,9 @@ def gather_errors(documents: DataFrame, export_log: DataFrame) -> DataFrame:
     message = F.col("message")
     copy_error = after(after(message, text.COPY_FAILED), text.ARROW)
     reasons = after(message, text.LIBRARY_FAILED_BECAUSE)
-    # Older runs logged an entry's reasons as a bracketed list of quoted strings.
-    listed = F.coalesce(F.from_json(reasons, "array<string>"), F.array(reasons))
+    # Older runs logged an entry's reasons as a printed Python list.
+    as_json = F.regexp_replace(reasons, r"(?<=\[|, )None(?=[,\]])", "null")
+    listed = F.coalesce(F.from_json(as_json, "array<string>"), F.array(reasons))
     logged = (
         export_log.where(message.contains(text.COPY_FAILED) | message.contains(text.LIBRARY_FAILED_BECAUSE))
         .select("unique_identifier", "record_timestamp", "message")

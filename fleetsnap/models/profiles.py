@@ -52,7 +52,7 @@ def _with_distance(assigned: DataFrame) -> DataFrame:
 
 
 def learn_profiles(
-    documents: DataFrame, n_profiles: int = 8, min_share: Fraction = Fraction(1, 100), n_starts: int = 3
+    documents: DataFrame, n_profiles: int = 8, min_share: Fraction = Fraction(1, 100), n_starts: int = 2
 ) -> DataFrame:
     """Each cluster that has a common library, with its ``profile`` and squared distance from that profile's mean.
 

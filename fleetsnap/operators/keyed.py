@@ -27,3 +27,12 @@ def last_per(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Data
     others = [column for column in rows.columns if column not in keys]
     last = F.max_by(F.struct(*others), F.struct(*order)).alias("_last")
     return rows.groupBy(*keys).agg(last).select(*keys, "_last.*")
+
+
+def within_range(rows: DataFrame, other: DataFrame, column: str) -> DataFrame:
+    """The ``rows`` whose ``column`` lies within the range that ``other`` spans, as a filter that reaches the scan.
+
+    For a time or a growing id, file statistics then skip a table's history, and the cost follows the new rows.
+    """
+    (bounds,) = other.agg(F.min(column).alias("low"), F.max(column).alias("high")).toArrow().to_pylist()
+    return rows.where(F.col(column).between(F.lit(bounds["low"]), F.lit(bounds["high"])))

@@ -68,8 +68,7 @@ def as_of(probes: DataFrame, events: DataFrame, key: str, time: str, event_id: s
 
     Events of one instant are ordered by id. Probes and events are merged into one timeline, never paired up.
     """
-    timeline = probes.withColumn("_turn", F.lit(1 if inclusive else -1)).unionByName(
-        events.select(key, time, F.col(event_id).alias("_event"), F.lit(0).alias("_turn")), allowMissingColumns=True
-    )
+    events = events.select(key, time, F.col(event_id).alias("_event")).distinct().withColumn("_turn", F.lit(0))
+    timeline = probes.withColumn("_turn", F.lit(1 if inclusive else -1)).unionByName(events, allowMissingColumns=True)
     answered = previous_value(timeline, [key], [time, "_turn", "_event"], "_event", event_id)
     return answered.where(F.col("_turn") != 0).drop("_turn", "_event")

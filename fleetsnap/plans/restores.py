@@ -16,7 +16,9 @@ from fleetsnap.operators.snapshots import classified_entries, descriptor_set, ha
 from fleetsnap.plans.names import with_targets
 from fleetsnap.sources.file_stores import BackupStore
 from fleetsnap.sources.manifests import read_manifests
+from fleetsnap.sources.reuse_index import ReuseIndex
 from fleetsnap.sources.status_documents import n_entries
+from fleetsnap.workspace import checkpoint
 
 _PLAN_COLUMNS = ("manifest_path", "pos", "library", "kind", "location", "restore_json", "reject_reason")
 
@@ -39,13 +41,13 @@ def _restore_json() -> Column:
     return F.when(F.col("reject_reason").isNull(), restored)
 
 
-def unchecked_entries(manifests: DataFrame, backups: BackupStore) -> DataFrame:
+def unchecked_entries(manifests: DataFrame, root: str) -> DataFrame:
     """How each non-null entry is restored, going by its manifest alone.
 
     A file is expected in the manifest's folder under the slug of its name, behind the scheme of its original URI.
     Only malformed entries are rejected.
     """
-    copy = file_path(backups.root, F.col("slug"), F.col("snapshot_date"), slug_of(F.col("file_name")))
+    copy = file_path(root, F.col("slug"), F.col("snapshot_date"), slug_of(F.col("file_name")))
     return (
         classified_entries(manifests)
         .where(F.col("library").isNotNull())
@@ -56,7 +58,7 @@ def unchecked_entries(manifests: DataFrame, backups: BackupStore) -> DataFrame:
     )
 
 
-def verified_entries(manifests: DataFrame, backups: BackupStore) -> DataFrame:
+def verified_entries(manifests: DataFrame, backups: BackupStore, index: ReuseIndex | None = None) -> DataFrame:
     """How each non-null entry is restored, naming only files that are in the tree and are the entry's own."""
     same_name = Window.partitionBy("manifest_path", "file_name")
     last_copied = F.max_by("uri", F.when(is_exported_file(), F.col("pos"))).over(same_name)
@@ -66,6 +68,8 @@ def verified_entries(manifests: DataFrame, backups: BackupStore) -> DataFrame:
         .withColumn("last_copied", last_copied)
         .withColumn("location", file_path(backups.root, F.col("slug"), F.col("snapshot_date"), F.col("file_name")))
     )
+    if index is not None:
+        saved = index.follow(saved, "location")
     reason = (
         F.when(F.col("descriptor").isNull(), "malformed")
         .when(~F.col("is_file"), None)
@@ -139,8 +143,9 @@ def preview_changes(requests: DataFrame, clusters: DataFrame, backups: BackupSto
         .dropna(subset=["target_cluster_id", "manifest_path"])
         .selectExpr("request_id", "manifest_path", "target_cluster_id AS cluster_id", "requested_at AS fetched_at")
     )
-    timed = as_of(probes, documents, "cluster_id", "fetched_at", "doc_id", inclusive=True)
-    lists = narrowed(documents, "library").select("doc_id", "library_statuses").dropDuplicates(["doc_id"])
+    timed = checkpoint(as_of(probes, documents, "cluster_id", "fetched_at", "doc_id", inclusive=True))
+    needed = lookup(narrowed(documents, "library"), timed.select("doc_id").distinct(), "doc_id", "inner")
+    lists = needed.dropDuplicates(["doc_id"]).select("doc_id", _library_keys().alias("current"))
     states = F.create_map(
         F.lit("missing"),
         F.array_except("saved", "current"),
@@ -151,7 +156,7 @@ def preview_changes(requests: DataFrame, clusters: DataFrame, backups: BackupSto
     )
     return (
         lookup(lookup(timed, saved, "manifest_path", "inner"), lists, "doc_id")
-        .withColumn("current", _library_keys())
+        .withColumn("current", F.coalesce("current", F.array()))
         .select("request_id", "doc_id", F.explode(states).alias("state", "keys"))
         .select("request_id", F.explode("keys").alias("library_key"), "state", F.col("doc_id").alias("target_doc_id"))
     )

@@ -18,6 +18,7 @@ from fleetsnap.plans.restores import requested_manifests, unchecked_entries, ver
 from fleetsnap.plans.specs import normalize
 from fleetsnap.restore.outbox import SUBMITTED, Outbox
 from fleetsnap.sources.file_stores import BackupStore
+from fleetsnap.sources.reuse_index import ReuseIndex
 from fleetsnap.workspace import checkpoint
 
 
@@ -64,13 +65,17 @@ def _runs(decided: DataFrame, snapshot_date: Column) -> DataFrame:
 
 
 def prepare_restores(
-    requests: DataFrame, clusters: DataFrame, backups: BackupStore, verify: bool = False
+    requests: DataFrame,
+    clusters: DataFrame,
+    backups: BackupStore,
+    verify: bool = False,
+    index: ReuseIndex | None = None,
 ) -> Submission:
     """Decide restore requests. A manifest's list is built once, however many requests ask for it."""
     requests = with_requested_manifest(requests, backups.root)
     manifests = checkpoint(requested_manifests(requests, backups))
-    plan = verified_entries if verify else unchecked_entries
-    entries = checkpoint(plan(manifests, backups).withColumnRenamed("restore_json", "library_json"))
+    planned = verified_entries(manifests, backups, index) if verify else unchecked_entries(manifests, backups.root)
+    entries = checkpoint(planned.withColumnRenamed("restore_json", "library_json"))
     lists = (
         manifests.select("manifest_path", "sound")
         .join(entries.groupBy("manifest_path").agg(*_install_list()), "manifest_path", "left")
@@ -116,11 +121,13 @@ def restore_backups(
     log: AuditLog | None = None,
     polls: DataFrame | None = None,
     verify: bool = False,
+    index: ReuseIndex | None = None,
 ) -> DataFrame:
     """Submit, for each request, the libraries that its source cluster had on exactly the date asked for.
 
     Returns the requests with their ``outcome`` and install list. With ``verify``, files are named by their real path
     in the tree, and those that were never copied or were overwritten are rejected instead of being left to fail.
+    An incremental backup needs ``verify`` and its ``index``.
     """
     return prepare_restores(requests, clusters, backups, verify).send(outbox, log, polls)
 

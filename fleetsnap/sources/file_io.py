@@ -33,6 +33,7 @@ DETAILS = ("sha256", "content")
 
 _CHUNK_BYTES = 4 << 20
 _ROWS_PER_BATCH = 1024
+_TASKS_PER_CORE = 3
 _AUTHORITY = re.compile(r"([a-z][a-z0-9+.-]*)://([^/]*)")
 _SCHEME_ALIASES = {"s3a": "s3", "s3n": "s3"}
 _FILE_ERRORS = (OSError, ValueError, pa.ArrowException)
@@ -141,8 +142,8 @@ def _list(schema: pa.Schema, recursive: bool, batches: Iterator[pa.RecordBatch])
 def _spread(rows: DataFrame) -> DataFrame:
     """Spread by number of files: the rows are tiny whatever a file weighs, so Spark would merge them into one task."""
     spark = rows.sparkSession
-    n_tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(n_tasks, "location")
+    cores, configured = spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(cores, min(configured, _TASKS_PER_CORE * cores)), "location")
 
 
 def _for_each(

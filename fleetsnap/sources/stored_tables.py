@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fleetsnap.operators.keyed import last_per, lookup
+from fleetsnap.operators.keyed import last_per, lookup, within_range
 from fleetsnap.workspace import exists
 
 # The JSON writer would cut timestamps to milliseconds.
@@ -54,14 +54,8 @@ class Table:
         save(self.location, partitionBy=list(self.partition_by) or None, **options)
 
     def read_around(self, rows: DataFrame, column: str) -> DataFrame:
-        """The stored rows whose ``column`` lies within the range that ``rows`` span.
-
-        For a time or a growing id, file statistics then skip the table's history, and the cost follows the new rows.
-        """
-        if not self.exists():
-            return self.read()
-        (bounds,) = rows.agg(F.min(column).alias("low"), F.max(column).alias("high")).toArrow().to_pylist()
-        return self.read().where(F.col(column).between(F.lit(bounds["low"]), F.lit(bounds["high"])))
+        """The stored rows whose ``column`` lies within the range that ``rows`` span."""
+        return within_range(self.read(), rows, column) if self.exists() else self.read()
 
     def unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The ``rows`` whose ``keys`` are not stored yet. The first key narrows the read and must not be null."""
@@ -98,6 +92,12 @@ class KeyedTable:
         is_newer = F.col("_stored").isNull() | (version > F.col("_stored"))
         return lookup(rows, stored, self.keys).where(is_newer).drop("_stored")
 
+    def next_number(self, column: str) -> int:
+        """A version above all stored ones, for tables whose rows have no order of their own. The first is 0."""
+        if not self.table.exists():
+            return 0
+        return self.table.read().agg(F.coalesce(F.max(column), F.lit(0))).first()[0] + 1
+
     def compact(self, location: str) -> KeyedTable:
         """A copy at ``location`` without the superseded rows."""
         compacted = replace(self, table=replace(self.table, location=location))

@@ -9,7 +9,7 @@ from fleetsnap.operators.snapshots import FETCH_ORDER, entries, latest_documents
 from fleetsnap.restore.jobs import restore_backups
 from fleetsnap.restore.outbox import Outbox
 from fleetsnap.sources.file_stores import BackupStore
-from fleetsnap.sources.stored_tables import KeyedTable, Table
+from fleetsnap.sources.stored_tables import KeyedTable
 from fleetsnap.streaming.jobs import StreamJob
 
 
@@ -25,9 +25,9 @@ class CurrentInventory(StreamJob):
         "library_statuses array<struct<library: string, status: string>>"
     )
 
-    def __init__(self, documents: DataFrame, folder: str) -> None:
-        super().__init__(documents, folder)
-        self.lists = KeyedTable(Table(self.spark, f"{folder}/inventory", self._SCHEMA), ["cluster_id"], FETCH_ORDER)
+    def __init__(self, documents: DataFrame, folder: str, format: str = "parquet") -> None:
+        super().__init__(documents, folder, format)
+        self.lists = KeyedTable(self.table("inventory", self._SCHEMA), ["cluster_id"], FETCH_ORDER)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.lists.upsert(latest_documents(batch, "library", "status"))
@@ -40,13 +40,19 @@ class RestoreDispatcher(StreamJob):
     """Validates restore requests as they arrive and hands each good one to the outbox exactly once."""
 
     def __init__(
-        self, requests: DataFrame, clusters: DataFrame, backups: BackupStore, folder: str, log: AuditLog | None = None
+        self,
+        requests: DataFrame,
+        clusters: DataFrame,
+        backups: BackupStore,
+        folder: str,
+        log: AuditLog | None = None,
+        format: str = "parquet",
     ) -> None:
-        super().__init__(requests, folder)
+        super().__init__(requests, folder, format)
         self.clusters = clusters
         self.backups = backups
         self.log = log
-        self.outbox = Outbox(self.spark, f"{folder}/outbox")
+        self.outbox = Outbox(self.spark, f"{folder}/outbox", format)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         restore_backups(batch.dropDuplicates(["request_id"]), self.clusters, self.backups, self.outbox, self.log)

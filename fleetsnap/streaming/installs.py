@@ -11,7 +11,7 @@ from fleetsnap.installs.attempts import LIBRARY_IN_RUN, earliest, first_sighting
 from fleetsnap.installs.progress import COUNTS, POLL, poll_bitmaps, run_states, with_bucket, with_totals
 from fleetsnap.operators.bitmaps import count_members, merge_bitmaps
 from fleetsnap.operators.keyed import lookup
-from fleetsnap.sources.stored_tables import KeyedTable, Table
+from fleetsnap.sources.stored_tables import KeyedTable
 from fleetsnap.streaming.jobs import IncrementalTable, StreamJob
 
 POLL_INTERVAL = "10 seconds"
@@ -42,7 +42,7 @@ class RecentInstallMonitor(StreamJob):
     counted, which is what bounds the state.
     """
 
-    def __init__(self, polls: DataFrame, folder: str, lateness: str = "3 days") -> None:
+    def __init__(self, polls: DataFrame, folder: str, lateness: str = "3 days", format: str = "parquet") -> None:
         windows = (
             with_bucket(polls.withWatermark("poll_ts", lateness))
             .select(*POLL, "pos", "bucket")
@@ -54,10 +54,9 @@ class RecentInstallMonitor(StreamJob):
             )
             .select("run_id", F.col("window.start").alias("window_start"), "first_poll_ts", *COUNTS)
         )
-        super().__init__(with_totals(windows), folder)
+        super().__init__(with_totals(windows), folder, format)
         # A window only ever gains entries, so its size is its version.
-        table = Table(self.spark, f"{folder}/rows", self.stream.schema)
-        self.rows = KeyedTable(table, ["run_id", "window_start"], ["n"])
+        self.rows = KeyedTable(self.table("rows", self.stream.schema), ["run_id", "window_start"], ["n"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.rows.upsert(batch)
@@ -111,11 +110,13 @@ class RequestPickups(IncrementalTable):
 
     keys = ("request_id",)
 
-    def __init__(self, requests: DataFrame, polls: DataFrame, folder: str, max_wait_seconds: float = 300) -> None:
+    def __init__(
+        self, requests: DataFrame, polls: DataFrame, folder: str, max_wait_seconds: float = 300, format: str = "parquet"
+    ) -> None:
         self.max_wait_seconds = max_wait_seconds
         answers = polls.select(F.col("run_id").alias("request_id"), "poll_ts")
         both = requests.select("request_id", "requested_at").unionByName(answers, allowMissingColumns=True)
-        super().__init__(both, folder)
+        super().__init__(both, folder, format)
 
     def summarize(self, rows: DataFrame) -> DataFrame:
         return rows.distinct()

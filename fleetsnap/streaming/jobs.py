@@ -7,33 +7,31 @@ ever. So these jobs keep their state in tables and make every micro-batch idempo
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from fleetsnap.operators.keyed import lookup
 from fleetsnap.sources.stored_tables import KeyedTable, Table
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` for the length of a micro-batch. A lost executor's share is computed again from the source."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 class StreamJob(ABC):
-    """Consumes ``stream`` into tables under ``folder``. A job on the same folder resumes where the last one stopped."""
+    """Consumes ``stream`` into tables under ``folder``. A job on the same folder resumes where the last one stopped.
+
+    Every micro-batch adds files, so a job that runs for months is best given a table ``format`` that compacts them.
+    """
 
-    def __init__(self, stream: DataFrame, folder: str) -> None:
+    def __init__(self, stream: DataFrame, folder: str, format: str = "parquet") -> None:
         self.spark = stream.sparkSession
         self.stream = stream
         self.folder = folder
+        self.format = format
+
+    def table(self, name: str, schema: str | StructType) -> Table:
+        return Table(self.spark, f"{self.folder}/{name}", schema, self.format)
 
     @abstractmethod
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -54,6 +52,10 @@ class StreamJob(ABC):
         return self.read()
 
 
+def _stamped(rows: DataFrame, batch_id: int) -> DataFrame:
+    return rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+
+
 class IncrementalTable(StreamJob):
     """A table with one row per key, kept up to date from a stream.
 
@@ -64,11 +66,11 @@ class IncrementalTable(StreamJob):
     keys: Sequence[str]
     """The first key should grow with time: its range in a batch decides how much of the ledger is read."""
 
-    def __init__(self, stream: DataFrame, folder: str) -> None:
-        super().__init__(stream, folder)
-        self.ledger = Table(self.spark, f"{folder}/ledger", self.summarize(stream).schema)
-        schema = self.conclude(self.ledger.read()).schema.add("batch_id", "long")
-        self.rows = KeyedTable(Table(self.spark, f"{folder}/rows", schema), self.keys, ["batch_id"])
+    def __init__(self, stream: DataFrame, folder: str, format: str = "parquet") -> None:
+        super().__init__(stream, folder, format)
+        self.ledger = self.table("ledger", _stamped(self.summarize(stream), 0).schema)
+        row_schema = _stamped(self.conclude(self.ledger.read().drop("batch_id")), 0).schema
+        self.rows = KeyedTable(self.table("rows", row_schema), self.keys, ["batch_id"])
 
     @abstractmethod
     def summarize(self, rows: DataFrame) -> DataFrame:
@@ -79,11 +81,12 @@ class IncrementalTable(StreamJob):
         """At most one row per key, from all of that key's facts."""
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(self.summarize(batch)) as facts:
+        self.ledger.append(_stamped(self.summarize(batch), batch_id))
+        facts = self.ledger.read().where(F.col("batch_id") == batch_id)
+        if batch_id > 0:
             touched = facts.select(*self.keys).distinct()
-            known = lookup(self.ledger.read_around(facts, self.keys[0]), touched, self.keys, "semi")
-            self.rows.upsert(self.conclude(facts.unionByName(known)).withColumn("batch_id", F.lit(batch_id)))
-            self.ledger.append(facts)
+            facts = lookup(self.ledger.read_around(facts, self.keys[0]), touched, self.keys, "semi")
+        self.rows.upsert(_stamped(self.conclude(facts.drop("batch_id")), batch_id))
 
     def read(self) -> DataFrame:
         return self.rows.read().drop("batch_id")

@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from fleetsnap.audit import messages as text
 from fleetsnap.audit.lines import LINE_KEY, to_audit_rows
 from fleetsnap.audit.log import AuditLog
-from fleetsnap.functions.text import strip
+from fleetsnap.functions.text import WHITE_SPACE, strip
 from fleetsnap.operators.bitmaps import count_members, merge_bitmaps, to_bitmaps
-from fleetsnap.sources.stored_tables import Table
 from fleetsnap.sources.tables import SCHEMAS
-from fleetsnap.streaming.jobs import IncrementalTable, StreamJob, cached
+from fleetsnap.streaming.jobs import IncrementalTable, StreamJob
 
 
 class AuditIngest(StreamJob):
@@ -21,16 +20,16 @@ class AuditIngest(StreamJob):
     A line with a foreign action or a blank message goes to the quarantine table.
     """
 
-    def __init__(self, lines: DataFrame, folder: str, log: AuditLog | None = None) -> None:
-        super().__init__(lines, folder)
-        self.log = log or AuditLog(self.spark, f"{folder}/log")
-        self.quarantine = Table(self.spark, f"{folder}/quarantine", SCHEMAS["log_lines"])
+    def __init__(self, lines: DataFrame, folder: str, format: str = "parquet") -> None:
+        super().__init__(lines, folder, format)
+        self.log = AuditLog(self.spark, f"{folder}/log", format=format)
+        self.quarantine = self.table("quarantine", SCHEMAS["log_lines"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        usable = F.col("action").isin(text.EXPORT, text.IMPORT) & (strip(F.col("message")) != "")
-        with cached(batch.dropDuplicates(["line_id"])) as lines:
-            self.log.append(to_audit_rows(lines.where(usable)))
-            self.quarantine.append_new(lines.where(~usable.eqNullSafe(True)), LINE_KEY)
+        has_text = F.col("message").rlike(f"[^{WHITE_SPACE}]")
+        usable = (F.col("action").isin(text.EXPORT, text.IMPORT) & has_text).eqNullSafe(True)
+        self.log.append(to_audit_rows(batch.where(usable).dropDuplicates(["line_id"])))
+        self.quarantine.append_new(batch.where(~usable).dropDuplicates(["line_id"]), LINE_KEY)
 
     def read(self) -> DataFrame:
         """What is stored for each run, and whether the run got as far as its closing message."""

@@ -10,7 +10,11 @@ from fleetsnap.audit.log import AuditLog
 from fleetsnap.audit.reports import measure_exports, reconcile_exports
 from fleetsnap.backup import repair, storage, verify
 from fleetsnap.backup.export import export_clusters, serve_requests
+from fleetsnap.backup.incremental import export_changes
+from fleetsnap.restore.jobs import prepare_restores
+from fleetsnap.restore.requests import restore_request
 from fleetsnap.sources.file_stores import FileTable, FileTree, MountedFiles
+from fleetsnap.sources.reuse_index import ReuseIndex
 from tests.support import DAY, at, document, entry, files_in, rows_of, table, write_files
 
 SOURCES = {"one/a.jar": b"first", "two/a.jar": b"second", "one/my pkg.whl": b"wheel", "one/_empty.jar": b""}
@@ -131,15 +135,25 @@ def test_resuming_copies_only_what_is_missing_and_then_nothing(spark, fleet):
     assert rows_of(spark.read.parquet(quarantine)) == [("/backup/y/2024-03-01/y.json", b"{")]
 
 
-def test_exporting_changes_indexes_unchanged_files_instead_of_copying_them(spark, fleet):
-    fleet.export(run_date=DAY)
-    write_files(fleet.folder / "store", {"one/a.jar": b"FIRST"})
-    repair.export_changes(fleet.clusters, fleet.documents, fleet.sources, fleet.tree, fleet.tree, str(fleet.folder))
-    new_day = {name.rpartition("/")[2]: content for name, content in fleet.files().items() if "2024-03-02" in name}
-    assert new_day.keys() == {"Team_A.json", "a.jar"} and new_day["a.jar"] == b"FIRST"
-    assert rows_of(spark.read.parquet(str(fleet.folder / "reused")), "path", "base_path") == [
-        ("/backup/Team_A/2024-03-02/my pkg.whl", "/backup/Team_A/2024-03-01/my pkg.whl")
-    ]
+def test_incremental_backups_chain_and_restore_through_their_index(spark, fleet):
+    index = ReuseIndex(spark, str(fleet.folder / "index"))
+
+    def export_changes_on(day):
+        documents = table(spark, "status_docs", [document(1, "c1", LISTED[:2], day)])
+        failures = str(fleet.folder / "failures")
+        export_changes(fleet.clusters, documents, fleet.sources, fleet.tree, fleet.tree, index, failures)
+
+    for day in range(3):
+        export_changes_on(day)
+    write_files(fleet.folder / "store", {"one/a.jar": b"rebuilt"})
+    export_changes_on(2)
+    copies = {name: content for name, content in fleet.files().items() if not name.endswith(".json")}
+    jar, wheel = "Team_A/2024-03-03/a.jar", "Team_A/2024-03-01/my pkg.whl"
+    assert copies == {"Team_A/2024-03-01/a.jar": b"first", wheel: b"wheel", jar: b"rebuilt"}
+
+    request = restore_request(spark, 1, "Team A", "B", "2024-03-03")
+    restore = prepare_restores(request, fleet.clusters, fleet.tree, verify=True, index=index)
+    assert rows_of(restore.libraries, "pos", "location") == [(0, f"/backup/{jar}"), (1, f"/backup/{wheel}")]
 
 
 def test_a_lost_source_is_recovered_from_the_newest_backup_that_has_it(spark, fleet):

@@ -5,11 +5,12 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from fleetsnap.expected_sql import with_shared_terms
 from fleetsnap.models import queries
-from fleetsnap.models.error_templates import learn_templates
-from fleetsnap.models.install_outcomes import backtest_failures
+from fleetsnap.models.error_templates import gather_errors, learn_templates
+from fleetsnap.models.install_outcomes import NestedMeans, backtest_failures
 from fleetsnap.models.profiles import learn_profiles
 from fleetsnap.models.recommendations import recommend
 from tests.support import at, document, entry, rows_of, run_sql, table
@@ -44,6 +45,28 @@ def test_predictions_do_not_see_outcomes_after_the_cut(spark):
     assert predictions("FAILED") == predictions("INSTALLED") == [(3, 0.5)]
 
 
+def test_backtests_cover_exactly_the_recent_settled_attempts(spark, data_dirs):
+    recent = """
+        SELECT run_id, library, ending = 'failed' AS failed, seconds FROM attempts a
+        WHERE ending IS NOT NULL
+            AND (SELECT epoch(min(poll_ts)) FROM install_polls WHERE run_id = a.run_id AND library = a.library)
+                >= (SELECT epoch(max(poll_ts)) - 72 * 3600 FROM install_polls)"""
+    expected = run_sql(data_dirs["awkward"], with_shared_terms(recent))
+    failures = queries.predict_install_failure(spark, data_dirs["awkward"])
+    durations = queries.predict_install_duration(spark, data_dirs["awkward"])
+    both = failures.join(durations, ["run_id", "library"]).where("p_fail BETWEEN 0 AND 1 AND predicted_seconds >= 0")
+    assert rows_of(both, "run_id", "library", "failed", "actual_seconds") == rows_of(expected) != []
+
+
+def test_nested_means_shrink_towards_the_parent_and_fall_back_to_it(spark):
+    schema = "kind string, library string, y double"
+    seen = spark.createDataFrame([("jar", "a", 1.0), ("jar", "b", 1.0), (None, "c", 0.0), (None, "c", 0.0)], schema)
+    model = NestedMeans.fit(seen, ["kind", "library"], F.col("y"), prior_weight=2)
+    asked = [("jar", "a", 2.5 / 3), ("jar", "new", 0.75), ("egg", "new", 0.5), (None, "c", 0.125)]
+    found = model.predict(spark.createDataFrame(asked, schema))
+    assert all(estimate == pytest.approx(y) for y, estimate in rows_of(found, "y", "estimate"))
+
+
 def library_sets(data_dir, documents):
     listed = f"SELECT cluster_id, list(library) FROM raw_entries SEMI JOIN {documents} USING (doc_id)"
     rows = rows_of(run_sql(data_dir, with_shared_terms(f"{listed} WHERE library IS NOT NULL GROUP BY ALL")))
@@ -114,3 +137,20 @@ def test_errors_with_one_cause_share_a_template(spark):
     rows = [("install", at(), message()) for message in causes.values() for _ in range(25)]
     found = learn_templates(spark.createDataFrame(rows, ["origin", "seen_at", "message"]))
     assert rows_of(found, "template", "n_messages") == sorted((template, 25) for template in causes)
+
+
+def test_errors_are_gathered_once_from_documents_and_logs(spark):
+    entries = [entry("a", "FAILED", [" no room ", None, "\n"]), entry("b", "INSTALLED", ["not an error"]), None]
+    messages = [
+        "x->y : LIBRARY_EXPORT : Library Export Failed becuase of -> refused: a -> b",
+        "x : Export of Jar Failed with reason:\n['one\\ntwo', None, \"it's gone\"]",
+        "x : Export of Jar Failed with reason:\nplain text",
+        "x : Export of Jar Failed with reason:\n[]",
+        None,
+    ]
+    logged = [(str(n), at(), *[None] * 5, message, None, None) for n, message in enumerate(messages)]
+    documents = table(spark, "status_docs", [document(1, "c", entries)] * 2)
+    assert rows_of(gather_errors(documents, table(spark, "export_log", logged * 2)), "origin", "message") == [
+        ("copy", "refused: a -> b"),
+        *(("install", message) for message in ("it's gone", "no room", "one\ntwo", "plain text")),
+    ]
