@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from fleetsnap.functions.paths import folder_columns
 from fleetsnap.functions.text import joined
 from fleetsnap.operators.keyed import lookup
-from fleetsnap.plans.retention import DELETE, FOLDER, decide_retention
+from fleetsnap.plans.retention import DELETE, FOLDER, decide_retention, keep_reused_folders
 from fleetsnap.sources.file_stores import BackupStore, FileTree, require_written
+from fleetsnap.sources.reuse_index import ReuseIndex
 from fleetsnap.sources.stored_tables import Table
 from fleetsnap.workspace import checkpoint
 
@@ -33,13 +34,22 @@ def measure_folders(backups: BackupStore) -> DataFrame:
     )
 
 
-def prune(backups: BackupStore, requests: DataFrame, pruned: str, journal: str, recent_days: int = 7) -> DataFrame:
+def prune(
+    backups: BackupStore,
+    requests: DataFrame,
+    pruned: str,
+    journal: str,
+    recent_days: int = 7,
+    index: ReuseIndex | None = None,
+) -> DataFrame:
     """Record a retention decision per folder in the ``journal`` table, then copy what stays to ``pruned``.
 
-    Folders that restore ``requests`` name stay, and so do files outside dated folders. Switching to the new tree, and
-    retiring the old one, is up to the caller.
+    Folders that restore ``requests`` name stay, and so do files outside dated folders. A tree with incremental backups
+    needs their ``index``. Switching to the new tree, and retiring the old one, is up to the caller.
     """
     decisions = checkpoint(decide_retention(backups, requests, recent_days))
+    if index is not None:
+        decisions = checkpoint(keep_reused_folders(decisions, index, backups.root))
     Table(requests.sparkSession, journal, decisions.schema).append_new(decisions, ["snapshot_date", "slug", "decision"])
     files = backups.scan().withColumns(folder_columns(backups.root, F.col("path")))
     backups.clone(lookup(files, decisions.where(F.col("decision") == DELETE), FOLDER, "anti"), pruned)

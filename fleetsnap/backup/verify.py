@@ -12,6 +12,7 @@ from fleetsnap.operators.snapshots import classified_entries, descriptor_set, is
 from fleetsnap.plans.exports import plan_latest_visits
 from fleetsnap.sources.file_stores import BackupStore, FileStore, FileTree
 from fleetsnap.sources.manifests import read_manifests
+from fleetsnap.sources.reuse_index import ReuseIndex
 from fleetsnap.workspace import checkpoint
 
 _FATES = ("unusable", "passed", "absent", "intact", "wrong")
@@ -32,10 +33,16 @@ def due_files(manifests: DataFrame, root: str) -> DataFrame:
     return last_per(due_entries(manifests, root), ["path"], ["pos"]).drop("pos")
 
 
-def check_integrity(backups: BackupStore, sources: FileStore) -> DataFrame:
-    """A ``finding`` for every path that is in the tree or should be. Contents are compared by digest."""
+def check_integrity(backups: BackupStore, sources: FileStore, index: ReuseIndex | None = None) -> DataFrame:
+    """A ``finding`` for every path that is in the tree or should be. Contents are compared by digest.
+
+    With the ``index`` of incremental backups, a reused file is looked for where it was left.
+    """
     manifests = checkpoint(read_manifests(backups).drop("content"))
-    due = sources.attach(due_files(manifests, backups.root), "source_uri", "sha256")
+    due = due_files(manifests, backups.root)
+    if index is not None:
+        due = last_per(index.follow(due, "path"), ["path"], ["snapshot_date"])
+    due = sources.attach(due, "source_uri", "sha256")
     finding = (
         F.when(F.col("size_bytes").isNull(), "missing")
         .when(folder_columns(backups.root, F.col("path"))["snapshot_date"].isNull(), "stray")

@@ -27,6 +27,10 @@ def _log(spark: SparkSession, args: argparse.Namespace, date_column: str) -> Aud
     return AuditLog(spark, args.log_table, date_column, args.log_format) if args.log_table else None
 
 
+def _index(spark: SparkSession, args: argparse.Namespace) -> ReuseIndex | None:
+    return ReuseIndex(spark, args.index) if args.index else None
+
+
 def _export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Save a day's library lists and files into the backup tree; prints what could not be saved."""
     tables = Tables(spark, args.tables)
@@ -45,14 +49,14 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _export_changes(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Save every cluster's latest list, copying only the files that changed since its previous backup."""
     tables, tree = Tables(spark, args.tables), FileTree(spark, args.tree, args.root)
-    sources, index = MountedFiles(dict(args.mount)), ReuseIndex(spark, args.index)
+    sources, index = MountedFiles(dict(args.mount)), _index(spark, args)
     clusters, documents = tables.read("clusters"), tables.read("status_docs")
     return export_changes(clusters, documents, sources, tree, tree, index, args.failures)
 
 
 def _check(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Verify the backup tree against its manifests and the source files."""
-    return check_integrity(FileTree(spark, args.tree, args.root), MountedFiles(dict(args.mount)))
+    return check_integrity(FileTree(spark, args.tree, args.root), MountedFiles(dict(args.mount)), _index(spark, args))
 
 
 def _resume(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -72,7 +76,7 @@ def _restore(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         _log(spark, args, "import_date"),
         tables.read("install_polls") if args.log_progress else None,
         args.verify or bool(args.index),
-        ReuseIndex(spark, args.index) if args.index else None,
+        _index(spark, args),
     )
 
 
@@ -137,7 +141,8 @@ def _parser() -> argparse.ArgumentParser:
     changes.add_argument("--index", required=True, help="table that records where unchanged files lie")
     changes.add_argument("--failures", required=True, help="table that receives files that could not be written")
 
-    command("check", _check, tree, mounts)
+    check = command("check", _check, tree, mounts)
+    check.add_argument("--index", help="the index of the tree's incremental backups")
 
     resume = command("resume", _resume, tree, mounts)
     resume.add_argument("--quarantine", required=True, help="table that receives corrupt manifests")

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetsnap.functions.dates import parse_day
-from fleetsnap.functions.paths import slug_of
+from fleetsnap.functions.paths import folder_columns, slug_of
+from fleetsnap.operators.keyed import lookup
 from fleetsnap.sources.file_stores import BackupStore
 from fleetsnap.sources.manifests import read_manifests
+from fleetsnap.sources.reuse_index import ReuseIndex
 from fleetsnap.workspace import checkpoint
 
 FOLDER = ["slug", "snapshot_date"]
@@ -41,3 +43,17 @@ def decide_retention(backups: BackupStore, restore_requests: DataFrame, recent_d
         .join(requested, FOLDER, "left")
         .select(*FOLDER, decision.alias("decision"), "n_files", "n_bytes")
     )
+
+
+def keep_reused_folders(decisions: DataFrame, index: ReuseIndex, root: str) -> DataFrame:
+    """Turn ``delete`` into ``keep_reused`` where a kept incremental backup has left its files."""
+
+    def folder_of(column: str) -> list[Column]:
+        parts = folder_columns(root, F.col(column))
+        return [parts[part].alias(part) for part in FOLDER]
+
+    deleted = F.col("decision") == DELETE
+    links = lookup(index.read().select(*folder_of("path"), "base_path"), decisions.where(~deleted), FOLDER, "semi")
+    bases = links.select(*folder_of("base_path"), F.lit(True).alias("reused")).distinct()
+    decision = F.when(deleted & F.col("reused"), "keep_reused").otherwise(F.col("decision"))
+    return decisions.join(bases, FOLDER, "left").withColumn("decision", decision).drop("reused")

@@ -152,7 +152,12 @@ def test_incremental_backups_chain_and_restore_through_their_index(spark, fleet)
     assert copies == {"Team_A/2024-03-01/a.jar": b"first", wheel: b"wheel", jar: b"rebuilt"}
 
     request = restore_request(spark, 1, "Team A", "B", "2024-03-03")
-    restore = prepare_restores(request, fleet.clusters, fleet.tree, verify=True, index=index)
+    pruned = FileTree(spark, str(fleet.folder / "pruned"), "/backup")
+    decisions = storage.prune(fleet.tree, request, pruned.location, str(fleet.folder / "journal"), 1, index)
+    assert [decision for _, _, decision, *_ in rows_of(decisions)] == ["keep_reused", "delete", "keep_latest"]
+    findings = [finding for _, finding, *_ in rows_of(verify.check_integrity(pruned, fleet.sources, index))]
+    assert findings == ["manifest", "differs", "intact", "manifest", "intact"]
+    restore = prepare_restores(request, fleet.clusters, pruned, verify=True, index=index)
     assert rows_of(restore.libraries, "pos", "location") == [(0, f"/backup/{jar}"), (1, f"/backup/{wheel}")]
 
 
