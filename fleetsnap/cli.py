@@ -27,6 +27,14 @@ def _log(spark: SparkSession, args: argparse.Namespace, date_column: str) -> Aud
     return AuditLog(spark, args.log_table, date_column, args.log_format) if args.log_table else None
 
 
+def _existing_tree(spark: SparkSession, args: argparse.Namespace) -> FileTree:
+    """A mistyped location would otherwise pass for a tree with nothing wrong in it."""
+    tree = FileTree(spark, args.tree, args.root)
+    if not tree.exists():
+        raise SystemExit(f"there is no backup tree at {tree.location}")
+    return tree
+
+
 def _index(spark: SparkSession, args: argparse.Namespace) -> ReuseIndex | None:
     return ReuseIndex(spark, args.index) if args.index else None
 
@@ -56,12 +64,12 @@ def _export_changes(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _check(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Verify the backup tree against its manifests and the source files."""
-    return check_integrity(FileTree(spark, args.tree, args.root), MountedFiles(dict(args.mount)), _index(spark, args))
+    return check_integrity(_existing_tree(spark, args), MountedFiles(dict(args.mount)), _index(spark, args))
 
 
 def _resume(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Copy the files that the tree's manifests promise but it lacks."""
-    return resume_exports(FileTree(spark, args.tree, args.root), MountedFiles(dict(args.mount)), args.quarantine)
+    return resume_exports(_existing_tree(spark, args), MountedFiles(dict(args.mount)), args.quarantine)
 
 
 def _restore(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -71,7 +79,7 @@ def _restore(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return restore_backups(
         requests,
         tables.read("clusters"),
-        FileTree(spark, args.tree, args.root),
+        _existing_tree(spark, args),
         Outbox(spark, args.outbox),
         _log(spark, args, "import_date"),
         tables.read("install_polls") if args.log_progress else None,

@@ -91,7 +91,8 @@ def learn_templates(errors: DataFrame) -> DataFrame:
         .withColumn("lines", _masked_lines(F.col("message")))
         .withColumn("shape", F.md5(F.array_join("lines", "\n")))
     )
-    lines = messages.dropDuplicates(["shape"]).select("shape", F.posexplode("lines").alias("line_no", "line"))
+    shapes = checkpoint(messages.select("shape", "lines").dropDuplicates(["shape"]))
+    lines = shapes.select("shape", F.posexplode("lines").alias("line_no", "line"))
     learned = _learn_line_templates(lines.select("line").distinct())
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "template")))["template"]
     templates = (

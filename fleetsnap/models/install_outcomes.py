@@ -60,7 +60,8 @@ def with_family(attempts: DataFrame) -> DataFrame:
 
 def _backtest(polls: DataFrame, target: Column, holdout_hours: int) -> DataFrame:
     """Fit on the attempts settled before the last ``holdout_hours``; estimate for those begun within them."""
-    cut = polls.agg(F.timestamp_micros(F.unix_micros(F.max("poll_ts")) - holdout_hours * 3_600_000_000)).scalar()
+    newest = polls.agg(F.unix_micros(F.max("poll_ts"))).first()[0] or 0
+    cut = F.timestamp_micros(F.lit(newest - holdout_hours * 3_600_000_000))
     settled = with_family(find_attempts(polls).dropna(subset=["settled_at"]))
     sides = {"known": F.col("settled_at") < cut, "held_out": F.col("started_at") >= cut}
     split = checkpoint(settled.withColumns(sides))

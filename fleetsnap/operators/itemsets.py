@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetsnap.operators.keyed import lookup
+from fleetsnap.operators.keyed import lookup, spread
 from fleetsnap.workspace import checkpoint, scratch_table
 
 
@@ -34,7 +34,7 @@ def frequent_itemsets(members: DataFrame, min_baskets: int, max_size: int) -> Da
     frequent = members.groupBy("item").count().where(F.col("count") >= min_baskets).select("item")
     baskets = lookup(members, frequent, "item", "semi").groupBy("basket").agg(F.collect_list("item").alias("rest"))
     merged = baskets.groupBy(F.sort_array("rest").alias("rest")).agg(F.count("*").alias("weight"))
-    projected = checkpoint(merged).withColumn("prefix", F.array().cast("array<string>"))
+    projected = checkpoint(spread(merged, "rest", "weight")).withColumn("prefix", F.array().cast("array<string>"))
 
     levels = []
     for _ in range(2, max_size + 1):

@@ -1,12 +1,14 @@
-"""Lookups and latest-row selection by key."""
+"""Joining, reducing and distributing rows by key."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_TASKS_PER_CORE = 3
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a ``table`` with few rows per key. Null keys match each other.
@@ -36,3 +38,10 @@ def within_range(rows: DataFrame, other: DataFrame, column: str) -> DataFrame:
     """
     (bounds,) = other.agg(F.min(column).alias("low"), F.max(column).alias("high")).toArrow().to_pylist()
     return rows.where(F.col(column).between(F.lit(bounds["low"]), F.lit(bounds["high"])))
+
+
+def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Share out rows that are small but each cause much work. Going by bytes, Spark would give them all to one task."""
+    spark = rows.sparkSession
+    cores, configured = spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(cores, min(configured, _TASKS_PER_CORE * cores)), *keys)

@@ -7,7 +7,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetsnap.operators.keyed import lookup
+from fleetsnap.operators.keyed import lookup, spread
 from fleetsnap.workspace import checkpoint
 
 BLOCK_SIZE = 500
@@ -60,7 +60,8 @@ def _candidates(sets: DataFrame, threshold: Fraction, block_size: int) -> DataFr
         | ((F.col("size_a") == F.col("size_b")) & (F.col("digest_a") < F.col("digest_b"))),
         _at_least(F.least("remaining_a", "remaining_b"), overlap, F.col("size_a") + F.col("size_b")),
     ]
-    return _side(indexed, "a").join(_side(probing, "b"), may_match).select("digest_a", "digest_b").distinct()
+    a, b = _side(spread(indexed, "item", "block"), "a"), _side(spread(probing, "item", "block"), "b")
+    return a.join(b, may_match).select("digest_a", "digest_b").distinct()
 
 
 def similar_pairs(owners: DataFrame, threshold: Fraction, block_size: int = BLOCK_SIZE) -> DataFrame:
@@ -96,11 +97,8 @@ def similar_pairs(owners: DataFrame, threshold: Fraction, block_size: int = BLOC
     for side in "ab":
         pairs = pairs.withColumn(f"block_{side}", _every_block(f"n_blocks_{side}"))
         pairs = lookup(pairs, _side(id_blocks, side), [f"digest_{side}", f"block_{side}"], "inner")
-    # A pair of blocks is one small row that expands a lot, so the rows are spread by number, not by size.
-    n_tasks = owners.sparkSession.sparkContext.defaultParallelism
     return (
-        pairs.select("ids_a", "ids_b", "n_shared", "similarity")
-        .repartition(n_tasks, F.array_min("ids_a"), F.array_min("ids_b"))
+        spread(pairs.select("ids_a", "ids_b", "n_shared", "similarity"), F.array_min("ids_a"), F.array_min("ids_b"))
         .select(F.explode("ids_a").alias("a"), "ids_b", "n_shared", "similarity")
         .select("a", F.explode("ids_b").alias("b"), "n_shared", "similarity")
         .where((F.col("similarity") < 1) | (F.col("a") < F.col("b")))

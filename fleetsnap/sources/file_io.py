@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from fleetsnap.operators.keyed import spread
+
 # Tasks receive this module's code with their closure, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -33,7 +35,6 @@ DETAILS = ("sha256", "content")
 
 _CHUNK_BYTES = 4 << 20
 _ROWS_PER_BATCH = 1024
-_TASKS_PER_CORE = 3
 _AUTHORITY = re.compile(r"([a-z][a-z0-9+.-]*)://([^/]*)")
 _SCHEME_ALIASES = {"s3a": "s3", "s3n": "s3"}
 _FILE_ERRORS = (OSError, ValueError, pa.ArrowException)
@@ -139,13 +140,6 @@ def _list(schema: pa.Schema, recursive: bool, batches: Iterator[pa.RecordBatch])
         yield pa.RecordBatch.from_pylist(page, schema)
 
 
-def _spread(rows: DataFrame) -> DataFrame:
-    """Spread by number of files: the rows are tiny whatever a file weighs, so Spark would merge them into one task."""
-    spark = rows.sparkSession
-    cores, configured = spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(cores, min(configured, _TASKS_PER_CORE * cores)), "location")
-
-
 def _for_each(
     rows: DataFrame, action: Callable[..., dict | None], arguments: Sequence[str], returns: str, strict: bool = False
 ) -> DataFrame:
@@ -172,7 +166,7 @@ def _for_each(
                 outcome = pa.RecordBatch.from_pylist(results, added_in_arrow)
                 yield pa.record_batch([page[field.name] for field in kept] + outcome.columns, names=schema.names)
 
-    return _spread(rows).mapInArrow(run, schema)
+    return spread(rows, "location").mapInArrow(run, schema)
 
 
 def inspect_files(rows: DataFrame, details: Sequence[str], strict: bool) -> DataFrame:
@@ -195,6 +189,11 @@ def copy_files(rows: DataFrame) -> DataFrame:
     return _for_each(rows, _copy, ["location", "origin"], "error string")
 
 
+def is_folder(location: str) -> bool:
+    file_system, path = _Storage().resolve(location)
+    return file_system.get_file_info(path).type == fs.FileType.Directory
+
+
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """``location``, ``modified_at`` and ``size_bytes`` of all files below ``folder``.
 
@@ -203,5 +202,5 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     schema = to_arrow_schema(StructType.fromDDL(_LISTING))
     entries = spark.range(0, 1, 1, 1).select(F.lit(folder).alias("location"), F.lit(True).alias("is_folder"))
     for _ in range(2):
-        entries = _spread(entries.mapInArrow(partial(_list, schema, False), _LISTING))
+        entries = spread(entries.mapInArrow(partial(_list, schema, False), _LISTING), "location")
     return entries.mapInArrow(partial(_list, schema, True), _LISTING).drop("is_folder")

@@ -144,7 +144,11 @@ class FileTree(RealFiles, BackupStore):
     def __init__(self, spark: SparkSession, location: str, root: str | None = None) -> None:
         self.spark = spark
         self.location = qualified(spark, location).rstrip("/")
-        self.root = (location if root is None else root).rstrip("/")
+        default_root = location if location.startswith("/") else self.location
+        self.root = (default_root if root is None else root).rstrip("/")
+
+    def exists(self) -> bool:
+        return file_io.is_folder(self.location)
 
     def locate(self, path: Column) -> Column:
         below = _below(self.root, path)

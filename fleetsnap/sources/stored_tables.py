@@ -41,7 +41,7 @@ class Table:
         """The stored rows; none before the first append."""
         if not self.exists():
             columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in self._fields)
-            return self.spark.range(0).select(*columns).limit(0)
+            return self.spark.range(1).select(*columns).where(F.lit(False))
         if self._in_catalog:
             return self.spark.table(self.location)
         return self.spark.read.format(self.format).schema(self.schema).load(self.location)

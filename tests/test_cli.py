@@ -37,3 +37,8 @@ def test_a_query_result_can_be_written_whole(spark, data_dirs, tmp_path):
 def test_specs_without_a_target_are_refused():
     with pytest.raises(SystemExit):
         main(["install", "--tables=unused", "--outbox=unused", "--spec", "{}"])
+
+
+def test_checking_a_tree_that_is_not_there_fails(spark, tmp_path):
+    with pytest.raises(SystemExit, match="no backup tree"):
+        main(["check", f"--tree={tmp_path}/mistyped"])

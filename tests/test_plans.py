@@ -59,3 +59,7 @@ def test_the_check_for_stored_keys_skips_a_tables_history(spark, tmp_path):
     stored = Table(spark, str(tmp_path / "ids"), "id bigint")
     stored.append(spark.range(100))
     assert "GreaterThanOrEqual(id,90)" in plan_of(stored.unseen(spark.range(90, 110), ["id"]))
+
+
+def test_the_first_append_needs_no_join(spark, tmp_path):
+    assert "Join" not in plan_of(Table(spark, str(tmp_path / "ids"), "id bigint").unseen(spark.range(9), ["id"]))
