@@ -92,7 +92,7 @@ def check_coverage(clusters: DataFrame, documents: DataFrame, backups: BackupSto
 
 
 def run_drill(clusters: DataFrame, documents: DataFrame, sources: FileStore, tree: FileTree) -> DataFrame:
-    """Export the fleet to an empty ``tree``, then judge from the written files alone what a restore would bring back.
+    """Export the fleet to an empty ``tree``, then tell from the written files alone what a restore would bring back.
 
     One row per folder, for the cluster whose manifest it holds.
     """

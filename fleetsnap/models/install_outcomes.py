@@ -58,25 +58,30 @@ def with_family(attempts: DataFrame) -> DataFrame:
     )
 
 
-def _backtest(polls: DataFrame, target: Column, holdout_hours: int) -> DataFrame:
-    """Fit on the attempts settled before the last ``holdout_hours``; estimate for those begun within them."""
+def _split(polls: DataFrame, holdout_hours: int) -> tuple[DataFrame, DataFrame]:
+    """The attempts settled before the last ``holdout_hours``, and the settled ones begun within them."""
     newest = polls.agg(F.unix_micros(F.max("poll_ts"))).first()[0] or 0
     cut = F.timestamp_micros(F.lit(newest - holdout_hours * 3_600_000_000))
-    settled = with_family(find_attempts(polls).dropna(subset=["settled_at"]))
-    sides = {"known": F.col("settled_at") < cut, "held_out": F.col("started_at") >= cut}
-    split = checkpoint(settled.withColumns(sides))
-    return NestedMeans.fit(split.where("known"), LEVELS, target).predict(split.where("held_out"))
+    settled = checkpoint(with_family(find_attempts(polls).dropna(subset=["settled_at"])))
+    return settled.where(F.col("settled_at") < cut), settled.where(F.col("started_at") >= cut)
 
 
 def backtest_failures(polls: DataFrame, holdout_hours: int = 72) -> DataFrame:
     """The recent attempts, with whether they ``failed`` and the probability ``p_fail`` that earlier ones suggest."""
-    estimated = _backtest(polls, F.col("failed").cast("double"), holdout_hours)
+    known, recent = _split(polls, holdout_hours)
+    estimated = NestedMeans.fit(known, LEVELS, F.col("failed").cast("double")).predict(recent)
     return estimated.select("run_id", "library", "failed", F.col("estimate").alias("p_fail"))
 
 
 def backtest_durations(polls: DataFrame, holdout_hours: int = 72) -> DataFrame:
-    """The recent attempts with their actual and predicted seconds. Logarithms keep a hung install from dominating."""
-    estimated = _backtest(polls, F.log1p("seconds"), holdout_hours)
-    return estimated.select(
-        "run_id", "library", F.col("seconds").alias("actual_seconds"), F.expm1("estimate").alias("predicted_seconds")
-    )
+    """The recent attempts with their actual and predicted seconds.
+
+    A library waits for those listed before it, so a trend over its list position is fitted first, and the nested means
+    explain the rest. Logarithms keep a hung install from dominating.
+    """
+    known, recent = _split(polls, holdout_hours)
+    duration, position = F.log1p("seconds"), F.log1p(F.greatest("pos", F.lit(0)))
+    trend = position * (known.agg(F.regr_slope(duration, position)).first()[0] or 0.0)
+    estimated = NestedMeans.fit(known, LEVELS, duration - trend).predict(recent)
+    predicted = F.greatest(F.expm1(F.col("estimate") + trend), F.lit(0.0)).alias("predicted_seconds")
+    return estimated.select("run_id", "library", F.col("seconds").alias("actual_seconds"), predicted)

@@ -116,7 +116,7 @@ class RealFiles(FileStore):
 
 
 class MountedFiles(RealFiles):
-    """Files addressed by URI. ``mounts`` maps URI prefixes to where executors find them: ``{"dbfs:": "/dbfs"}``.
+    """Files addressed by URI. ``mounts`` maps URI prefixes to where executors find them: ``{"s3://b": "/b"}``.
 
     URIs come from users, so one that cannot be reached counts as missing and does not stop a job.
     """

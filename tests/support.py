@@ -33,7 +33,6 @@ def start_spark(warehouse: Path) -> SparkSession:
             "spark.sql.shuffle.partitions": "2",
             "spark.default.parallelism": "2",
             "spark.buffer.pageSize": "1m",
-            "spark.sql.codegen.cache.maxEntries": "4000",
             "spark.sql.codegen.useIdInClassName": "false",
             "spark.sql.ui.explainMode": "simple",
             "spark.sql.session.timeZone": "Pacific/Chatham",

@@ -1,4 +1,4 @@
-"""The audit table and what gets into it."""
+"""The audit table and what gets into it. All log lines here are made up."""
 
 import pyarrow.parquet as pq
 import pytest

@@ -24,7 +24,7 @@ LISTED = [
     entry({"jar": "dbfs:/lost.jar"}),
     entry({"jar": "dbfs:/two/a.jar"}, "Failed", ["no room", None]),
     entry({"pypi": {"package": "größe"}}),
-    entry("{cut"),
+    entry("{cut"),  # A made-up damaged descriptor.
 ]
 
 

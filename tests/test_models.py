@@ -140,6 +140,7 @@ def test_errors_with_one_cause_share_a_template(spark):
 
 
 def test_errors_are_gathered_once_from_documents_and_logs(spark):
+    # The errors and log messages are made up.
     entries = [entry("a", "FAILED", [" no room ", None, "\n"]), entry("b", "INSTALLED", ["not an error"]), None]
     messages = [
         "x->y : LIBRARY_EXPORT : Library Export Failed becuase of -> refused: a -> b",

@@ -1,4 +1,4 @@
-"""Restores and hand-written installs, from request to outbox and log."""
+"""Restores and hand-written installs, from request to outbox and log. All names and specs are made up."""
 
 import json
 
