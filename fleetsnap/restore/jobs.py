@@ -129,7 +129,7 @@ def restore_backups(
     in the tree, and those that were never copied or were overwritten are rejected instead of being left to fail.
     An incremental backup needs ``verify`` and its ``index``.
     """
-    return prepare_restores(requests, clusters, backups, verify).send(outbox, log, polls)
+    return prepare_restores(requests, clusters, backups, verify, index).send(outbox, log, polls)
 
 
 def install_lists(

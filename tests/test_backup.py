@@ -11,7 +11,8 @@ from fleetsnap.audit.reports import measure_exports, reconcile_exports
 from fleetsnap.backup import repair, storage, verify
 from fleetsnap.backup.export import export_clusters, serve_requests
 from fleetsnap.backup.incremental import export_changes
-from fleetsnap.restore.jobs import prepare_restores
+from fleetsnap.restore.jobs import restore_backups
+from fleetsnap.restore.outbox import Outbox
 from fleetsnap.restore.requests import restore_request
 from fleetsnap.sources.file_stores import FileTable, FileTree, MountedFiles
 from fleetsnap.sources.reuse_index import ReuseIndex
@@ -157,8 +158,9 @@ def test_incremental_backups_chain_and_restore_through_their_index(spark, fleet)
     assert [decision for _, _, decision, *_ in rows_of(decisions)] == ["keep_reused", "delete", "keep_latest"]
     findings = [finding for _, finding, *_ in rows_of(verify.check_integrity(pruned, fleet.sources, index))]
     assert findings == ["manifest", "differs", "intact", "manifest", "intact"]
-    restore = prepare_restores(request, fleet.clusters, pruned, verify=True, index=index)
-    assert rows_of(restore.libraries, "pos", "location") == [(0, f"/backup/{jar}"), (1, f"/backup/{wheel}")]
+    outbox = Outbox(spark, str(fleet.folder / "outbox"))
+    submitted = restore_backups(request, fleet.clusters, pruned, outbox, verify=True, index=index).first()
+    assert json.loads(submitted["libraries"]) == [{"jar": f"/backup/{jar}"}, {"whl": f"/backup/{wheel}"}]
 
 
 def test_a_lost_source_is_recovered_from_the_newest_backup_that_has_it(spark, fleet):
