@@ -37,15 +37,9 @@ class FileStore(ABC):
     def copy(self, plan: DataFrame, target: FileTree) -> DataFrame:
         """Copy each row's ``source_uri`` to its ``path`` in ``target``; return the rows with ``error``."""
 
+    @abstractmethod
     def attach(self, rows: DataFrame, column: str, *facts: str) -> DataFrame:
         """Add ``facts`` about the file named in ``column``, null if there is none. Each file is looked at once."""
-        details = [fact for fact in facts if fact in file_io.DETAILS]
-        files = self._covering(rows.select(F.col(column).alias("path")), *details)
-        return lookup(rows, files.select(F.col("path").alias(column), *facts), column)
-
-    def _covering(self, paths: DataFrame, *details: str) -> DataFrame:
-        """At least the files among ``paths``, in whichever way is cheapest."""
-        return self.fetch(paths, *details)
 
 
 class BackupStore(FileStore):
@@ -81,8 +75,8 @@ class FileTable(BackupStore):
     def fetch(self, paths: DataFrame, *details: str, where: Column | None = None) -> DataFrame:
         return self.scan(*details, where=where).join(paths.select("path").distinct(), "path")
 
-    def _covering(self, paths: DataFrame, *details: str) -> DataFrame:
-        return self.scan(*details)
+    def attach(self, rows: DataFrame, column: str, *facts: str) -> DataFrame:
+        return lookup(rows, self.scan(*file_io.DETAILS).select(F.col("path").alias(column), *facts), column)
 
     def copy(self, plan: DataFrame, target: FileTree) -> DataFrame:
         return target.write(lookup(plan, self.rows.select(F.col("path").alias("source_uri"), "content"), "source_uri"))
@@ -110,6 +104,13 @@ class RealFiles(FileStore):
     def fetch(self, paths: DataFrame, *details: str, where: Column | None = None) -> DataFrame:
         return self.inspect(_filtered(paths, where).select("path").distinct(), *details).dropna(subset=["size_bytes"])
 
+    def attach(self, rows: DataFrame, column: str, *facts: str) -> DataFrame:
+        # The rows are read twice, and may themselves come from listing or hashing files.
+        rows = checkpoint(rows)
+        details = [fact for fact in facts if fact in file_io.DETAILS]
+        files = self.fetch(rows.select(F.col(column).alias("path")), *details)
+        return lookup(rows, files.select(F.col("path").alias(column), *facts), column)
+
     def copy(self, plan: DataFrame, target: FileTree) -> DataFrame:
         ends = {"origin": self.locate(F.col("source_uri")), "location": target.locate(F.col("path"))}
         return checkpoint(file_io.copy_files(plan.withColumns(ends)))

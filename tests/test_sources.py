@@ -8,6 +8,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from fleetsnap.sources import file_io
 from fleetsnap.sources.file_stores import FileTree, MountedFiles
 from fleetsnap.sources.listings import ClusterDirectory, scan_listings
 from fleetsnap.sources.manifests import quarantine_corrupt, read_manifests, saved_libraries
@@ -77,6 +78,15 @@ def test_the_longest_mount_wins_and_unreachable_uris_are_missing(spark, tmp_path
     assert rows_of(found) == list(zip(uris, [None, 1, None, 2, None]))
 
 
+def test_remote_locations_share_a_connection_and_keep_their_names(monkeypatch):
+    opened = []
+    store = SimpleNamespace(from_uri=lambda uri: (opened.append(uri), "bucket"))
+    monkeypatch.setattr(file_io, "fs", SimpleNamespace(LocalFileSystem=object, FileSystem=store))
+    storage = file_io._Storage()
+    paths = [storage.resolve(f"s3a://bucket/{name}")[1] for name in ("a%20b.jar", "c d?#.whl")]
+    assert (opened, paths) == (["s3://bucket/"], ["bucket/a%20b.jar", "bucket/c d?#.whl"])
+
+
 def test_manifests_read_the_same_from_real_files_and_from_a_table(spark, data_dirs, tmp_path):
     packed = Tables(spark, data_dirs["awkward"]).backup_files()
     tree = FileTree(spark, str(tmp_path / "tree"), packed.root)
