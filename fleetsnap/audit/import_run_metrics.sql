@@ -1,6 +1,6 @@
 WITH parsed AS (
-    SELECT DISTINCT *, regexp_extract(message, '^([0-9]{1,9})/([0-9]{1,9}) have (installed|failed)$',
-           ['a', 'b', 'form']) AS m
+    SELECT DISTINCT *,
+           regexp_extract(message, '^([0-9]{1,9})/([0-9]{1,9}) have (installed|failed)$', ['a', 'b', 'form']) AS m
     FROM import_log
 )
 SELECT load_id, source_cluster, target_cluster, min(record_timestamp) AS started_at, max(record_timestamp) AS ended_at,

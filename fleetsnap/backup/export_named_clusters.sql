@@ -16,8 +16,7 @@ WITH requests AS (
 SELECT export_id, cluster_name, cluster_id,
        CASE WHEN n_named IS NULL THEN 'unknown_cluster' WHEN n_named > 1 THEN 'ambiguous_cluster'
             WHEN n_failed IS NULL THEN 'no_libraries' ELSE 'exported' END AS outcome,
-       if(outcome = 'exported', format('/backup/{0}/{1}/{0}.json', replace(cluster_name, ' ', '_'), snapshot_date),
-       NULL)
-           AS manifest_path,
+       if(outcome = 'exported',
+          format('/backup/{0}/{1}/{0}.json', replace(cluster_name, ' ', '_'), snapshot_date), NULL) AS manifest_path,
        n_failed, n_copied, n_missing
 FROM asked LEFT JOIN saved USING (cluster_id, snapshot_date)

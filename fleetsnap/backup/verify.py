@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetsnap.backup.export import write_backups
 from fleetsnap.functions.paths import file_path, folder_columns, slug_of
-from fleetsnap.operators.keyed import last_per, lookup
+from fleetsnap.operators.keyed import last_per
 from fleetsnap.operators.snapshots import classified_entries, descriptor_set, is_exported_file, latest_documents
 from fleetsnap.plans.exports import plan_latest_visits
 from fleetsnap.sources.file_stores import BackupStore, FileStore, FileTree
@@ -110,7 +110,7 @@ def run_drill(clusters: DataFrame, documents: DataFrame, sources: FileStore, tre
     )
     files = install_lists.dropna(subset=["uri"])
     restored = tree.attach(files, "copy", "sha256").withColumnRenamed("sha256", "copy_sha256")
-    compared = lookup(restored, sources.attach(files.select("uri").distinct(), "uri", "sha256"), "uri")
+    compared = sources.attach(restored, "uri", "sha256")
     fate = (
         F.when(~F.col("usable"), "unusable")
         .when(F.col("uri").isNull(), "passed")

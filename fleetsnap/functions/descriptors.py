@@ -16,6 +16,7 @@ FILE_PREFIXES = ("dbfs", "abfss", "s3")
 # The kinds that come from a package repository, and the field that names the package.
 REPOSITORY_FIELDS = {"maven": "coordinates", "pypi": "package", "cran": "package"}
 
+# Compact JSON made of strings, lists of strings and one level of nesting, with no escapes but quotes.
 _PLAIN_STRING = r'"[^"\\\x00-\x1f]*+(?:\\"[^"\\\x00-\x1f]*+)*+"'
 _PLAIN_LIST = rf"\[{_PLAIN_STRING}(?:,{_PLAIN_STRING})*+\]"
 

@@ -14,36 +14,49 @@ from fleetsnap.operators.ordered import row_numbers, running_sums
 from fleetsnap.workspace import checkpoint
 
 
-def find_stalled(polls: DataFrame, min_seconds: float = 120) -> DataFrame:
-    """The libraries that are pending in their run's latest poll and have been, without a break, for a long time."""
-    # Entries that don't wait collapse into one row with a null library, which still stands for their poll.
-    sightings = checkpoint(
-        with_bucket(polls).select(*POLL, F.when(in_bucket(PENDING), F.col("library")).alias("library")).distinct()
-    )
+def _long_waiters(sightings: DataFrame, min_seconds: float) -> DataFrame:
+    """The libraries that wait in their run's latest poll and first waited long enough ago, breaks or not."""
     last_polls = sightings.groupBy("run_id").agg(F.max("poll_ts").alias("last_poll_ts"))
-    waits = sightings.dropna(subset=["library"])
-    spans = waits.groupBy(*LIBRARY_IN_RUN).agg(F.min("poll_ts").alias("since"), F.max("poll_ts").alias("last_poll_ts"))
-    long_spans = spans.where(seconds_between("since", "last_poll_ts") >= min_seconds)
-    suspects = checkpoint(lookup(long_spans, last_polls, ["run_id", "last_poll_ts"], "semi").select(*LIBRARY_IN_RUN))
-
-    their_polls = lookup(sightings.select(*POLL).distinct(), suspects.select("run_id").distinct(), "run_id", "semi")
-    numbered = row_numbers(their_polls, ["run_id"], ["poll_ts"], "poll_no")
-    # Each wait marks its own poll and the next. A poll with its own mark alone starts a series.
-    marks = lookup(lookup(waits, suspects, LIBRARY_IN_RUN, "semi"), numbered, POLL).withColumn(
-        "ahead", F.explode(F.lit([0, 1]))
-    )
-    own_waits = (
-        marks.groupBy(*LIBRARY_IN_RUN, (F.col("poll_no") + F.col("ahead")).alias("poll_no"))
-        .agg(F.max(F.when(F.col("ahead") == 0, F.col("poll_ts"))).alias("poll_ts"), (F.count("*") == 1).alias("starts"))
-        .dropna(subset=["poll_ts"])
+    spans = (
+        sightings.dropna()
+        .groupBy(*LIBRARY_IN_RUN)
+        .agg(F.min("poll_ts").alias("since"), F.max("poll_ts").alias("last_poll_ts"))
+        .where(seconds_between("since", "last_poll_ts") >= min_seconds)
     )
+    return lookup(spans, last_polls, ["run_id", "last_poll_ts"], "semi").select(*LIBRARY_IN_RUN)
+
+
+def _last_series(waits: DataFrame) -> DataFrame:
+    """Each library's last series of consecutive ``poll_no`` values, found without sorting its waits.
+
+    A wait marks its own poll and the next, so a poll that has only its own mark starts a series.
+    """
+    own, starts = F.col("ahead") == 0, F.col("n_marks") == 1
     return (
-        own_waits.groupBy(*LIBRARY_IN_RUN)
+        waits.withColumn("ahead", F.explode(F.lit([0, 1])))
+        .groupBy(*LIBRARY_IN_RUN, (F.col("poll_no") + F.col("ahead")).alias("poll_no"))
+        .agg(F.max(F.when(own, F.col("poll_ts"))).alias("poll_ts"), F.count("*").alias("n_marks"))
+        .dropna(subset=["poll_ts"])
+        .groupBy(*LIBRARY_IN_RUN)
         .agg(
-            F.max(F.when(F.col("starts"), F.col("poll_ts"))).alias("pending_since"),
+            F.max(F.when(starts, F.col("poll_ts"))).alias("pending_since"),
             F.max("poll_ts").alias("last_poll_ts"),
-            (F.max("poll_no") - F.max(F.when(F.col("starts"), F.col("poll_no"))) + 1).alias("n_polls"),
+            (F.max("poll_no") - F.max(F.when(starts, F.col("poll_no"))) + 1).alias("n_polls"),
         )
+    )
+
+
+def find_stalled(polls: DataFrame, min_seconds: float = 120) -> DataFrame:
+    """The libraries that are pending in their run's latest poll and have been, without a break, for a long time."""
+    # Entries that don't wait collapse into one row with a null library, which still stands for their poll.
+    waiting = F.when(in_bucket(PENDING), F.col("library")).alias("library")
+    sightings = checkpoint(with_bucket(polls).select(*POLL, waiting).distinct())
+    suspects = checkpoint(_long_waiters(sightings, min_seconds))
+
+    their_polls = lookup(sightings.select(*POLL).distinct(), suspects.select("run_id").distinct(), "run_id", "semi")
+    their_waits = lookup(sightings.dropna(), suspects, LIBRARY_IN_RUN, "semi")
+    return (
+        _last_series(lookup(their_waits, row_numbers(their_polls, ["run_id"], ["poll_ts"], "poll_no"), POLL))
         .withColumn("pending_seconds", seconds_between("pending_since", "last_poll_ts"))
         .where(F.col("pending_seconds") >= min_seconds)
     )

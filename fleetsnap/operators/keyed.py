@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +17,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: st
 
     Adaptive execution splits a hot partition only if both inputs come straight from a shuffle and no later step relies
     on the join's partitioning. A plain join next to an aggregate on the same key fails both conditions. Null-safe keys
-    get a shuffle of their own, so the split applies unless a second lookup on the same keys follows directly. Spark
+    get a shuffle of their own, so the split applies unless an input is itself a lookup on the same keys. Spark
     broadcasts ``table`` only if it finds it small.
     """
     keys = [keys] if isinstance(keys, str) else keys
@@ -32,12 +34,18 @@ def last_per(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Data
 
 
 def within_range(rows: DataFrame, other: DataFrame, column: str) -> DataFrame:
-    """The ``rows`` whose ``column`` lies within the range that ``other`` spans, as a filter that reaches the scan.
+    """At least the ``rows`` whose ``column`` occurs in ``other``, by a filter of a few ranges that reaches the scan.
 
     For a time or a growing id, file statistics then skip a table's history, and the cost follows the new rows.
     """
-    (bounds,) = other.agg(F.min(column).alias("low"), F.max(column).alias("high")).toArrow().to_pylist()
-    return rows.where(F.col(column).between(F.lit(bounds["low"]), F.lit(bounds["high"])))
+    ends = F.min(column).alias("low"), F.max(column).alias("high")
+    ranges = other.agg(*ends).toArrow().to_pylist()
+    low, high = ranges[0].values()
+    if isinstance(low, int):
+        # Ids may come from several counters far apart. Each 32nd of their span gets its own, tighter range.
+        part = F.shiftright(column, max(0, (high - low).bit_length() - 5))
+        ranges = other.groupBy(part).agg(*ends).toArrow().to_pylist()
+    return rows.where(reduce(or_, (F.col(column).between(F.lit(r["low"]), F.lit(r["high"])) for r in ranges)))
 
 
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:

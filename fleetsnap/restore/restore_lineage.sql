@@ -10,7 +10,7 @@ WITH RECURSIVE logged AS (
     SELECT restore_id, parent_id, restore_id AS root_id, source_cluster AS origin_cluster, 0::BIGINT AS depth
     FROM links WHERE parent_id IS NULL
     UNION ALL
-    SELECT l.restore_id, l.parent_id, root_id, origin_cluster, depth + 1 FROM links l JOIN chains c
-           ON l.parent_id = c.restore_id
+    SELECT l.restore_id, l.parent_id, root_id, origin_cluster, depth + 1
+    FROM links l JOIN chains c ON l.parent_id = c.restore_id
 )
 SELECT * FROM chains

@@ -5,8 +5,8 @@ WITH documents AS (
     SELECT * FROM documents
     QUALIFY row_number() OVER (PARTITION BY cluster_id, snapshot_date ORDER BY fetched_at DESC, doc_id DESC) = 1
 ), latest AS (
-    SELECT * FROM documents QUALIFY row_number() OVER (PARTITION BY cluster_id ORDER BY fetched_at DESC,
-           doc_id DESC) = 1
+    SELECT * FROM documents
+    QUALIFY row_number() OVER (PARTITION BY cluster_id ORDER BY fetched_at DESC, doc_id DESC) = 1
 ), names AS (
     SELECT cluster_name, count(*) AS n_named, min(cluster_id) AS named_id FROM clusters GROUP BY ALL
 ), listing_pages AS (
@@ -54,8 +54,8 @@ WITH documents AS (
     FROM (SELECT library, TRY(json(library)) AS parsed FROM texts)
     WHERE len(json_keys(parsed)) > 0
 ), entries AS (
-    SELECT *, CASE WHEN lower(status) IN ('pending', 'installed', 'failed') THEN lower(status)
-           ELSE 'other' END AS bucket
+    SELECT *,
+           CASE WHEN lower(status) IN ('pending', 'installed', 'failed') THEN lower(status) ELSE 'other' END AS bucket
     FROM raw_entries LEFT JOIN descriptors USING (library)
 ), snapshot_entries AS (
     SELECT * FROM entries SEMI JOIN snapshots USING (doc_id)

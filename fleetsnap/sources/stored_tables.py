@@ -54,7 +54,7 @@ class Table:
         save(self.location, partitionBy=list(self.partition_by) or None, **options)
 
     def read_around(self, rows: DataFrame, column: str) -> DataFrame:
-        """The stored rows whose ``column`` lies within the range that ``rows`` span."""
+        """The part of the table that can share a ``column`` value with ``rows``."""
         return within_range(self.read(), rows, column) if self.exists() else self.read()
 
     def unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:

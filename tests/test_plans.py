@@ -55,10 +55,12 @@ def test_one_clusters_manifest_is_read_from_one_partition(spark, data_dirs, tmp_
     assert "snapshot_date" in pruning and "shard" in pruning
 
 
-def test_the_check_for_stored_keys_skips_a_tables_history(spark, tmp_path):
+def test_the_check_for_stored_keys_skips_the_history_of_each_id_counter(spark, tmp_path):
     stored = Table(spark, str(tmp_path / "ids"), "id bigint")
-    stored.append(spark.range(100))
-    assert "GreaterThanOrEqual(id,90)" in plan_of(stored.unseen(spark.range(90, 110), ["id"]))
+    stored.append(spark.range(100).union(spark.range(10**9, 10**9 + 100)))
+    new = spark.range(90, 110).union(spark.range(10**9 + 95, 10**9 + 110))
+    assert "GreaterThanOrEqual(id,90)" in plan_of(stored.unseen(new, ["id"]))
+    assert stored.read_around(new, "id").count() == 15
 
 
 def test_the_first_append_needs_no_join(spark, tmp_path):
