@@ -13,6 +13,7 @@ from fleetsnap.plans.exports import plan_latest_visits
 from fleetsnap.sources.file_stores import BackupStore, FileStore, FileTree
 from fleetsnap.sources.manifests import read_manifests
 from fleetsnap.sources.reuse_index import ReuseIndex
+from fleetsnap.sources.status_documents import n_entries
 from fleetsnap.workspace import checkpoint
 
 _FATES = ("unusable", "passed", "absent", "intact", "wrong")
@@ -91,26 +92,19 @@ def check_coverage(clusters: DataFrame, documents: DataFrame, backups: BackupSto
     ).withColumn("state", state)
 
 
-def run_drill(clusters: DataFrame, documents: DataFrame, sources: FileStore, tree: FileTree) -> DataFrame:
-    """Export the fleet to an empty ``tree``, then tell from the written files alone what a restore would bring back.
-
-    One row per folder, for the cluster whose manifest it holds.
-    """
-    write_backups(plan_latest_visits(clusters, latest_documents(documents), tree.root), sources, tree)
-
+def _count_fates(tree: FileTree, sources: FileStore) -> DataFrame:
+    """Per manifest's ``cluster_id``, how many of its entries would meet each fate in a restore."""
     copy = file_path(tree.root, F.col("slug"), F.col("snapshot_date"), F.col("file_name"))
     install_lists = checkpoint(
         classified_entries(read_manifests(tree)).select(
             "cluster_id",
-            "snapshot_date",
             F.col("descriptor").isNotNull().alias("usable"),
             "uri",
             F.nullif(copy, F.col("path")).alias("copy"),
         )
     )
-    files = install_lists.dropna(subset=["uri"])
-    restored = tree.attach(files, "copy", "sha256").withColumnRenamed("sha256", "copy_sha256")
-    compared = sources.attach(restored, "uri", "sha256")
+    restored = tree.attach(install_lists.dropna(subset=["uri"]), "copy", "sha256")
+    compared = sources.attach(restored.withColumnRenamed("sha256", "copy_sha256"), "uri", "sha256")
     fate = (
         F.when(~F.col("usable"), "unusable")
         .when(F.col("uri").isNull(), "passed")
@@ -120,7 +114,23 @@ def run_drill(clusters: DataFrame, documents: DataFrame, sources: FileStore, tre
     )
     return (
         compared.unionByName(install_lists.where(F.col("uri").isNull()), allowMissingColumns=True)
-        .groupBy("cluster_id", "snapshot_date")
+        .groupBy("cluster_id")
         .agg(*(F.count_if(fate == name).alias(f"n_{name}") for name in _FATES))
+    )
+
+
+def run_drill(clusters: DataFrame, documents: DataFrame, sources: FileStore, tree: FileTree) -> DataFrame:
+    """Export the fleet to an empty ``tree``, then tell from the written files alone what a restore would bring back.
+
+    One row per folder, for the cluster that owns it. If its manifest cannot be found again, every entry is absent.
+    """
+    export = write_backups(plan_latest_visits(clusters, latest_documents(documents), tree.root), sources, tree)
+    saved = export.visits.select("manifest_path", "cluster_id", "snapshot_date", n_entries()).dropna()
+    return (
+        last_per(saved, ["manifest_path"], ["cluster_id"])
+        .join(_count_fates(tree, sources), "cluster_id", "left")
+        .withColumn("n_absent", F.coalesce("n_absent", "n_entries"))
+        .drop("manifest_path", "n_entries")
+        .fillna(0)
         .withColumn("restorable", F.col("n_absent") + F.col("n_wrong") == 0)
     )

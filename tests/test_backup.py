@@ -180,6 +180,17 @@ def test_integrity_of_a_real_tree(fleet):
     assert findings == ["manifest", "differs", "missing", "intact", "stray"]
 
 
+def test_the_drill_reports_clusters_whose_name_cannot_be_a_folder(spark, fleet):
+    names = ["fine", "..", "a/b", "x" * 300]
+    clusters = table(spark, "clusters", [(f"c{n}", name) for n, name in enumerate(names)])
+    documents = table(spark, "status_docs", [document(n, f"c{n}", LISTED[:2]) for n in range(4)])
+    drilled = verify.run_drill(clusters, documents, fleet.sources, fleet.tree)
+    assert rows_of(drilled, "cluster_id", "n_absent", "n_intact", "restorable") == [
+        ("c0", 0, 2, True),
+        *((f"c{n}", 2, 0, False) for n in (1, 2, 3)),
+    ]
+
+
 def test_pruning_builds_a_smaller_tree_and_a_second_pass_keeps_it(spark, fleet):
     kept = {
         "x/2024-01-02/x.json": manifest_of(),
