@@ -20,10 +20,10 @@ from fleetsnap.workspace import checkpoint, scratch_table
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _BATCHES_IN_MEMORY = 50
-_STAR_SCHEMA = "node string, centre string, rank bigint"
 
 
-def _smallest_connected(left: np.ndarray, right: np.ndarray, n_nodes: int) -> np.ndarray:
+def smallest_connected(left: np.ndarray, right: np.ndarray, n_nodes: int) -> np.ndarray:
+    """For each node below ``n_nodes``, the smallest node that the edges in one task's memory connect it to."""
     label = np.arange(n_nodes)
     while (label[left] != label[right]).any():
         np.minimum.at(label, np.maximum(label[left], label[right]), np.minimum(label[left], label[right]))
@@ -37,10 +37,10 @@ def _local_stars(seed: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.Data
     while chunk := list(islice(batches, _BATCHES_IN_MEMORY)):
         edges = pd.concat(chunk)
         codes, nodes = pd.factorize(np.concatenate([edges["left"], edges["right"]]))
-        rank = pd.util.hash_array(nodes, hash_key=f"{seed:016d}").view(np.int64)
+        rank = pd.util.hash_array(pd.util.hash_array(nodes) + np.uint64(seed)).view(np.int64)
         by_rank = np.argsort(rank)
         left, right = np.split(np.argsort(by_rank)[codes], 2)
-        centre = by_rank[_smallest_connected(left, right, len(nodes))]
+        centre = by_rank[smallest_connected(left, right, len(nodes))]
         yield pd.DataFrame({"node": nodes[by_rank], "centre": nodes[centre], "rank": rank[centre]})
 
 
@@ -50,15 +50,17 @@ def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """``(node, component)`` for undirected edges between the strings ``left`` and ``right``.
+    """``(node, component)`` for undirected edges between ``left`` and ``right``, both strings or both integers.
 
     Each pass merges every node into its lowest-ranked neighbour under a fresh random ranking, which shrinks chains
     and stars alike by a constant factor (randomised contraction; Bögeholz, Brand and Todor, 2020). Tasks first merge
     what their own edges connect. The component's label is an arbitrary one of its nodes.
     """
+    node_type = edges.schema["left"].dataType.simpleString()
+    star_schema = f"node {node_type}, centre {node_type}, rank bigint"
     merges: list[DataFrame] = []
     while True:
-        stars = checkpoint(edges.mapInPandas(partial(_local_stars, len(merges)), _STAR_SCHEMA))
+        stars = checkpoint(edges.mapInPandas(partial(_local_stars, len(merges)), star_schema))
         merged = stars.groupBy("node").agg(F.min(F.struct("rank", "centre"))["centre"].alias("component"))
         merges.append(merged)
         spokes = stars.where(F.col("node") != F.col("centre")).selectExpr("node AS left", "centre AS right")

@@ -4,11 +4,30 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Apply session settings for the length of a ``with`` block."""
+    previous = {key: spark.conf.get(key, None) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def _hadoop_path(spark: SparkSession, location: str):
@@ -54,14 +73,21 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def scratch_table(rows: DataFrame, counting: Column | None = None) -> tuple[DataFrame, int]:
-    """Store ``rows`` as Parquet; return them with the number of rows, or of those that satisfy ``counting``.
+def stored(rows: DataFrame) -> DataFrame:
+    """Write ``rows`` to the shared folder as Parquet and read them back. Their shuffle files are released at once.
 
     Loops use this instead of a checkpoint: Spark then plans the next step with the table's true size, not with an
     estimate that every self-join squares.
     """
     spark = rows.sparkSession
     location = fresh_folder(spark, "scratch")
+    with settings(spark, _RELEASE_SHUFFLES):
+        rows.write.parquet(location)
+    return spark.read.schema(rows.schema).parquet(location)
+
+
+def scratch_table(rows: DataFrame, counting: Column | None = None) -> tuple[DataFrame, int]:
+    """The ``stored`` rows with their number, or with the number of those that satisfy ``counting``."""
     written = Observation()
-    rows.observe(written, F.count_if(F.lit(True) if counting is None else counting).alias("n")).write.parquet(location)
-    return spark.read.schema(rows.schema).parquet(location), written.get["n"]
+    table = stored(rows.observe(written, F.count_if(F.lit(True) if counting is None else counting).alias("n")))
+    return table, written.get["n"]

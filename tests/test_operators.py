@@ -15,7 +15,8 @@ from fleetsnap.operators.itemsets import frequent_itemsets
 from fleetsnap.operators.keyed import lookup
 from fleetsnap.operators.ordered import as_of, previous_value, running_sums
 from fleetsnap.operators.similarity import similar_pairs
-from tests.support import plan_of, rows_of, settings
+from fleetsnap.workspace import settings
+from tests.support import plan_of, rows_of
 
 
 @pytest.fixture(autouse=True)

@@ -16,7 +16,8 @@ from fleetsnap.sources.status_documents import DocumentStore, read_landed_docume
 from fleetsnap.sources.stored_tables import KeyedTable, Table
 from fleetsnap.sources.tables import Tables
 from fleetsnap.workspace import CHECKPOINT_SETTING, fresh_folder, shared_folder
-from tests.support import DAY, at, document, entry, files_in, rows_of, settings, table, write_files
+from fleetsnap.workspace import settings
+from tests.support import DAY, at, document, entry, files_in, rows_of, table, write_files
 
 
 def test_scratch_space_follows_the_sessions_checkpoint_folder(spark, tmp_path):
