@@ -1,0 +1,26 @@
+"""Encoding each distinct word once per task."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable, Sequence
+
+_ENTRY_BYTES = 130
+
+
+class WordCache:
+    """Remembers what ``encode`` makes of words, and starts afresh when that takes over ``max_bytes``."""
+
+    def __init__(self, encode: Callable[[list[bytes]], Iterable[bytes]], max_bytes: int = 96 << 20):
+        self._encode, self._max_bytes = encode, max_bytes
+        self._codes: dict[bytes, bytes] = {}
+        self._n_bytes = 0
+
+    def encode(self, texts: Sequence[Sequence[bytes]]) -> list[bytes]:
+        """For each list of words, their codes joined."""
+        if self._n_bytes > self._max_bytes:
+            self._codes, self._n_bytes = {}, 0
+        if unseen := list(set().union(*texts).difference(self._codes)):
+            codes = list(self._encode(unseen))
+            self._codes.update(zip(unseen, codes, strict=True))
+            self._n_bytes += sum(map(len, unseen)) + sum(map(len, codes)) + _ENTRY_BYTES * len(unseen)
+        return [b"".join(map(self._codes.__getitem__, words)) for words in texts]
