@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import struct
 from collections import Counter
 from dataclasses import replace
 
@@ -51,12 +52,14 @@ def test_no_segmentation_scores_higher(model, library, text):
     assert model.scores[ids_of(model, text)].sum() == best[-1]
 
 
-def test_words_get_the_ids_that_the_library_gives_them_in_unigram_mode(model, library, data_dirs):
+def test_words_get_the_ids_that_the_library_gives_them_in_unigram_mode(tokenizer_dir, data_dirs, tmp_path):
+    # The library adds in single precision, which the huge penalty of a bare marker would swamp.
+    penalty, milder = struct.pack("<f", -1e9), struct.pack("<f", -32_000)
+    file = tmp_path / "unigram.model"
+    file.write_bytes((tokenizer_dir / queries.PIECE_MODEL).read_bytes().replace(penalty, milder) + AS_UNIGRAM)
     words = sorted({word for text in stored_table(data_dirs["small"], "documents")["text"] for word in text.split()})
-    found = [np.frombuffer(ids, np.int32).tolist() for ids in model.segment([f" {word}".encode() for word in words])]
-    # The library adds in single precision, which the huge penalty of a bare marker swamps.
-    comparable = [pair for pair in zip(found, library.encode(words)) if library.piece_to_id("▁") not in pair[1]]
-    assert len(comparable) > 0.9 * len(words) and all(own == theirs for own, theirs in comparable)
+    found = UnigramModel.load(str(file)).segment([f" {word}".encode() for word in words])
+    assert [np.frombuffer(ids, np.int32).tolist() for ids in found] == SentencePieceProcessor(str(file)).encode(words)
 
 
 def test_characters_without_a_piece_fall_back_to_bytes_or_the_unknown_id(model, library):
