@@ -52,10 +52,10 @@ _RESULTS = "removed array<struct<start: bigint, end: bigint>>, kept_bytes binary
 def _mark_phrases(triggers: Triggers, batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
     """A fingerprint for each phrase with a trigger at both ends. Those are cut alike wherever they occur."""
     for chunk in chunks(batches):
-        parses = [
-            fingerprints([text[first : last + triggers.width] for first, last in pairwise(triggers.starts(text).tolist())])
-            for text in as_bytes(chunk["text"])
-        ]
+        parses = []
+        for text in as_bytes(chunk["text"]):
+            cuts = triggers.starts(text).tolist()
+            parses.append(fingerprints([text[first : last + triggers.width] for first, last in pairwise(cuts)]))
         counts = lengths(parses)
         yield [*repeat_keys(chunk, counts), ranges(0 * counts, counts), np.concatenate(parses).view(np.int64)]
 
@@ -64,7 +64,8 @@ def _stretches(text: bytes, lone: np.ndarray, triggers: Triggers, width: int) ->
     """``(start, anchor, bytes)`` for each run of windows that hold no lone phrase and share an anchor."""
     cuts = triggers.starts(text)
     firsts = np.concatenate([[0], cuts[lone] + 1])
-    stops = np.concatenate([cuts[lone + 1] + triggers.width, [len(text) + 1]]) - width
+    # Windows inside a lone phrase that is longer than they are belong to the run after its start.
+    stops = np.append(np.minimum(cuts[lone + 1] + triggers.width - width, firsts[1:]), len(text) + 1 - width)
     gram = max(1, width // 8)
     for first, stop in zip(firsts[firsts < stops].tolist(), stops[firsts < stops].tolist()):
         for start in range(first, stop, _MAX_STRETCH_WINDOWS):
