@@ -224,7 +224,7 @@ def _candidate_tiles(blocks: DataFrame, percent: int) -> DataFrame:
     for side in ("left", "right"):
         tiles = tiles.withColumn("block", F.explode(F.sequence(F.lit(0), F.col(f"{side}.n_blocks") - 1)))
         tiles = tiles.withColumn(side, F.struct(f"{side}.cell", "block")).drop("block")
-    return stored(tiles)
+    return stored(tiles.where(F.col("left") <= F.col("right")))
 
 
 def _links(nodes: DataFrame, similarity: Similarity, block_rows: int, every_link: bool) -> DataFrame:
