@@ -6,8 +6,7 @@ of log scores. A task segments each distinct word once, and all new words of a c
 
 from __future__ import annotations
 
-import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -17,18 +16,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
-from fleetsnap.llm.documents import annotate, as_bytes, even_ranges, lengths, offsets, ranges
+from fleetsnap.llm.by_word import encode_by_word
+from fleetsnap.llm.documents import annotate, as_bytes, extended, lengths, map_batches, offsets, ranges, unwrap, wrap
 from fleetsnap.llm.double_array import DoubleArrayTrie
 from fleetsnap.llm.hashing import differs_from_previous
-from fleetsnap.llm.word_cache import WordCache
 
 MARKER = "▁"
 
 _UNKNOWN_TEXT = " ⁇ ".encode()
 _UNKNOWN_PENALTY = 10.0
 _NO_PIECE = -1
-_LATTICE_BYTES = 1 << 17
-_WORD = re.compile(rb" *[^ ]+| +")
 
 
 @dataclass(frozen=True)
@@ -70,12 +67,16 @@ class UnigramModel:
             splits_at_spaces=not any(b" " in piece.lstrip(b" ") for piece in pieces),
         )
 
-    def words(self, text: bytes) -> list[bytes]:
-        """The parts of a text that no piece reaches across."""
-        if not text:
-            return []
-        text = b" " + text if self.dummy_prefix else text
-        return _WORD.findall(text) if self.splits_at_spaces else [text]
+    def words(self, texts: pa.Array) -> pa.ListArray:
+        """The parts of each text that no piece reaches across. A run of spaces goes with the word after it."""
+        prefixed = [b" " * self.dummy_prefix + text if text else text for text in as_bytes(texts)]
+        data, bounds = b"".join(prefixed), offsets(lengths(prefixed))
+        is_space, is_cut = np.frombuffer(data, np.uint8) == ord(" "), np.zeros(len(data) + 1, bool)
+        is_cut[1:-1] = is_space[1:] & ~is_space[:-1] & self.splits_at_spaces
+        is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut).astype(np.int32)
+        words = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
+        return pa.ListArray.from_arrays(np.searchsorted(cuts, bounds), words)
 
     def segment(self, words: Sequence[bytes]) -> list[bytes]:
         """The best ids for each non-empty word, packed as 32-bit integers."""
@@ -139,15 +140,11 @@ def _best_path(starts: np.ndarray, ends: np.ndarray, scores: np.ndarray, size: i
     return last_edge[on_path]
 
 
-def _segment(model: UnigramModel, words: list[bytes]) -> list[bytes]:
-    groups = even_ranges(lengths(words), _LATTICE_BYTES)
-    return [ids for first, stop in groups for ids in model.segment(words[first:stop])]
-
-
-def _encode(model: UnigramModel, cache: WordCache, texts: pa.Array) -> Sequence:
-    packed = cache.encode([model.words(text) for text in as_bytes(texts)])
-    bounds = pa.array(offsets(lengths(packed) // 4), pa.int32())
-    return [pa.ListArray.from_arrays(bounds, np.frombuffer(b"".join(packed), np.int32), mask=texts.is_null())]
+def _encode(model: UnigramModel, batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
+    for chunk, encoded in encode_by_word(batches, model.words, model.segment):
+        packed = encoded.to_pylist()
+        bounds, ids = offsets(lengths(packed) // 4), np.frombuffer(b"".join(packed), np.int32)
+        yield [*chunk.columns, pa.ListArray.from_arrays(bounds, ids, mask=chunk["text"].is_null())]
 
 
 def _decode(model: UnigramModel, lists: pa.Array) -> Sequence:
@@ -166,7 +163,9 @@ def encode_pieces(documents: DataFrame, model: UnigramModel) -> DataFrame:
     good paths, the one that ends in the longer piece wins. A null text gives null and an empty one no ids. Every row is
     encoded by itself, whether its id is null or repeated.
     """
-    return annotate(documents, partial(_encode, model, WordCache(partial(_segment, model))), "ids array<int>")
+    wrapped = wrap(documents)
+    encoded = map_batches(wrapped, partial(_encode, model), extended(wrapped, "ids array<int>"))
+    return unwrap(encoded, documents.columns, ["ids"])
 
 
 def decode_pieces(encoded: DataFrame, model: UnigramModel) -> DataFrame:

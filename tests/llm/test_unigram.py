@@ -5,6 +5,7 @@ from collections import Counter
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -30,7 +31,7 @@ def library(tokenizer_dir) -> SentencePieceProcessor:
 
 
 def ids_of(model: UnigramModel, text: str) -> list[int]:
-    return np.frombuffer(b"".join(model.segment(model.words(text.encode()))), np.int32).tolist()
+    return np.frombuffer(b"".join(model.segment(model.words(pa.array([text]))[0].as_py())), np.int32).tolist()
 
 
 @given(st.sets(st.binary(min_size=1, max_size=4), max_size=60), st.data())
@@ -82,8 +83,10 @@ def test_odd_ids_have_a_defined_text(spark, model, library):
     assert [row.decoded for row in found] == ["a", "⁇  ⁇  ⁇  ⁇ ", "�"]
 
 
-def test_an_empty_table_has_no_ids(spark, model):
-    assert decode_pieces(encode_pieces(corpus(spark, []), model), model).count() == 0
+@pytest.mark.parametrize("rows", [[], [(1, "")]])
+def test_a_table_without_text_has_no_ids(spark, model, rows):
+    found = decode_pieces(encode_pieces(corpus(spark, rows), model), model).collect()
+    assert [(row.ids, row.decoded) for row in found] == [([], "")] * len(rows)
 
 
 def test_the_query_gets_every_text_back(spark, data_dirs, tokenizer_dir):
