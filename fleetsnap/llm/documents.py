@@ -77,7 +77,11 @@ def map_batches(rows: DataFrame, task: Task, schema: str | StructType) -> DataFr
     """``mapInArrow`` for a ``task`` that yields plain columns."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(schema)
-    return rows.mapInArrow(lambda batches: (as_batch(columns, arrow_schema) for columns in task(batches)), schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (as_batch(columns, arrow_schema) for columns in task(batches) if len(columns[0]))
+
+    return rows.mapInArrow(run, schema)
 
 
 def map_groups(

@@ -18,6 +18,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -134,7 +135,16 @@ def _search_shard(rows: pa.RecordBatch, cut_anchors: list[int], triggers: Trigge
 
 def _search(triggers: Triggers, width: int, shard_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
     for rows, cut_anchors in _shards(batches, shard_bytes):
-        yield from _search_shard(rows, cut_anchors, triggers, width)
+        # An anchor with nothing but copies of one stretch leaves no windows to tell apart.
+        anchors, contents = rows["anchor"].to_numpy(), rows["stretch"].dictionary_encode().indices.to_numpy()
+        group = np.cumsum(differs_from_previous(anchors))
+        only_copies = (np.bincount(group, differs_from_previous(contents)) == 1) & (np.bincount(group) > 1)
+        is_copy = only_copies[group] & ~np.isin(anchors, cut_anchors)
+        copies = rows.filter(is_copy)
+        ends = pc.add(copies["start"], pc.binary_length(copies["stretch"]))
+        yield [*copies.select([*KEY, "start"]).columns, ends, *[pa.nulls(len(copies))] * 2]
+        if not is_copy.all():
+            yield from _search_shard(rows.filter(~is_copy), cut_anchors, triggers, width)
 
 
 def _recurring_spans(texts: DataFrame, width: int, shard_bytes: int) -> DataFrame:
@@ -167,7 +177,7 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
         yield chunk["text"], chunk["carried"], removed, kept_bytes, kept_text
 
 
-def remove_repeated_bytes(documents: DataFrame, width: int = 400, shard_bytes: int = 1 << 19) -> DataFrame:
+def remove_repeated_bytes(documents: DataFrame, width: int = 400, shard_bytes: int = 1 << 18) -> DataFrame:
     """``documents`` with the ``removed`` byte runs ``(start, end)``, the ``kept_bytes`` and the ``kept_text``.
 
     A byte of UTF-8 goes if it is in a string of ``width`` bytes that also starts anywhere else in the input, in the
