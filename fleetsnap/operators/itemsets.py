@@ -15,13 +15,17 @@ from fleetsnap.workspace import checkpoint, scratch_table
 
 
 def _grow_prefixes(projected: DataFrame) -> DataFrame:
-    """Move each item of ``rest`` in turn to the end of ``prefix``, keeping the items that follow it."""
+    """Move each item of ``rest`` in turn to the end of ``prefix``, keeping the items that follow it.
+
+    The results are dealt out anew, since one basket that many share would otherwise do all its growing in one task.
+    """
     grown = projected.select("*", F.posexplode("rest").alias("index", "item")).select(
         F.concat("prefix", F.array("item")).alias("prefix"),
         F.slice("rest", F.col("index") + 2, F.size("rest")).alias("rest"),
         "weight",
     )
-    return grown.where(F.size("rest") > 0)
+    dealt = spread(grown.where(F.size("rest") > 0), "prefix", "rest")
+    return checkpoint(dealt.groupBy("prefix", "rest").agg(F.sum("weight").alias("weight")))
 
 
 def frequent_itemsets(members: DataFrame, min_baskets: int, max_size: int) -> DataFrame:
@@ -34,7 +38,7 @@ def frequent_itemsets(members: DataFrame, min_baskets: int, max_size: int) -> Da
     frequent = members.groupBy("item").count().where(F.col("count") >= min_baskets).select("item")
     baskets = lookup(members, frequent, "item", "semi").groupBy("basket").agg(F.collect_list("item").alias("rest"))
     merged = baskets.groupBy(F.sort_array("rest").alias("rest")).agg(F.count("*").alias("weight"))
-    projected = checkpoint(spread(merged, "rest", "weight")).withColumn("prefix", F.array().cast("array<string>"))
+    projected = merged.withColumn("prefix", F.array().cast("array<string>"))
 
     levels = []
     for _ in range(2, max_size + 1):

@@ -66,9 +66,11 @@ def previous_value(rows: DataFrame, keys: Sequence[str], order: Sequence[str], c
 def as_of(probes: DataFrame, events: DataFrame, key: str, time: str, event_id: str, *, inclusive: bool) -> DataFrame:
     """Add to each probe the ``event_id`` of its key's latest event before ``time``, or at it if ``inclusive``.
 
-    Events of one instant are ordered by id. Probes and events are merged into one timeline, never paired up.
+    Events of one instant are ordered by id. Probes and events are merged into one timeline, never paired up. Probes of
+    one instant are ordered by a hash of their columns, so that slices can begin and end among them.
     """
     events = events.select(key, time, F.col(event_id).alias("_event")).distinct().withColumn("_turn", F.lit(0))
-    timeline = probes.withColumn("_turn", F.lit(1 if inclusive else -1)).unionByName(events, allowMissingColumns=True)
-    answered = previous_value(timeline, [key], [time, "_turn", "_event"], "_event", event_id)
-    return answered.where(F.col("_turn") != 0).drop("_turn", "_event")
+    probes = probes.withColumns({"_turn": F.lit(1 if inclusive else -1), "_probe": F.xxhash64(*probes.columns)})
+    timeline = probes.unionByName(events, allowMissingColumns=True)
+    answered = previous_value(timeline, [key], [time, "_turn", "_event", "_probe"], "_event", event_id)
+    return answered.where(F.col("_turn") != 0).drop("_turn", "_event", "_probe")

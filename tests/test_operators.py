@@ -9,13 +9,14 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from fleetsnap.operators import itemsets, ordered
 from fleetsnap.operators.bitmaps import count_members, merge_bitmaps, to_bitmaps
 from fleetsnap.operators.graphs import connected_components, tree_roots
 from fleetsnap.operators.itemsets import frequent_itemsets
 from fleetsnap.operators.keyed import lookup
 from fleetsnap.operators.ordered import as_of, previous_value, running_sums
 from fleetsnap.operators.similarity import similar_pairs
-from fleetsnap.workspace import settings
+from fleetsnap.workspace import checkpoint, settings
 from tests.support import plan_of, rows_of
 
 
@@ -131,3 +132,31 @@ def test_similar_pairs_equal_brute_force_across_blocks(spark, rng, threshold):
         for (m, a), (n, b) in combinations(enumerate(sets), 2)
         if len(a & b) >= threshold * len(a | b)
     ]
+
+
+def largest_share_of_a_task(monkeypatch, module, run) -> float:
+    """Of the last rows that ``module`` checkpoints during ``run``."""
+    kept = []
+    monkeypatch.setattr(module, "checkpoint", lambda rows: kept.append(checkpoint(rows)) or kept[-1])
+    run()
+    sizes = [row["count"] for row in kept[-1].groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
+def test_probes_of_one_key_and_instant_are_shared_among_tasks(spark, monkeypatch):
+    probes = spark.range(3000).selectExpr("id", "'popular' AS key", "5 AS at")
+    events = spark.range(9).selectExpr("'popular' AS key", "int(id) AS at", "id AS event")
+
+    def run():
+        assert set(rows_of(as_of(probes, events, "key", "at", "event", inclusive=False), "event")) == {(4,)}
+
+    assert largest_share_of_a_task(monkeypatch, ordered, run) < 0.2
+
+
+def test_one_basket_that_many_share_grows_in_all_tasks(spark, monkeypatch):
+    members = spark.range(20 * 50).selectExpr("id DIV 50 AS basket", "string(id % 50) AS item")
+
+    def run():
+        assert frequent_itemsets(members, 20, 4).where("size(items) = 4 AND n_baskets = 20").count() == 230_300
+
+    assert largest_share_of_a_task(monkeypatch, itemsets, run) < 0.2
