@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,26 +13,43 @@ from fleetsnap.operators.keyed import last_per, lookup
 from fleetsnap.operators.snapshots import latest_documents
 from fleetsnap.plans.exports import claim_files, plan_latest_visits, winning_claims
 from fleetsnap.sources.file_stores import BackupStore, FileStore, FileTree
-from fleetsnap.sources.reuse_index import ReuseIndex
+from fleetsnap.sources.reuse_index import FILE_VERSION, ReuseIndex
 from fleetsnap.sources.stored_tables import Table
 from fleetsnap.workspace import checkpoint
 
+FAILURES_SCHEMA = "path string, error string, failed_at timestamp"
 
-def _compare_with_base(files: DataFrame, earlier: BackupStore, index: ReuseIndex) -> DataFrame:
-    """Add ``base_path``, the file of that name in the slug's newest earlier folder, and the ``action`` it allows."""
+
+def _with_base(files: DataFrame, saved: DataFrame, root: str, index: ReuseIndex) -> DataFrame:
+    """Add ``base_path``, the file of that name in the slug's newest earlier folder, and its ``base_size``."""
     # A slug has at most one folder a day, so its list is bounded by the calendar.
-    saved_days = earlier.folder_files().groupBy("slug").agg(F.collect_set("snapshot_date").alias("saved_days"))
+    saved_days = saved.groupBy("slug").agg(F.collect_set("snapshot_date").alias("saved_days"))
     base_day = F.array_max(F.filter("saved_days", lambda day: day < F.col("snapshot_date")))
-    with_base = (
+    located = (
         lookup(files.withColumn("slug", slug_of(F.col("cluster_name"))), saved_days, "slug")
-        .withColumn("base_path", file_path(earlier.root, F.col("slug"), base_day, F.col("file_name")))
-        .withColumnRenamed("sha256", "source_sha256")
+        .withColumn("base_path", file_path(root, F.col("slug"), base_day, F.col("file_name")))
         .drop("slug", "saved_days")
     )
-    in_base = F.col("sha256").isNotNull()
-    action = F.when(~in_base, "new").when(F.col("sha256") == F.col("source_sha256"), "reused").otherwise("changed")
-    compared = earlier.attach(index.follow(with_base, "base_path"), "base_path", "sha256")
-    return compared.withColumns({"base_path": F.when(in_base, F.col("base_path")), "action": action})
+    sizes = saved.selectExpr("path AS base_path", "size_bytes AS base_size")
+    sized = lookup(index.follow(located, "base_path"), sizes, "base_path")
+    return sized.withColumn("base_path", F.when(F.col("base_size").isNotNull(), F.col("base_path")))
+
+
+def _compare_with_base(files: DataFrame, earlier: BackupStore, index: ReuseIndex) -> DataFrame:
+    """Add ``base_path`` and the ``action`` it allows. A base is read only if neither its size nor the index tells."""
+    saved = checkpoint(earlier.folder_files())
+    files = checkpoint(_with_base(files, saved, earlier.root, index))
+    same_size = files.where(F.col("base_size") == F.col("size_bytes")).selectExpr("base_path AS path").distinct()
+    undecided = saved.join(same_size, "path").select(*FILE_VERSION)
+    index.digests.append(earlier.fetch(checkpoint(index.digests.unseen(undecided, FILE_VERSION)), "sha256"))
+    digests = index.digests.read().join(undecided, list(FILE_VERSION), "semi")
+    action = (
+        F.when(F.col("base_path").isNull(), "new")
+        .when(F.col("base_sha256") == F.col("sha256"), "reused")
+        .otherwise("changed")
+    )
+    compared = lookup(files, digests.selectExpr("path AS base_path", "sha256 AS base_sha256").distinct(), "base_path")
+    return compared.withColumn("action", action)
 
 
 def export_changes(
@@ -44,19 +63,25 @@ def export_changes(
 ) -> DataFrame:
     """Back up each cluster's latest document to ``tree``, which may be the ``earlier`` one; one row per file.
 
-    An unchanged file is not copied. The ``index`` records where it lies, for verified restores and for the next run.
-    A file that cannot be written goes to the ``failures`` table.
+    An unchanged file is not copied. The ``index`` records where it lies, for verified restores and for the next run,
+    and the digest of each copy, so that the next run need not read it. A source that cannot be read has no row; like a
+    file that cannot be written, it goes to the ``failures`` table with its error.
     """
     visits = checkpoint(plan_latest_visits(clusters, latest_documents(documents), tree.root))
-    claims = claim_files(visits, sources, tree.root, "sha256").where(F.col("error").isNull())
-    plan = checkpoint(_compare_with_base(last_per(claims, ["cluster_id", "file_name"], ["pos"]), earlier, index))
+    claims = checkpoint(claim_files(visits, sources, tree.root, "sha256"))
+    readable = last_per(claims.where(F.col("error").isNull()), ["cluster_id", "file_name"], ["pos"])
+    plan = checkpoint(_compare_with_base(readable, earlier, index))
 
     reused = F.col("action") == "reused"
     winners = winning_claims(plan)
     manifests = save_manifests(visits, tree)
-    receipts = manifests.union(copy_claimed(winners.where(~reused), sources, tree).select("path", "error"))
-    Table(tree.spark, failures, "path string, error string").append_new(receipts.dropna(), ["path"])
+    copies = copy_claimed(winners.where(~reused), sources, tree)
+    failed = reduce(DataFrame.union, (rows.select("path", "error") for rows in (claims, manifests, copies))).dropna()
+    dated = failed.distinct().withColumn("failed_at", F.current_timestamp())
+    Table(tree.spark, failures, FAILURES_SCHEMA).append(dated)
     index.record(winners.select("path", F.when(reused, F.col("base_path")).alias("base_path")))
+    written = tree.inspect(copies.where(F.col("error").isNull()).select("path"))
+    index.digests.append(written.join(winners.select("path", "sha256"), "path"))
 
     bytes_copied = F.when(reused, 0).otherwise(F.col("size_bytes")).alias("bytes_copied")
     return plan.select("cluster_id", "file_name", "source_uri", "base_path", "action", bytes_copied)

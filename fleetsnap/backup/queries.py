@@ -88,9 +88,9 @@ def backup_storage_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prune_backups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the retention rule to a copy of the backup tree, without losing any cluster's last usable backup."""
-    tables, folder = Tables(spark, data_dir), fresh_folder(spark, "pruned")
-    requests = tables.read("restore_requests")
-    return storage.prune(tables.backup_files(), requests, f"{folder}/backup_files.parquet", f"{folder}/decisions")
+    tables = Tables(spark, data_dir)
+    tree = storage.PrunedTree(spark, tables.backup_files(), fresh_folder(spark, "retention"))
+    return storage.prune(tree, tables.read("restore_requests"))
 
 
 def dedupe_backup_artifacts(spark: SparkSession, data_dir: str) -> DataFrame:

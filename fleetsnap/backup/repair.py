@@ -12,17 +12,20 @@ from fleetsnap.inventory.usage import referenced_files
 from fleetsnap.operators.keyed import lookup
 from fleetsnap.sources.file_stores import BackupStore, FileStore, FileTree, require_written
 from fleetsnap.sources.manifests import quarantine_corrupt, read_manifests
+from fleetsnap.sources.reuse_index import ReuseIndex
 from fleetsnap.workspace import checkpoint
 
 
-def resume_exports(tree: FileTree, sources: FileStore, quarantine: str) -> DataFrame:
+def resume_exports(tree: FileTree, sources: FileStore, quarantine: str, index: ReuseIndex | None = None) -> DataFrame:
     """Copy the files that the tree's manifests promise but it lacks; report every due path with its digest.
 
     Existing files are never touched and a copy appears only when it is whole, so this can be stopped and restarted.
-    A copy that fails has the action ``copy_failed``. Corrupt manifests go to the ``quarantine`` table.
+    A copy that fails has the action ``copy_failed``. Corrupt manifests go to the ``quarantine`` table. A tree with
+    incremental backups needs their ``index``: a reused file is due where it was left, not beside each manifest.
     """
     manifests = quarantine_corrupt(read_manifests(tree), quarantine)
-    due = sources.attach(due_entries(manifests, tree.root), "source_uri", "size_bytes")
+    due = due_entries(manifests, tree.root)
+    due = sources.attach(due if index is None else index.follow(due, "path"), "source_uri", "size_bytes")
     available = F.max_by("source_uri", F.when(F.col("size_bytes").isNotNull(), F.col("pos"))).alias("source_uri")
     paths = checkpoint(tree.inspect(due.groupBy("path").agg(available), "sha256"))
 

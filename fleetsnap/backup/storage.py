@@ -1,19 +1,22 @@
-"""How much room the backups take, and two ways to need less. Both write a new tree and leave the old one alone."""
+"""How much room the backups take, and two ways to need less. Both leave the given tree alone."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetsnap.functions.paths import folder_columns
 from fleetsnap.functions.text import joined
 from fleetsnap.operators.keyed import lookup
 from fleetsnap.plans.retention import DELETE, FOLDER, decide_retention, keep_reused_folders
+from fleetsnap.sources.file_io import DETAILS
 from fleetsnap.sources.file_stores import BackupStore, FileTree, require_written
 from fleetsnap.sources.reuse_index import ReuseIndex
 from fleetsnap.sources.stored_tables import Table
 from fleetsnap.workspace import checkpoint
 
+_JOURNAL_SCHEMA = "slug string, snapshot_date date, decision string, n_files bigint, n_bytes bigint"
+
 
 def measure_folders(backups: BackupStore) -> DataFrame:
     """The size of each dated folder, with its growth over the slug's previous one and the slug's running total."""
@@ -34,25 +37,56 @@ def measure_folders(backups: BackupStore) -> DataFrame:
     )
 
 
-def prune(
-    backups: BackupStore,
-    requests: DataFrame,
-    pruned: str,
-    journal: str,
-    recent_days: int = 7,
-    index: ReuseIndex | None = None,
-) -> DataFrame:
-    """Record a retention decision per folder in the ``journal`` table, then copy what stays to ``pruned``.
+class PrunedTree(BackupStore):
+    """A shallow copy of ``backups``: the same files, without the folders that its ``journal`` table has deleted.
+
+    Every job can read it as a tree, and deleting a folder costs one row. The bytes are freed by whoever owns the store,
+    who is handed ``expired_files``; nothing here destroys a backup.
+    """
+
+    def __init__(self, spark: SparkSession, backups: BackupStore, journal: str) -> None:
+        self.backups = backups
+        self.root = backups.root
+        self.journal = Table(spark, journal, _JOURNAL_SCHEMA)
+
+    def _in_deleted_folders(self, files: DataFrame, how: str) -> DataFrame:
+        folder = folder_columns(self.root, F.col("path"))
+        deleted = self.journal.read().where(F.col("decision") == DELETE).select(F.struct(*FOLDER).alias("_folder"))
+        located = files.withColumn("_folder", F.struct(*(folder[part].alias(part) for part in FOLDER)))
+        return lookup(located, deleted, "_folder", how).drop("_folder")
+
+    def expired_files(self) -> DataFrame:
+        """The files of deleted folders that still take up room."""
+        return self._in_deleted_folders(self.backups.scan(), "semi")
+
+    def scan(self, *details: str, where: Column | None = None) -> DataFrame:
+        return self._in_deleted_folders(self.backups.scan(*details, where=where), "anti")
+
+    def fetch(self, paths: DataFrame, *details: str, where: Column | None = None) -> DataFrame:
+        return self.backups.fetch(self._in_deleted_folders(paths, "anti"), *details, where=where)
+
+    def attach(self, rows: DataFrame, column: str, *facts: str) -> DataFrame:
+        rows = checkpoint(rows)
+        files = self.fetch(rows.select(F.col(column).alias("path")), *(fact for fact in facts if fact in DETAILS))
+        return lookup(rows, files.select(F.col("path").alias(column), *facts), column)
+
+    def copy(self, plan: DataFrame, target: FileTree) -> DataFrame:
+        return self.backups.copy(plan, target)
+
+    def clone(self, paths: DataFrame, location: str) -> BackupStore:
+        return self.backups.clone(self._in_deleted_folders(paths, "anti"), location)
+
+
+def prune(tree: PrunedTree, requests: DataFrame, recent_days: int = 7, index: ReuseIndex | None = None) -> DataFrame:
+    """Record a retention decision per folder in the tree's journal, which deletes folders from it. No file is copied.
 
     Folders that restore ``requests`` name stay, and so do files outside dated folders. A tree with incremental backups
-    needs their ``index``. Switching to the new tree, and retiring the old one, is up to the caller.
+    needs their ``index``.
     """
-    decisions = checkpoint(decide_retention(backups, requests, recent_days))
+    decisions = checkpoint(decide_retention(tree, requests, recent_days))
     if index is not None:
-        decisions = checkpoint(keep_reused_folders(decisions, index, backups.root))
-    Table(requests.sparkSession, journal, decisions.schema).append_new(decisions, ["snapshot_date", "slug", "decision"])
-    files = backups.scan().withColumns(folder_columns(backups.root, F.col("path")))
-    backups.clone(lookup(files, decisions.where(F.col("decision") == DELETE), FOLDER, "anti"), pruned)
+        decisions = checkpoint(keep_reused_folders(decisions, index, tree.root))
+    tree.journal.append_new(decisions, ["snapshot_date", "slug", "decision"])
     return decisions
 
 

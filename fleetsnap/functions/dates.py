@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+from datetime import date, datetime, timezone
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86_400
 
 
+def utc_today() -> date:
+    return datetime.now(timezone.utc).date()
+
+
 def utc_day(moment: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(moment) / SECONDS_PER_DAY).cast("int"))
 

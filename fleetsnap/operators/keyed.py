@@ -9,7 +9,10 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetsnap.workspace import scratch_table
+
 _TASKS_PER_CORE = 3
+_MAX_BROADCAST_DIGESTS = 1 << 20
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "left") -> DataFrame:
@@ -48,6 +51,25 @@ def within_range(rows: DataFrame, other: DataFrame, column: str) -> DataFrame:
     return rows.where(reduce(or_, (F.col(column).between(F.lit(r["low"]), F.lit(r["high"])) for r in ranges)))
 
 
+def with_demand(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The ``rows`` whose ``keys`` are ``wanted``, and ``wanted`` itself, both with how often, as ``demand``.
+
+    Keys are matched by a 64-bit digest, so a stray row may pass. Up to a million digests are broadcast, and then the
+    unwanted rows are never shuffled.
+    """
+    rows, wanted = (side.withColumn("_digest", F.xxhash64(*keys)) for side in (rows, wanted))
+    demand, n_digests = scratch_table(wanted.groupBy("_digest").agg(F.count("*").alias("demand")))
+    if n_digests <= _MAX_BROADCAST_DIGESTS:
+        demand = F.broadcast(demand)
+    rows, wanted = (lookup(side, demand, "_digest", "inner").drop("_digest") for side in (rows, wanted))
+    return rows, wanted
+
+
+def only_wanted(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """At least the ``rows`` whose ``keys`` are ``wanted``. Use it before bulky rows are shuffled or hashed."""
+    return with_demand(rows, wanted, keys)[0].drop("demand")
+
+
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Share out rows that are small but each cause much work. Going by bytes, Spark would give them all to one task."""
     spark = rows.sparkSession

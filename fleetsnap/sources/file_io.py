@@ -15,8 +15,9 @@ import re
 import sys
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
-from itertools import islice
+from itertools import chain, islice
 
 import pyarrow as pa
 from pyarrow import fs
@@ -31,10 +32,14 @@ from fleetsnap.operators.keyed import spread
 # Tasks receive this module's code with their closure, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-DETAILS = ("sha256", "content")
+DETAILS = ("sha256", "content", "read_error")
 
 _CHUNK_BYTES = 4 << 20
 _ROWS_PER_BATCH = 1024
+_REQUESTS_IN_FLIGHT = 16
+_LOCAL = ("/", "file:/")
+# Stores in which an object appears whole or not at all, and where a rename is a second copy.
+_ATOMIC_PUTS = ("s3", "gcs")
 _AUTHORITY = re.compile(r"([a-z][a-z0-9+.-]*)://([^/]*)")
 _SCHEME_ALIASES = {"s3a": "s3", "s3n": "s3"}
 _FILE_ERRORS = (OSError, ValueError, pa.ArrowException)
@@ -52,7 +57,7 @@ class _Storage:
         """The path is taken as written: a ``%20`` in a file name is three characters."""
         if location is None:
             raise ValueError("not a usable path")
-        if location.startswith(("/", "file:/")):
+        if location.startswith(_LOCAL):
             return self._local, "/" + location.removeprefix("file:").lstrip("/")
         match = _AUTHORITY.match(location)
         if not match:
@@ -83,15 +88,15 @@ class _Storage:
                 yield stream.read(min(_CHUNK_BYTES, size - offset))
 
     def write(self, location: str | None, chunks: Iterable[bytes]) -> None:
-        """Write under a temporary name and rename, so that a final name never holds half a file."""
+        """Write so that a final name never holds half a file: in one put where that is atomic, else by renaming."""
         file_system, path = self.resolve(location)
-        folder = posixpath.dirname(path)
-        unfinished = f"{folder}/.{uuid.uuid4().hex}.tmp"
-        file_system.create_dir(folder)
+        chunks = iter(chunks)
+        head = list(islice(chunks, 2))
+        if len(head) < 2 and file_system.type_name in _ATOMIC_PUTS:
+            return _put(file_system, path, head)
+        unfinished = f"{posixpath.dirname(path)}/.{uuid.uuid4().hex}.tmp"
         try:
-            with file_system.open_output_stream(unfinished, compression=None) as stream:
-                for chunk in chunks:
-                    stream.write(chunk)
+            _put(file_system, unfinished, chain(head, chunks))
             file_system.move(unfinished, path)
         except _FILE_ERRORS:
             with contextlib.suppress(OSError):
@@ -99,6 +104,18 @@ class _Storage:
             raise
 
 
+def _put(file_system: fs.FileSystem, path: str, chunks: Iterable[bytes]) -> None:
+    """Only the first file of a folder pays for creating it."""
+    try:
+        stream = file_system.open_output_stream(path, compression=None)
+    except FileNotFoundError:
+        file_system.create_dir(posixpath.dirname(path))
+        stream = file_system.open_output_stream(path, compression=None)
+    with stream:
+        for chunk in chunks:
+            stream.write(chunk)
+
+
 def _inspect(details: Sequence[str], storage: _Storage, location: str | None) -> dict:
     info = storage.info(location)
     if info is None:
@@ -114,12 +131,16 @@ def _inspect(details: Sequence[str], storage: _Storage, location: str | None) ->
     return found
 
 
-def _write(storage: _Storage, location: str | None, content: bytes) -> None:
-    storage.write(location, [content])
+def _write(replace: bool, storage: _Storage, location: str | None, content: bytes | None) -> None:
+    if content is None:
+        raise FileNotFoundError("there is no such source file")
+    if replace or storage.info(location) is None:
+        storage.write(location, [content])
 
 
-def _copy(storage: _Storage, location: str | None, origin: str | None) -> None:
-    storage.write(location, storage.chunks(origin))
+def _copy(replace: bool, storage: _Storage, location: str | None, origin: str | None) -> None:
+    if replace or storage.info(location) is None:
+        storage.write(location, storage.chunks(origin))
 
 
 def _list(schema: pa.Schema, recursive: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,7 +164,7 @@ def _list(schema: pa.Schema, recursive: bool, batches: Iterator[pa.RecordBatch])
 def _for_each(
     rows: DataFrame, action: Callable[..., dict | None], arguments: Sequence[str], returns: str, strict: bool = False
 ) -> DataFrame:
-    """Replace the ``arguments`` columns by what ``action`` returns. A failure fills ``error`` unless ``strict``."""
+    """Replace the ``arguments`` columns by what ``action`` returns. Unless ``strict``, a failure fills the last."""
     kept = [field for field in rows.schema if field.name not in arguments]
     added = StructType.fromDDL(returns)
     added_in_arrow = to_arrow_schema(added)
@@ -155,38 +176,43 @@ def _for_each(
         except _FILE_ERRORS as error:
             if strict:
                 raise
-            return {"error": str(error) or type(error).__name__}
+            return {added.names[-1]: str(error) or type(error).__name__}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage = _Storage()
-        for batch in batches:
-            for start in range(0, batch.num_rows, _ROWS_PER_BATCH):
-                page = batch.slice(start, _ROWS_PER_BATCH)
-                results = [attempt(storage, values) for values in zip(*(page[name].to_pylist() for name in arguments))]
-                outcome = pa.RecordBatch.from_pylist(results, added_in_arrow)
+        pages = (batch.slice(at, _ROWS_PER_BATCH) for batch in batches for at in range(0, len(batch), _ROWS_PER_BATCH))
+        with ThreadPoolExecutor(_REQUESTS_IN_FLIGHT) as pool:
+            for page in pages:
+                calls = list(zip(*(page[name].to_pylist() for name in arguments)))
+                # Threads hide a network's latency. On a local disk they would only contend for the interpreter.
+                is_remote = any(isinstance(v, str) and not v.startswith(_LOCAL) for call in calls for v in call)
+                results = (pool.map if is_remote else map)(partial(attempt, storage), calls)
+                outcome = pa.RecordBatch.from_pylist(list(results), added_in_arrow)
                 yield pa.record_batch([page[field.name] for field in kept] + outcome.columns, names=schema.names)
 
-    return spread(rows, "location").mapInArrow(run, schema)
+    return rows.mapInArrow(run, schema)
 
 
 def inspect_files(rows: DataFrame, details: Sequence[str], strict: bool) -> DataFrame:
-    """For each ``location``: ``modified_at``, ``size_bytes`` and the ``details`` (``sha256``, ``content``) asked for.
+    """For each ``location``: ``modified_at``, ``size_bytes`` and those ``DETAILS`` that are asked for.
 
-    All are null for a file that isn't there or, unless ``strict``, can't be read. Digests are computed in chunks.
+    All are null for a file that isn't there. One that can't be read stops a ``strict`` job, and otherwise has only its
+    ``read_error``. Digests are computed in chunks.
     """
-    returns = "modified_at timestamp, size_bytes bigint, sha256 string, content binary"
+    returns = "modified_at timestamp, size_bytes bigint, sha256 string, content binary, read_error string"
     unwanted = set(DETAILS).difference(details)
-    return _for_each(rows, partial(_inspect, details), ["location"], returns, strict).drop(*unwanted)
+    inspected = _for_each(spread(rows, "location"), partial(_inspect, details), ["location"], returns, strict)
+    return inspected.drop(*unwanted)
 
 
-def write_files(rows: DataFrame) -> DataFrame:
-    """Write ``content`` to ``location``. Lazy; adds ``error``, null on success."""
-    return _for_each(rows, _write, ["location", "content"], "error string")
+def write_files(rows: DataFrame, replace: bool) -> DataFrame:
+    """Write ``content`` to ``location``, in the task that holds the row. Lazy; adds ``error``, null on success."""
+    return _for_each(rows, partial(_write, replace), ["location", "content"], "error string")
 
 
-def copy_files(rows: DataFrame) -> DataFrame:
+def copy_files(rows: DataFrame, replace: bool) -> DataFrame:
     """Stream the file at ``origin`` to ``location``; the bytes never enter a row. Lazy; adds ``error``."""
-    return _for_each(rows, _copy, ["location", "origin"], "error string")
+    return _for_each(spread(rows, "location"), partial(_copy, replace), ["location", "origin"], "error string")
 
 
 def is_folder(location: str) -> bool:

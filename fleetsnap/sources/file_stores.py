@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from fleetsnap.functions.paths import folder_columns
 from fleetsnap.functions.text import joined
-from fleetsnap.operators.keyed import lookup
+from fleetsnap.operators.keyed import lookup, only_wanted, spread, with_demand
 from fleetsnap.sources import file_io
 from fleetsnap.workspace import checkpoint, qualified
 
+_COPIES_PER_SHIPMENT = 256
+
 
 def _filtered(rows: DataFrame, where: Column | None) -> DataFrame:
     return rows if where is None else rows.where(where)
@@ -26,7 +28,8 @@ def _below(prefix: str, path: Column) -> Column:
 class FileStore(ABC):
     """Files addressed by ``path``.
 
-    Reads return ``path``, ``modified_at``, ``size_bytes`` and the ``details`` asked for: ``sha256``, ``content``.
+    Reads return ``path``, ``modified_at``, ``size_bytes`` and the ``details`` asked for: ``sha256``, ``content``,
+    ``read_error``.
     """
 
     @abstractmethod
@@ -69,17 +72,32 @@ class FileTable(BackupStore):
         self.root = root
 
     def scan(self, *details: str, where: Column | None = None) -> DataFrame:
-        derived = {"size_bytes": F.length("content").cast("bigint"), "sha256": F.sha2("content", 256)}
+        derived = {
+            "size_bytes": F.length("content").cast("bigint"),
+            "sha256": F.sha2("content", 256),
+            "read_error": F.lit(None).cast("string"),
+        }
         return _filtered(self.rows, where).withColumns(derived).select("path", "modified_at", "size_bytes", *details)
 
     def fetch(self, paths: DataFrame, *details: str, where: Column | None = None) -> DataFrame:
-        return self.scan(*details, where=where).join(paths.select("path").distinct(), "path")
+        files = FileTable(only_wanted(self.rows, paths, ["path"])) if "sha256" in details else self
+        return files.scan(*details, where=where).join(paths.select("path").distinct(), "path")
 
     def attach(self, rows: DataFrame, column: str, *facts: str) -> DataFrame:
         return lookup(rows, self.scan(*file_io.DETAILS).select(F.col("path").alias(column), *facts), column)
 
+    def shipments(self, plan: DataFrame) -> DataFrame:
+        """``plan`` with each source's ``content``, which is shuffled only once for a whole block of its copies."""
+        contents = self.rows.select(F.col("path").alias("source_uri"), "content")
+        contents, plan = with_demand(contents, checkpoint(plan), ["source_uri"])
+        n_blocks, keys = F.ceil(F.col("demand") / _COPIES_PER_SHIPMENT), ["source_uri", "_block"]
+        contents = contents.withColumn("_block", F.explode(F.sequence(F.lit(0), n_blocks - 1))).drop("demand")
+        plan = plan.withColumn("_block", F.pmod(F.xxhash64("path"), n_blocks)).drop("demand")
+        shipped = spread(plan, *keys).join(spread(contents, *keys).hint("merge"), keys, "left")
+        return shipped.select(*plan.drop("_block").columns, "content")
+
     def copy(self, plan: DataFrame, target: FileTree) -> DataFrame:
-        return target.write(lookup(plan, self.rows.select(F.col("path").alias("source_uri"), "content"), "source_uri"))
+        return target.write_in_place(self.shipments(plan))
 
     def clone(self, paths: DataFrame, location: str) -> FileTable:
         self.rows.join(paths.select("path"), "path", "semi").write.parquet(location)
@@ -108,12 +126,12 @@ class RealFiles(FileStore):
         # The rows are read twice, and may themselves come from listing or hashing files.
         rows = checkpoint(rows)
         details = [fact for fact in facts if fact in file_io.DETAILS]
-        files = self.fetch(rows.select(F.col(column).alias("path")), *details)
+        files = self.inspect(rows.select(F.col(column).alias("path")).distinct(), *details)
         return lookup(rows, files.select(F.col("path").alias(column), *facts), column)
 
     def copy(self, plan: DataFrame, target: FileTree) -> DataFrame:
         ends = {"origin": self.locate(F.col("source_uri")), "location": target.locate(F.col("path"))}
-        return checkpoint(file_io.copy_files(plan.withColumns(ends)))
+        return checkpoint(file_io.copy_files(plan.withColumns(ends), target.replace))
 
 
 class MountedFiles(RealFiles):
@@ -138,12 +156,14 @@ class FileTree(RealFiles, BackupStore):
 
     Their paths start with ``root`` instead, if that is given: the name under which the clusters see the folder.
     A read error stops the job, since a backup that is briefly unreachable must not be reported as missing.
+    Unless ``replace`` is set, writing to a path that holds a file succeeds and leaves that file as it is.
     """
 
     strict = True
 
-    def __init__(self, spark: SparkSession, location: str, root: str | None = None) -> None:
+    def __init__(self, spark: SparkSession, location: str, root: str | None = None, replace: bool = True) -> None:
         self.spark = spark
+        self.replace = replace
         self.location = qualified(spark, location).rstrip("/")
         default_root = location if location.startswith("/") else self.location
         self.root = (default_root if root is None else root).rstrip("/")
@@ -169,8 +189,12 @@ class FileTree(RealFiles, BackupStore):
 
     def write(self, files: DataFrame) -> DataFrame:
         """Write each row's ``content`` to its ``path``; return the rows with ``error`` in place of the content."""
+        return self.write_in_place(spread(files, "path"))
+
+    def write_in_place(self, files: DataFrame) -> DataFrame:
+        """Like ``write``, for rows that are shared out among tasks already."""
         located = {"location": self.locate(F.col("path")), "content": F.col("content").cast("binary")}
-        return checkpoint(file_io.write_files(files.withColumns(located)))
+        return checkpoint(file_io.write_files(files.withColumns(located), self.replace))
 
 
 def require_written(receipts: DataFrame) -> None:

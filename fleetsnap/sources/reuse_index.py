@@ -8,13 +8,20 @@ from pyspark.sql import functions as F
 from fleetsnap.operators.keyed import lookup
 from fleetsnap.sources.stored_tables import KeyedTable, Table
 
+FILE_VERSION = ("modified_at", "path", "size_bytes")
+
 
 class ReuseIndex:
-    """A stored table from a ``path`` that a manifest promises to the ``base_path`` that holds its bytes."""
+    """A stored table from a ``path`` that a manifest promises to the ``base_path`` that holds its bytes.
+
+    Beside it, ``digests`` remembers what backed-up files hold, for as long as their size and time stay the same.
+    """
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         table = Table(spark, location, "path string, base_path string, run_no int")
         self.rows = KeyedTable(table, ["path"], ["run_no"])
+        digest_schema = "path string, modified_at timestamp, size_bytes bigint, sha256 string"
+        self.digests = Table(spark, f"{location.rstrip('/')}_digests", digest_schema)
 
     def read(self) -> DataFrame:
         return self.rows.read().dropna().drop("run_no")

@@ -93,6 +93,19 @@ def plan_of(result: DataFrame) -> str:
     return printed.getvalue()
 
 
+def shuffled_bytes(collected: DataFrame) -> int:
+    """What the shuffles of a DataFrame's last run held."""
+
+    def below(node) -> int:
+        name = node.getClass().getSimpleName()
+        if name.endswith("QueryStageExec"):
+            return below(node.plan())
+        own = node.metrics().apply("dataSize").value() if name == "ShuffleExchangeExec" else 0
+        return own + sum(below(node.children().apply(n)) for n in range(node.children().size()))
+
+    return below(collected._jdf.queryExecution().executedPlan().executedPlan())
+
+
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in SCHEMAS:
@@ -114,4 +127,4 @@ def assert_same_rows(actual: DataFrame, expected: pa.Table) -> None:
 
     assert actual.columns == expected.column_names
     found, wanted = counted(actual.toArrow()), counted(expected)
-    assert (list(found - wanted)[:3], list(wanted - found)[:3]) == ([], [])
+    assert found == wanted, f"unexpected: {list(found - wanted)[:3]}\nmissing: {list(wanted - found)[:3]}"

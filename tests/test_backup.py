@@ -1,6 +1,8 @@
 """The backup jobs on real files."""
 
+import hashlib
 import json
+import os
 from pathlib import Path
 
 import pytest
@@ -9,14 +11,15 @@ from pyspark.sql import functions as F
 from fleetsnap.audit.log import AuditLog
 from fleetsnap.audit.reports import measure_exports, reconcile_exports
 from fleetsnap.backup import repair, storage, verify
-from fleetsnap.backup.export import export_clusters, serve_requests
+from fleetsnap.backup.export import backfill_clusters, export_clusters, serve_requests
 from fleetsnap.backup.incremental import export_changes
+from fleetsnap.functions.dates import utc_today
 from fleetsnap.restore.jobs import restore_backups
 from fleetsnap.restore.outbox import Outbox
 from fleetsnap.restore.requests import restore_request
 from fleetsnap.sources.file_stores import FileTable, FileTree, MountedFiles
 from fleetsnap.sources.reuse_index import ReuseIndex
-from tests.support import DAY, at, document, entry, files_in, rows_of, table, write_files
+from tests.support import DAY, at, document, entry, files_in, rows_of, shuffled_bytes, table, write_files
 
 SOURCES = {"one/a.jar": b"first", "two/a.jar": b"second", "one/my pkg.whl": b"wheel", "one/_empty.jar": b""}
 LISTED = [
@@ -38,6 +41,7 @@ class Fleet:
         self.sources = MountedFiles({"dbfs:": str(folder / "store")})
         self.tree = FileTree(spark, str(folder / "tree"), "/backup")
         self.log = AuditLog(spark, str(folder / "log"), "export_date")
+        self.index = ReuseIndex(spark, str(folder / "index"))
         self.clusters = table(spark, "clusters", [("c1", "Team A"), ("c2", "B"), ("c3", "twin"), ("c4", "twin")])
         other = [entry({"jar": "dbfs:/one/_empty.jar"})]
         rows = [document(1, "c1", LISTED), document(2, "c2", other), document(3, "c1", LISTED[:2], day=1)]
@@ -46,6 +50,14 @@ class Fleet:
     def export(self, documents=None, **options):
         return export_clusters(self.clusters, documents or self.documents, self.sources, self.tree, **options)
 
+    def backfill(self):
+        return backfill_clusters(self.clusters, self.documents, self.sources, self.tree)
+
+    def export_changes(self, day, sources=None):
+        documents = table(self.tree.spark, "status_docs", [document(1, "c1", LISTED[:2], day)])
+        sources, failures = sources or self.sources, str(self.folder / "failures")
+        return export_changes(self.clusters, documents, sources, self.tree, self.tree, self.index, failures)
+
     def files(self):
         return files_in(self.folder / "tree")
 
@@ -70,8 +82,47 @@ def test_export_saves_the_whole_list_copies_files_and_reports_the_rest(fleet):
     ]
 
 
+def test_reading_back_opens_what_was_written(fleet):
+    export, folder = fleet.export(run_date=DAY, names=["B"]), "/backup/B/2024-03-01"
+    write_files(fleet.folder / "tree", {"B/2024-03-01/_empty.jar": b"changed since"})
+    assert rows_of(export.read_back(fleet.tree), "path", "type", "cluster_id", "n_entries", "sha256") == [
+        (f"{folder}/B.json", "JSON", "c2", 1, None),
+        (f"{folder}/_empty.jar", "LIBRARY", "c2", None, hashlib.sha256(b"changed since").hexdigest()),
+    ]
+
+
+def test_files_that_lose_their_path_are_reported(spark, fleet):
+    write_files(fleet.folder / "store", {"twin.json": b"{}"})
+    listed = [entry({"jar": f"dbfs:/{name}"}) for name in ("one/a.jar", "two/a.jar", "two/a.jar", "twin.json")]
+    documents = table(spark, "status_docs", [document(1, "c3", LISTED[4:5]), document(2, "c4", listed)])
+    assert rows_of(fleet.export(documents, run_date=DAY).problems(), "problem", "cluster_id", "pos", "detail") == [
+        ("reserved_name", "c4", 3, "dbfs:/twin.json"),
+        ("superseded", "c3", None, "/backup/twin/2024-03-01/twin.json"),
+        ("superseded", "c4", 0, "dbfs:/one/a.jar"),
+    ]
+
+
+def test_earlier_days_keep_their_bytes_through_a_default_export_and_a_backfill(spark, fleet):
+    fleet.export(run_date=DAY)
+    before, today = fleet.files(), utc_today()
+    write_files(fleet.folder / "store", {"one/a.jar": b"rebuilt"})
+    fetched_today = table(spark, "status_docs", [document(9, "c1", LISTED[:1], (today - DAY).days)])
+    fleet.export(fleet.documents.union(fetched_today))
+    assert fleet.files().keys() - before.keys() == {f"Team_A/{today}/Team_A.json", f"Team_A/{today}/a.jar"}
+    fleet.backfill()
+    assert before.items() < fleet.files().items() and fleet.files()["Team_A/2024-03-02/a.jar"] == b"rebuilt"
+
+
+def test_only_wanted_files_are_shuffled_and_a_popular_one_not_for_every_copy(spark, tmp_path):
+    size, n_copies = 20_000, 1000
+    files = spark.createDataFrame([(f"f{n}", os.urandom(size)) for n in range(100)], "path string, content binary")
+    plan = spark.range(n_copies).selectExpr("concat('/copy', id) AS path", "'f7' AS source_uri")
+    shipped = FileTable(files).shipments(plan).select(F.length("content"))
+    assert shipped.collect() == [(size,)] * n_copies and size < shuffled_bytes(shipped) < 8 * size
+
+
 def test_a_rerun_overwrites_its_own_folder_only(spark, fleet):
-    fleet.export()
+    fleet.backfill()
     before = fleet.files()
     later = table(spark, "status_docs", [document(9, "c1", [entry({"jar": "dbfs:/two/a.jar"})], seconds=60)])
     fleet.export(fleet.documents.union(later), run_date=DAY, names=["Team A"])
@@ -136,25 +187,30 @@ def test_resuming_copies_only_what_is_missing_and_then_nothing(spark, fleet):
     assert rows_of(spark.read.parquet(quarantine)) == [("/backup/y/2024-03-01/y.json", b"{")]
 
 
-def test_incremental_backups_chain_and_restore_through_their_index(spark, fleet):
-    index = ReuseIndex(spark, str(fleet.folder / "index"))
+def test_an_unreadable_source_is_recorded_with_its_real_error(spark, fleet):
+    assert fleet.export_changes(0, MountedFiles()).count() == 0
+    errors = dict(rows_of(spark.read.parquet(str(fleet.folder / "failures")), "path", "error"))
+    assert len(errors) == 2 and errors["/backup/Team_A/2024-03-01/a.jar"].endswith("no file system for dbfs:/one/a.jar")
 
-    def export_changes_on(day):
-        documents = table(spark, "status_docs", [document(1, "c1", LISTED[:2], day)])
-        failures = str(fleet.folder / "failures")
-        export_changes(fleet.clusters, documents, fleet.sources, fleet.tree, fleet.tree, index, failures)
 
-    for day in range(3):
-        export_changes_on(day)
+def test_incremental_backups_chain_and_restore_through_their_index(spark, fleet, monkeypatch):
+    index, fetch, opened = fleet.index, fleet.tree.fetch, []
+    with monkeypatch.context() as patch:
+        patch.setattr(fleet.tree, "fetch", lambda paths, *facts: opened.extend(paths.collect()) or fetch(paths, *facts))
+        for day in range(3):
+            fleet.export_changes(day)
+    assert opened == []
     write_files(fleet.folder / "store", {"one/a.jar": b"rebuilt"})
-    export_changes_on(2)
+    resumed = repair.resume_exports(fleet.tree, fleet.sources, str(fleet.folder / "quarantine"), index)
+    assert rows_of(resumed, "action") == [("kept",)] * 2
+    fleet.export_changes(2)
     copies = {name: content for name, content in fleet.files().items() if not name.endswith(".json")}
     jar, wheel = "Team_A/2024-03-03/a.jar", "Team_A/2024-03-01/my pkg.whl"
     assert copies == {"Team_A/2024-03-01/a.jar": b"first", wheel: b"wheel", jar: b"rebuilt"}
 
     request = restore_request(spark, 1, "Team A", "B", "2024-03-03")
-    pruned = FileTree(spark, str(fleet.folder / "pruned"), "/backup")
-    decisions = storage.prune(fleet.tree, request, pruned.location, str(fleet.folder / "journal"), 1, index)
+    pruned = storage.PrunedTree(spark, fleet.tree, str(fleet.folder / "journal"))
+    decisions = storage.prune(pruned, request, 1, index)
     assert [decision for _, _, decision, *_ in rows_of(decisions)] == ["keep_reused", "delete", "keep_latest"]
     findings = [finding for _, finding, *_ in rows_of(verify.check_integrity(pruned, fleet.sources, index))]
     assert findings == ["manifest", "differs", "intact", "manifest", "intact"]
@@ -191,7 +247,7 @@ def test_the_drill_reports_clusters_whose_name_cannot_be_a_folder(spark, fleet):
     ]
 
 
-def test_pruning_builds_a_smaller_tree_and_a_second_pass_keeps_it(spark, fleet):
+def test_pruning_copies_nothing_and_a_second_pass_deletes_nothing_more(spark, fleet):
     kept = {
         "x/2024-01-02/x.json": manifest_of(),
         "x/2024-01-03/x.json": manifest_of(),
@@ -202,18 +258,23 @@ def test_pruning_builds_a_smaller_tree_and_a_second_pass_keeps_it(spark, fleet):
     old = {"x/2024-01-01/x.json": manifest_of(), "x/2024-01-01/a.jar": b"a", "x/2024-01-04/x.json": b""}
     write_files(fleet.folder / "tree", kept | old)
     requests = table(spark, "restore_requests", [(1, at(), "x", "B", "2024-01-02")])
-    once, twice, packed, journal = (str(fleet.folder / name) for name in ("once", "twice", "packed", "journal"))
-    decisions = storage.prune(fleet.tree, requests, once, journal)
-    storage.prune(FileTree(spark, once), requests, twice, journal)
-    storage.prune(FileTable(fleet.tree.scan("content").drop("size_bytes"), "/backup"), requests, packed, journal)
-    assert rows_of(spark.read.parquet(packed), "path", "content") == sorted((f"/backup/{n}", kept[n]) for n in kept)
-    assert files_in(fleet.folder / "once") == files_in(fleet.folder / "twice") == kept
-    assert fleet.files() == kept | old
+    journal, packed = str(fleet.folder / "journal"), str(fleet.folder / "packed")
+    pruned, before = storage.PrunedTree(spark, fleet.tree, journal), files_in(fleet.folder)
+    decisions = storage.prune(pruned, requests)
+    assert storage.prune(pruned, requests).where("decision = 'delete'").count() == 0
+    assert {name: data for name, data in files_in(fleet.folder).items() if not name.startswith("journal/")} == before
+    assert rows_of(pruned.expired_files(), "path") == sorted((f"/backup/{name}",) for name in old)
     assert rows_of(spark.read.parquet(journal)) == rows_of(decisions)
 
+    pruned.clone(fleet.tree.scan(), str(fleet.folder / "cloned"))
+    assert files_in(fleet.folder / "cloned") == kept
+    as_table = FileTable(fleet.tree.scan("content").drop("size_bytes"), "/backup")
+    storage.PrunedTree(spark, as_table, journal).clone(as_table.scan(), packed)
+    assert rows_of(spark.read.parquet(packed), "path", "content") == sorted((f"/backup/{n}", kept[n]) for n in kept)
+
 
 def test_every_copy_can_be_rebuilt_from_the_deduplicated_store(spark, fleet):
-    fleet.export()
+    fleet.backfill()
     storage.deduplicate(fleet.tree, FileTree(spark, str(fleet.folder / "contents")), str(fleet.folder / "index"))
     index = rows_of(spark.read.parquet(str(fleet.folder / "index")), "path", "content_path")
     copies = {f"/backup/{name}": content for name, content in fleet.files().items() if not name.endswith(".json")}
