@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from urllib.parse import urlsplit
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -44,14 +46,14 @@ def _restore_json() -> Column:
 def unchecked_entries(manifests: DataFrame, root: str) -> DataFrame:
     """How each non-null entry is restored, going by its manifest alone.
 
-    A file is expected in the manifest's folder under the slug of its name, behind the scheme of its original URI.
-    Only malformed entries are rejected.
+    A file is expected in the manifest's folder under the slug of its name. A root that is a bare path gets the scheme
+    of the file's original URI. Only malformed entries are rejected.
     """
     copy = file_path(root, F.col("slug"), F.col("snapshot_date"), slug_of(F.col("file_name")))
     return (
         classified_entries(manifests)
         .where(F.col("library").isNotNull())
-        .withColumn("location", joined(before(F.col("uri"), ":"), ":", copy))
+        .withColumn("location", copy if urlsplit(root).scheme else joined(before(F.col("uri"), ":"), ":", copy))
         .withColumn("reject_reason", F.when(F.col("descriptor").isNull(), "malformed"))
         .withColumn("restore_json", _restore_json())
         .select(*_PLAN_COLUMNS)

@@ -16,7 +16,7 @@ from fleetsnap.operators.keyed import lookup
 from fleetsnap.plans.names import with_targets
 from fleetsnap.plans.restores import requested_manifests, unchecked_entries, verified_entries, with_requested_manifest
 from fleetsnap.plans.specs import normalize
-from fleetsnap.restore.outbox import SUBMITTED, Outbox
+from fleetsnap.restore.outbox import REQUEST, SUBMITTED, Outbox
 from fleetsnap.sources.file_stores import BackupStore
 from fleetsnap.sources.reuse_index import ReuseIndex
 from fleetsnap.workspace import checkpoint
@@ -51,17 +51,19 @@ def _install_list() -> list[Column]:
     ]
 
 
-def _decide(requests: DataFrame, clusters: DataFrame, problem: Column) -> DataFrame:
-    """Add ``outcome``: ``problem``, else the target's, else submitted. Only then are the payload columns filled."""
+def _decide(requests: DataFrame, clusters: DataFrame, problem: Column, outbox: Outbox | None) -> DataFrame:
+    """Add ``outcome``: ``problem``, else the target's or the outbox's, else submitted, which alone has a payload."""
     payload = ("target_cluster_id", "manifest_path", "libraries", "n_libraries")
     outcome = F.coalesce(problem, "name_problem", F.lit(SUBMITTED))
     decided = with_targets(requests, clusters).withColumn("outcome", outcome)
+    if outbox is not None:
+        decided = outbox.reconcile(decided)
     filled = {column: F.when(F.col("outcome") == SUBMITTED, F.col(column)) for column in payload}
     return checkpoint(decided.withColumns(filled).drop("name_problem"))
 
 
-def _runs(decided: DataFrame, snapshot_date: Column) -> DataFrame:
-    return import_runs(decided.where(F.col("outcome") == SUBMITTED).drop("libraries"), snapshot_date)
+def _runs(decided: DataFrame) -> DataFrame:
+    return import_runs(decided.where(F.col("outcome") == SUBMITTED).drop("libraries"))
 
 
 def prepare_restores(
@@ -70,9 +72,11 @@ def prepare_restores(
     backups: BackupStore,
     verify: bool = False,
     index: ReuseIndex | None = None,
+    outbox: Outbox | None = None,
 ) -> Submission:
     """Decide restore requests. A manifest's list is built once, however many requests ask for it."""
-    requests = with_requested_manifest(requests, backups.root)
+    described = {"origin": F.lit("restore"), "snapshot_date": parse_day(F.col("import_date"))}
+    requests = with_requested_manifest(requests, backups.root).withColumns(described)
     manifests = checkpoint(requested_manifests(requests, backups))
     planned = verified_entries(manifests, backups, index) if verify else unchecked_entries(manifests, backups.root)
     entries = checkpoint(planned.withColumnRenamed("restore_json", "library_json"))
@@ -82,28 +86,29 @@ def prepare_restores(
         .fillna({"libraries": "[]", "n_libraries": 0})
     )
     problem = F.when(F.col("sound").isNull(), "no_snapshot").when(~F.col("sound"), "corrupt_manifest")
-    decided = _decide(lookup(requests, lists, "manifest_path"), clusters, problem).drop("sound")
+    decided = _decide(lookup(requests, lists, "manifest_path"), clusters, problem, outbox).drop("sound")
 
-    runs = _runs(decided, parse_day(F.col("import_date")))
+    runs = _runs(decided)
     requested = lookup(runs, entries, "manifest_path", "inner")
     libraries, rejected = requested.where("reject_reason IS NULL"), requested.where("reject_reason IS NOT NULL")
     return Submission(decided, runs, libraries, rejected, location_trail(libraries, opened=runs))
 
 
-def prepare_installs(specs: DataFrame, clusters: DataFrame) -> Submission:
+def prepare_installs(specs: DataFrame, clusters: DataFrame, outbox: Outbox | None = None) -> Submission:
     """Decide hand-written lists. A list's target is that of its first item; malformed items are left out."""
-    items = checkpoint(normalize(specs).drop("warning"))
+    items = checkpoint(normalize(specs).drop("warning")).withColumn("origin", F.lit("list"))
     accepted = F.col("library_json").isNotNull()
-    lists = items.groupBy("request_id").agg(
+    lists = items.groupBy(REQUEST).agg(
         F.min("requested_at").alias("requested_at"),
         F.min_by("target_cluster", "pos").alias("target_cluster"),
         *_install_list(),
         F.count_if(~accepted).alias("n_rejected"),
     )
     nothing = F.lit(None).cast("string")
-    decided = _decide(lists.withColumns({"source_cluster": nothing, "manifest_path": nothing}), clusters, nothing)
+    no_backup = {"source_cluster": nothing, "manifest_path": nothing, "snapshot_date": nothing.cast("date")}
+    decided = _decide(lists.withColumns(no_backup), clusters, nothing, outbox)
 
-    runs = _runs(decided, F.lit(None))
+    runs = _runs(decided)
     descriptor = F.col("library_json")
     located = items.where(accepted).select(
         "request_id", "pos", "library_json", kind_of(descriptor).alias("kind"), uri_of(descriptor).alias("location")
@@ -129,11 +134,11 @@ def restore_backups(
     in the tree, and those that were never copied or were overwritten are rejected instead of being left to fail.
     An incremental backup needs ``verify`` and its ``index``.
     """
-    return prepare_restores(requests, clusters, backups, verify, index).send(outbox, log, polls)
+    return prepare_restores(requests, clusters, backups, verify, index, outbox).send(outbox, log, polls)
 
 
 def install_lists(
     specs: DataFrame, clusters: DataFrame, outbox: Outbox, log: AuditLog | None = None, polls: DataFrame | None = None
 ) -> DataFrame:
     """Submit hand-written lists to their targets. Returns one row per list with its ``outcome``."""
-    return prepare_installs(specs, clusters).send(outbox, log, polls)
+    return prepare_installs(specs, clusters, outbox).send(outbox, log, polls)

@@ -5,9 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetsnap.audit.trails import import_runs
+from fleetsnap.operators.keyed import lookup
 from fleetsnap.sources.stored_tables import Table
 
-SUBMITTED = "submitted"
+SUBMITTED, CONFLICTING_ID = "submitted", "conflicting_id"
+# Restores and hand-written lists are numbered independently, so a request is known by its origin and its id.
+REQUEST = ["request_id", "origin"]
+_PAYLOAD = ("target_cluster_id", "manifest_path", "libraries")
 
 
 class Outbox:
@@ -15,23 +20,42 @@ class Outbox:
 
     def __init__(self, spark: SparkSession, folder: str, format: str = "parquet") -> None:
         def table(name: str, columns: str) -> Table:
-            return Table(spark, f"{folder}/{name}", f"request_id bigint, {columns}", format)
+            return Table(spark, f"{folder}/{name}", f"origin string, request_id bigint, {columns}", format)
 
+        asked = "requested_at timestamp, source_cluster string, target_cluster string, snapshot_date date"
         self.requests = table(
-            "requests", "target_cluster_id string, manifest_path string, libraries string, n_libraries bigint"
+            "requests", f"{asked}, target_cluster_id string, manifest_path string, libraries string, n_libraries bigint"
         )
-        self.rejected = table("rejected", "source_cluster string, target_cluster string, outcome string")
+        self.rejected = table("rejected", f"{asked}, outcome string")
         self.rejected_entries = table("rejected_entries", "pos int, library string, reject_reason string")
 
+    def reconcile(self, requests: DataFrame) -> DataFrame:
+        """Give a repeated request the time of its first submission, and reject a known id with a different payload."""
+        if not self.requests.exists():
+            return requests
+        known = F.struct("requested_at", F.struct(*_PAYLOAD).alias("payload")).alias("known")
+        matched = lookup(requests, self.requests.read_around(requests, "request_id").select(*REQUEST, known), REQUEST)
+        is_repeat = F.col("known.payload") == F.struct(*_PAYLOAD)
+        conflicts = (F.col("outcome") == SUBMITTED) & ~is_repeat
+        settled = {
+            "requested_at": F.when(is_repeat, F.col("known.requested_at")).otherwise(F.col("requested_at")),
+            "outcome": F.when(conflicts, CONFLICTING_ID).otherwise(F.col("outcome")),
+        }
+        return matched.withColumns(settled).drop("known")
+
     def post(self, requests: DataFrame, rejected_entries: DataFrame) -> None:
         """File each request by its ``outcome``. One that is there already is not submitted again."""
         submitted = F.col("outcome") == SUBMITTED
-        self.rejected.append_new(requests.where(~submitted), ["request_id"])
-        self.rejected_entries.append_new(rejected_entries, ["request_id", "pos"])
-        self.requests.append_new(requests.where(submitted), ["request_id"])
+        self.rejected.append_new(requests.where(~submitted), REQUEST)
+        self.rejected_entries.append_new(rejected_entries, [*REQUEST, "pos"])
+        self.requests.append_new(requests.where(submitted), REQUEST)
+
+    def runs(self) -> DataFrame:
+        """The submitted requests as the runs under which they are logged."""
+        return import_runs(self.requests.read().drop("libraries"))
 
     def outcomes(self) -> DataFrame:
         """One row per filed request. One that was rejected and went through on a later try counts as submitted."""
-        submitted = self.requests.read().withColumn("outcome", F.lit(SUBMITTED))
-        rejected = self.rejected.read().select("request_id", "outcome").join(submitted, "request_id", "anti")
+        submitted = self.requests.read().select(*REQUEST, F.lit(SUBMITTED).alias("outcome"), *_PAYLOAD, "n_libraries")
+        rejected = self.rejected.read().select(*REQUEST, "outcome").join(submitted, REQUEST, "anti")
         return rejected.unionByName(submitted, allowMissingColumns=True)

@@ -40,7 +40,7 @@ def write_install_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     tables, outbox = Tables(spark, data_dir), Outbox(spark, fresh_folder(spark, "outbox"), "json")
     jobs.restore_backups(tables.read("restore_requests"), tables.read("clusters"), tables.backup_files(), outbox)
     jobs.install_lists(tables.read("library_specs"), tables.read("clusters"), outbox)
-    return outbox.requests.read()
+    return outbox.requests.read().drop("requested_at", "source_cluster", "target_cluster", "snapshot_date")
 
 
 def restore_lineage(spark: SparkSession, data_dir: str) -> DataFrame:

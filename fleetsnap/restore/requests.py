@@ -1,4 +1,4 @@
-"""Single requests as rows of the request tables, for ad hoc use. An id that the outbox already holds is not resent."""
+"""Single requests as rows of the request tables, for ad hoc use. A repeat is neither resent nor logged again."""
 
 from __future__ import annotations
 

@@ -1,6 +1,7 @@
 """Restores and hand-written installs, from request to outbox and log. All names and specs are made up."""
 
 import json
+from urllib.request import urlopen
 
 import pytest
 
@@ -55,7 +56,7 @@ def test_a_restore_is_submitted_once_and_bad_requests_are_set_aside(spark, clust
     files = [{"jar": f"dbfs:{FOLDER}/a.jar"}, {"whl": f"s3:{FOLDER}/my_pkg.whl"}, {"jar": f"abfss:{FOLDER}/a.jar"}]
     assert sent(outbox) == [(0, "c2", [*files, {"jar": f"dbfs:{FOLDER}/bad.jar"}, MAVEN])]
     assert rows_of(outbox.rejected.read(), "request_id", "outcome") == [(1, "no_snapshot"), (2, "ambiguous_cluster")]
-    assert rows_of(outbox.rejected_entries.read()) == [(0, 5, "{}", "malformed")]
+    assert rows_of(outbox.rejected_entries.read()) == [("restore", 0, 5, "{}", "malformed")]
 
 
 def test_a_verified_restore_names_only_files_that_are_there(spark, clusters, tree, outbox):
@@ -65,6 +66,29 @@ def test_a_verified_restore_names_only_files_that_are_there(spark, clusters, tre
     assert rejected == [(0, "superseded"), (3, "not_exported"), (5, "malformed")]
 
 
+def test_a_restore_and_a_list_may_share_an_id_but_one_id_has_one_payload(spark, clusters, tree, outbox):
+    restore_backups(restore_request(spark, 1, "Team A", "B's", "2024-03-01"), clusters, tree, outbox)
+    lists = [install_request(spark, 1, "B's", [{"pypi": package}]) for package in ("a", "b")]
+    assert [install_lists(one, clusters, outbox).first().outcome for one in lists] == ["submitted", "conflicting_id"]
+    assert rows_of(outbox.requests.read(), "origin", "n_libraries") == [("list", 1), ("restore", 5)]
+    assert rows_of(outbox.rejected.read(), "origin", "request_id", "outcome") == [("list", 1, "conflicting_id")]
+
+
+def test_a_request_typed_twice_is_logged_once(spark, clusters, tree, outbox, tmp_path):
+    log, logged = AuditLog(spark, str(tmp_path / "log"), "import_date"), []
+    for _ in range(2):
+        restore_backups(restore_request(spark, 1, "Team A", "B's", "2024-03-01"), clusters, tree, outbox, log)
+        logged.append(rows_of(log.read()))
+    assert logged[0] == logged[1] != []
+
+
+def test_a_tree_given_as_a_uri_yields_uris_that_open(spark, clusters, tree, outbox, tmp_path):
+    by_uri = FileTree(spark, (tmp_path / "backup").as_uri())
+    restore_backups(restore_request(spark, 1, "Team A", "B's", "2024-03-01"), clusters, by_uri, outbox)
+    with urlopen(sent(outbox)[0][2][0]["jar"]) as file:
+        assert file.read() == b"two"
+
+
 def test_a_rejected_request_goes_through_once_its_target_is_known(spark, clusters, tree, outbox):
     request = restore_request(spark, 1, "Team A", "new", "2024-03-01")
     for known in (clusters, table(spark, "clusters", [("c9", "new")])):
@@ -102,6 +126,6 @@ def test_a_hand_written_list_is_expanded_and_submitted_once(spark, clusters, out
         install_lists(request, clusters, outbox, log)
     expanded = [{"maven": {"coordinates": "g:a:1"}}, {"pypi": {"package": "pkg>=1,<2"}}, {"cran": {"package": "plot"}}]
     assert sent(outbox) == [(7, "c2", [*expanded, specs[4]])]
-    assert rows_of(outbox.rejected_entries.read()) == [(7, 2, "not JSON", "malformed")]
+    assert rows_of(outbox.rejected_entries.read()) == [("list", 7, 2, "not JSON", "malformed")]
     logged = rows_of(spark.table("install_log"), "target_cluster", "type")
     assert logged == [("B's", " WHL")] + [("B's", "REMOTE_REPO")] * 3
