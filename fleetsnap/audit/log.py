@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetsnap.operators.ordered import row_numbers
-from fleetsnap.sources.stored_tables import Table
+from fleetsnap.sources.stored_tables import KeyedTable, Table
 from fleetsnap.sources.tables import audit_schema
 from fleetsnap.workspace import checkpoint
 
@@ -21,16 +21,31 @@ class AuditLog:
     """A table with the ten audit columns, at a path or under a catalog name.
 
     ``date_column`` is what this table calls the snapshot date; ``format`` is any table format that the session has.
+    Rows are never changed. One that turns out wrong gets an entry in ``corrections``, a second table beside this one.
     """
 
     def __init__(
         self, spark: SparkSession, location: str, date_column: str = "snapshot_date", format: str = "parquet"
     ) -> None:
         self.table = Table(spark, location, audit_schema(date_column), format)
+        revised = "unique_identifier string, message string, revision bigint"
+        corrections = Table(spark, f"{location.rstrip('/')}_corrections", revised, format)
+        self.corrections = KeyedTable(corrections, ["unique_identifier"], ["revision"])
         self.date_column = date_column
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        """The rows with their corrections applied."""
+        if not self.corrections.table.exists():
+            return self.table.read()
+        corrections = self.corrections.read().withColumnRenamed("message", "corrected")
+        stands = F.col("revision").isNull() | F.col("corrected").isNotNull()
+        rows = self.table.read().join(corrections, "unique_identifier", "left").where(stands)
+        return rows.withColumn("message", F.coalesce("corrected", "message")).drop("corrected", "revision")
+
+    def correct(self, rows: DataFrame, revision: int) -> None:
+        """Replace the messages of stored rows, or withdraw those given a null one. The greatest revision counts."""
+        if not rows.isEmpty():
+            self.corrections.upsert(rows.withColumn("revision", F.lit(revision)))
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Append, in time order, the rows that aren't stored yet. Returns those, with any further columns they have."""

@@ -37,21 +37,39 @@ class Table:
     def exists(self) -> bool:
         return self.spark.catalog.tableExists(self.location) if self._in_catalog else exists(self.spark, self.location)
 
+    def _no_rows(self) -> DataFrame:
+        columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in self._fields)
+        return self.spark.range(1).select(*columns).where(F.lit(False))
+
     def read(self) -> DataFrame:
         """The stored rows; none before the first append."""
         if not self.exists():
-            columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in self._fields)
-            return self.spark.range(1).select(*columns).where(F.lit(False))
+            return self._no_rows()
         if self._in_catalog:
             return self.spark.table(self.location)
         return self.spark.read.format(self.format).schema(self.schema).load(self.location)
 
+    def read_folders(self, folders: Sequence[str]) -> DataFrame:
+        """The rows in the given subfolders. No other is listed."""
+        reader = self.spark.read.format(self.format).schema(self.schema)
+        return reader.load([f"{self.location}/{folder}" for folder in folders]) if folders else self._no_rows()
+
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """The declared columns of ``rows``."""
+        return rows.select(*(F.col(field.name).cast(field.dataType) for field in self._fields))
+
+    def _save(self, rows: DataFrame, partition_by: Sequence[str]) -> None:
+        options = {"format": self.format, "mode": "append", **_WRITE_OPTIONS.get(self.format, {})}
+        save = rows.write.saveAsTable if self._in_catalog else rows.write.save
+        save(self.location, partitionBy=list(partition_by) or None, **options)
+
     def append(self, rows: DataFrame) -> None:
         """Append the declared columns of ``rows``, creating the table if need be."""
-        declared = rows.select(*(F.col(field.name).cast(field.dataType) for field in self._fields))
-        options = {"format": self.format, "mode": "append", **_WRITE_OPTIONS.get(self.format, {})}
-        save = declared.write.saveAsTable if self._in_catalog else declared.write.save
-        save(self.location, partitionBy=list(self.partition_by) or None, **options)
+        self._save(self.conform(rows), self.partition_by)
+
+    def append_to_folders(self, rows: DataFrame, **levels: Column) -> None:
+        """Append below subfolders ``NAME=VALUE``, one level per keyword, in as few files as their size allows."""
+        self._save(self.conform(rows).withColumns(levels).hint("rebalance", *levels), list(levels))
 
     def read_around(self, rows: DataFrame, column: str) -> DataFrame:
         """The part of the table that can share a ``column`` value with ``rows``."""

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fleetsnap.audit.log import AuditLog
+from fleetsnap.operators.keyed import last_per
 from fleetsnap.operators.snapshots import FETCH_ORDER, entries, latest_documents
 from fleetsnap.restore.jobs import restore_backups
 from fleetsnap.restore.outbox import Outbox
 from fleetsnap.sources.file_stores import BackupStore
-from fleetsnap.sources.stored_tables import KeyedTable
+from fleetsnap.streaming.buckets import BucketedTable
 from fleetsnap.streaming.jobs import StreamJob
 
 
@@ -27,13 +29,15 @@ class CurrentInventory(StreamJob):
 
     def __init__(self, documents: DataFrame, folder: str, format: str = "parquet") -> None:
         super().__init__(documents, folder, format)
-        self.lists = KeyedTable(self.table("inventory", self._SCHEMA), ["cluster_id"], FETCH_ORDER)
+        table = self.table("inventory", self._SCHEMA)
+        self.lists = BucketedTable(table, F.lit(0), lambda rows: last_per(rows, ["cluster_id"], FETCH_ORDER))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.lists.upsert(latest_documents(batch, "library", "status"))
+        self.lists.append(latest_documents(batch, "library", "status"), [0], batch_id)
 
     def read(self) -> DataFrame:
-        return entries(self.lists.read()).select("cluster_id", "pos", "library", "status", "doc_id", "fetched_at")
+        current = self.lists.merge(self.lists.read())
+        return entries(current).select("cluster_id", "pos", "library", "status", "doc_id", "fetched_at")
 
 
 class RestoreDispatcher(StreamJob):
@@ -58,4 +62,4 @@ class RestoreDispatcher(StreamJob):
         restore_backups(batch.dropDuplicates(["request_id"]), self.clusters, self.backups, self.outbox, self.log)
 
     def read(self) -> DataFrame:
-        return self.outbox.outcomes().drop("libraries")
+        return self.outbox.outcomes().drop("origin", "libraries")

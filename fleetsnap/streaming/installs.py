@@ -2,67 +2,69 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetsnap.functions.dates import seconds_between
-from fleetsnap.functions.statuses import BUCKETS, FAILED, in_bucket
+from fleetsnap.functions.statuses import FAILED
 from fleetsnap.installs.attempts import LIBRARY_IN_RUN, earliest, first_sightings
-from fleetsnap.installs.progress import COUNTS, POLL, poll_bitmaps, run_states, with_bucket, with_totals
+from fleetsnap.installs.progress import COUNTS, POLL, poll_bitmaps, run_states, with_totals
 from fleetsnap.operators.bitmaps import count_members, merge_bitmaps
 from fleetsnap.operators.keyed import lookup
-from fleetsnap.sources.stored_tables import KeyedTable
-from fleetsnap.streaming.jobs import IncrementalTable, StreamJob
+from fleetsnap.streaming.jobs import IncrementalTable, LedgerJob
 
 POLL_INTERVAL = "10 seconds"
 
+_WINDOW = ("window_start", "run_id")
+
+
+def _window_facts(polls: DataFrame) -> DataFrame:
+    return poll_bitmaps(polls).withColumn("window_start", F.window("poll_ts", POLL_INTERVAL)["start"])
+
+
+def _count_windows(facts: DataFrame) -> DataFrame:
+    windows = merge_bitmaps(facts, [*POLL, "window_start"]).groupBy("run_id", "window_start")
+    counts = (F.sum(F.bit_count(count)).alias(count) for count in COUNTS)
+    return with_totals(windows.agg(F.min("poll_ts").alias("first_poll_ts"), *counts))
+
 
 class InstallMonitor(IncrementalTable):
     """Each run's entries by status, in windows of one poll interval."""
 
-    keys = ("window_start", "run_id")
+    keys = _WINDOW
 
     def summarize(self, rows: DataFrame) -> DataFrame:
-        return poll_bitmaps(rows).withColumn("window_start", F.window("poll_ts", POLL_INTERVAL)["start"])
+        return _window_facts(rows)
 
     def conclude(self, facts: DataFrame) -> DataFrame:
-        windows = merge_bitmaps(facts, [*POLL, "window_start"]).groupBy(*self.keys)
-        counts = (F.sum(F.bit_count(count)).alias(count) for count in COUNTS)
-        return with_totals(windows.agg(F.min("poll_ts").alias("first_poll_ts"), *counts))
+        return _count_windows(facts)
 
     def read(self) -> DataFrame:
         rows = super().read()
         return rows.select("run_id", *rows.drop("run_id").columns)
 
 
-class RecentInstallMonitor(StreamJob):
-    """The windows of ``InstallMonitor`` from Spark's state store, for dashboards that want short triggers.
+class RecentInstallMonitor(LedgerJob):
+    """The windows of ``InstallMonitor`` for dashboards that want short triggers.
 
-    A micro-batch reads no table. In exchange, a row that arrives more than ``lateness`` behind the newest is not
-    counted, which is what bounds the state.
+    A micro-batch only stores its facts, and a reader counts the windows that it asks for. There is no watermark, so a
+    late or future-dated row changes its own window and no other.
     """
 
-    def __init__(self, polls: DataFrame, folder: str, lateness: str = "3 days", format: str = "parquet") -> None:
-        windows = (
-            with_bucket(polls.withWatermark("poll_ts", lateness))
-            .select(*POLL, "pos", "bucket")
-            .dropDuplicates([*POLL, "pos"])
-            .groupBy("run_id", F.window("poll_ts", POLL_INTERVAL))
-            .agg(
-                F.min("poll_ts").alias("first_poll_ts"),
-                *(F.count_if(in_bucket(bucket)).alias(count) for count, bucket in zip(COUNTS, BUCKETS)),
-            )
-            .select("run_id", F.col("window.start").alias("window_start"), "first_poll_ts", *COUNTS)
-        )
-        super().__init__(with_totals(windows), folder, format)
-        # A window only ever gains entries, so its size is its version.
-        self.rows = KeyedTable(self.table("rows", self.stream.schema), ["run_id", "window_start"], ["n"])
+    keys = _WINDOW
+
+    def summarize(self, rows: DataFrame) -> DataFrame:
+        return _window_facts(rows)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.rows.upsert(batch)
+        self.record(batch, batch_id)
 
-    def read(self) -> DataFrame:
-        return self.rows.read()
+    def read(self, since: datetime | None = None) -> DataFrame:
+        """The windows that start at ``since`` or later; by default all."""
+        facts = self.ledger.read()
+        return _count_windows(facts if since is None else facts.where(F.col("window_start") >= since))
 
 
 class InstallStates(IncrementalTable):

@@ -12,17 +12,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructType, TimestampType
 
-from fleetsnap.operators.keyed import lookup
-from fleetsnap.sources.stored_tables import KeyedTable, Table
+from fleetsnap.functions.dates import utc_day
+from fleetsnap.operators.keyed import last_per, lookup, within_range
+from fleetsnap.sources.stored_tables import Table
+from fleetsnap.streaming.buckets import N_BUCKETS, BucketedTable
+from fleetsnap.workspace import checkpoint
 
+_ID_BITS_PER_BUCKET = 16
 
-class StreamJob(ABC):
-    """Consumes ``stream`` into tables under ``folder``. A job on the same folder resumes where the last one stopped.
 
-    Every micro-batch adds files, so a job that runs for months is best given a table ``format`` that compacts them.
-    """
+class StreamJob(ABC):
+    """Consumes ``stream`` into tables under ``folder``. A job on the same folder resumes from where it stopped."""
 
     def __init__(self, stream: DataFrame, folder: str, format: str = "parquet") -> None:
         self.spark = stream.sparkSession
@@ -52,41 +54,58 @@ class StreamJob(ABC):
         return self.read()
 
 
-def _stamped(rows: DataFrame, batch_id: int) -> DataFrame:
+def stamped(rows: DataFrame, batch_id: int) -> DataFrame:
     return rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
 
 
-class IncrementalTable(StreamJob):
-    """A table with one row per key, kept up to date from a stream.
-
-    Each micro-batch is reduced to facts that merge without regard to order or repetition (minima, bitmaps). They are
-    appended to a ledger, and the rows of just the keys that the batch touched are worked out again and upserted.
-    """
+class LedgerJob(StreamJob):
+    """A job that remembers its stream as facts that merge without regard to order or repetition (minima, bitmaps)."""
 
     keys: Sequence[str]
-    """The first key should grow with time: its range in a batch decides how much of the ledger is read."""
+    """The first key is a time, or an id that grows with time. Each day, or each range of ids, is one bucket."""
 
     def __init__(self, stream: DataFrame, folder: str, format: str = "parquet") -> None:
         super().__init__(stream, folder, format)
-        self.ledger = self.table("ledger", _stamped(self.summarize(stream), 0).schema)
-        row_schema = _stamped(self.conclude(self.ledger.read().drop("batch_id")), 0).schema
-        self.rows = KeyedTable(self.table("rows", row_schema), self.keys, ["batch_id"])
+        schema, first = self.summarize(stream).schema, F.col(self.keys[0])
+        is_time = isinstance(schema[self.keys[0]].dataType, TimestampType)
+        span = F.unix_date(utc_day(first)) if is_time else F.shiftright(first, _ID_BITS_PER_BUCKET)
+        self.ledger = BucketedTable(self.table("ledger", schema), F.pmod(span, F.lit(N_BUCKETS)))
 
     @abstractmethod
     def summarize(self, rows: DataFrame) -> DataFrame:
         """Mergeable facts about ``rows``, with the key columns."""
 
+    def record(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, list[int]]:
+        """Add a batch's facts to the ledger; return them and their buckets."""
+        facts = checkpoint(self.summarize(batch))
+        buckets = self.ledger.buckets_of(facts)
+        self.ledger.append(facts, buckets, batch_id)
+        return facts, buckets
+
+    def earlier(self, table: BucketedTable, facts: DataFrame, buckets: Sequence[int], batch_id: int) -> DataFrame:
+        """What the batches before this one left in ``table`` for the keys that its ``facts`` touch."""
+        rows = table.read(buckets, before=batch_id)
+        if batch_id == 0:
+            return rows
+        return lookup(within_range(rows, facts, self.keys[0]), facts.select(*self.keys).distinct(), self.keys, "semi")
+
+
+class IncrementalTable(LedgerJob):
+    """A table with one row per key. Each micro-batch works out again the rows of just the keys that it touches."""
+
+    def __init__(self, stream: DataFrame, folder: str, format: str = "parquet") -> None:
+        super().__init__(stream, folder, format)
+        table = self.table("rows", stamped(self.conclude(self.ledger.read([])), 0).schema)
+        self.rows = BucketedTable(table, self.ledger.bucket, lambda rows: last_per(rows, self.keys, ["batch_id"]))
+
     @abstractmethod
     def conclude(self, facts: DataFrame) -> DataFrame:
         """At most one row per key, from all of that key's facts."""
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.ledger.append(_stamped(self.summarize(batch), batch_id))
-        facts = self.ledger.read().where(F.col("batch_id") == batch_id)
-        if batch_id > 0:
-            touched = facts.select(*self.keys).distinct()
-            facts = lookup(self.ledger.read_around(facts, self.keys[0]), touched, self.keys, "semi")
-        self.rows.upsert(_stamped(self.conclude(facts.drop("batch_id")), batch_id))
+        facts, buckets = self.record(batch, batch_id)
+        history = facts.unionByName(self.earlier(self.ledger, facts, buckets, batch_id))
+        self.rows.append(stamped(self.conclude(history), batch_id), buckets, batch_id)
 
     def read(self) -> DataFrame:
-        return self.rows.read().drop("batch_id")
+        return self.rows.merge(self.rows.read()).drop("batch_id")

@@ -4,8 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetsnap.audit.log import AuditLog
+from fleetsnap.restore.jobs import install_lists, restore_backups
+from fleetsnap.restore.outbox import Outbox
 from fleetsnap.sources.tables import Tables
 from fleetsnap.streaming import fleet, installs, logs
+from fleetsnap.streaming.progress_log import ProgressLog
 from fleetsnap.workspace import fresh_folder
 
 
@@ -16,7 +20,7 @@ def monitor_installs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monitor_recent_installs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Install progress in ten-second windows behind a watermark, for short triggers."""
+    """Install progress in ten-second windows, counted when it is read so that triggers stay short."""
     polls = Tables(spark, data_dir).stream("install_polls")
     return installs.RecentInstallMonitor(polls, fresh_folder(spark, "recent-installs")).catch_up()
 
@@ -27,6 +31,15 @@ def stream_install_completion(spark: SparkSession, data_dir: str) -> DataFrame:
     return installs.InstallStates(polls, fresh_folder(spark, "install-states")).catch_up()
 
 
+def stream_progress_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Submit every restore and hand-written list, then log each one's progress to its end as polls arrive."""
+    tables, folder = Tables(spark, data_dir), fresh_folder(spark, "progress-log")
+    outbox, log = Outbox(spark, f"{folder}/outbox"), AuditLog(spark, f"{folder}/log", "import_date")
+    restore_backups(tables.read("restore_requests"), tables.read("clusters"), tables.backup_files(), outbox)
+    install_lists(tables.read("library_specs"), tables.read("clusters"), outbox)
+    return ProgressLog(tables.stream("install_polls"), outbox, log, f"{folder}/state").catch_up()
+
+
 def stream_failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert for each library that turns to failed during an install."""
     polls = Tables(spark, data_dir).stream("install_polls")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
@@ -16,11 +17,11 @@ _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled":
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Apply session settings for the length of a ``with`` block."""
-    previous = {key: spark.conf.get(key, None) for key in values}
+    """Apply session settings for the length of a ``with`` block. One that is in force already is left to its owner."""
+    previous = {key: old for key, value in values.items() if (old := spark.conf.get(key, None)) != value}
     try:
-        for key, value in values.items():
-            spark.conf.set(key, value)
+        for key in previous:
+            spark.conf.set(key, values[key])
         yield
     finally:
         for key, value in previous.items():
@@ -41,6 +42,17 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def partition_values(spark: SparkSession, location: str, column: str) -> list[str]:
+    """The values, made of letters, digits and dashes, of the folders ``column=VALUE`` directly below ``location``."""
+    file_system, path = _hadoop_path(spark, location)
+    if not file_system.exists(path):
+        return []
+    # One string for the whole listing saves a call into the JVM for each entry.
+    children = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(path))
+    listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(children)
+    return re.findall(rf"/{column}=([\w-]+)(?:,|\}}\Z)", listing)
+
+
 def qualified(spark: SparkSession, location: str) -> str:
     """``location`` as a full URI. One without a scheme is on Spark's default file system."""
     if "://" in location:

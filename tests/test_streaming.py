@@ -5,12 +5,19 @@ import random
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from fleetsnap.audit.log import AuditLog
 from fleetsnap.catalog import STREAMS
 from fleetsnap.expected_sql import statements_in
+from fleetsnap.restore.jobs import install_lists
+from fleetsnap.restore.outbox import Outbox
+from fleetsnap.sources.stored_tables import Table
 from fleetsnap.sources.tables import SCHEMAS, Tables
+from fleetsnap.streaming.buckets import BucketedTable
 from fleetsnap.streaming.installs import RecentInstallMonitor
-from tests.support import arrow_table, assert_same_rows, at, document, entry, plan_of, rows_of, run_sql
+from fleetsnap.streaming.progress_log import ProgressLog
+from tests.support import arrow_table, assert_same_rows, at, document, entry, plan_of, rows_of, run_sql, table
 
 BATCH_ANSWERS = {
     "progress": "monitor_installs",
@@ -73,18 +80,49 @@ def test_an_emptied_inventory_is_not_refilled_by_an_older_document(spark, tmp_pa
     assert sizes == [2, 1, 0, 0]
 
 
-def test_the_watermarked_monitor_counts_rows_within_its_lateness_once(spark, tmp_path):
-    def poll(second, pos):
-        return 1, "c", at(second), pos, None, "INSTALLED"
+def test_neither_a_future_dated_poll_nor_a_late_one_costs_a_row(spark, tmp_path):
+    for run_id, moment in [(1, at(days=400)), (2, at(10)), (2, at(days=-30))]:
+        deliver(tmp_path, "install_polls", arrow_table("install_polls", [(run_id, "c", moment, 0, None, "INSTALLED")]))
+        monitor = RecentInstallMonitor(Tables(spark, str(tmp_path)).stream("install_polls"), str(tmp_path / "state"))
+        windows = monitor.catch_up()
+    assert rows_of(windows, "window_start", "done") == [(at(days=-30), True), (at(10), True), (at(days=400), True)]
+    assert monitor.read(since=at(10)).count() == 2
 
-    for rows in ([poll(0, 0), poll(1000, 0)], [poll(1030, 0)], [poll(1000, 0), poll(1005, 0), poll(0, 1)]):
+
+@pytest.mark.parametrize("batches_per_bucket, most_files", [(5, 3), (40, 7)])
+def test_the_files_that_a_batch_reads_do_not_pile_up(spark, tmp_path, batches_per_bucket, most_files):
+    bucket = F.floor(F.col("id") / batches_per_bucket)
+    ledger, n_files = BucketedTable(Table(spark, str(tmp_path / "ledger"), "id bigint"), bucket), []
+    for batch_id in range(40):
+        buckets = [batch_id // batches_per_bucket]
+        n_files.append(len(ledger.read(buckets, before=batch_id).inputFiles()))
+        ledger.append(spark.range(batch_id, batch_id + 1), buckets, batch_id)
+    assert max(n_files) == most_files and rows_of(ledger.read()) == [(n,) for n in range(40)]
+    ledger.append(spark.range(39, 40), buckets, 39)
+    assert rows_of(ledger.read().distinct()) == [(n,) for n in range(40)]
+
+
+def test_late_polls_correct_and_withdraw_progress_lines_across_a_crash(spark, tmp_path):
+    outbox, log = Outbox(spark, str(tmp_path / "outbox")), AuditLog(spark, str(tmp_path / "log"), "import_date")
+    specs = table(spark, "library_specs", [(1, at(0.5), "B", 0, '{"pypi": "a"}')])
+    install_lists(specs, table(spark, "clusters", [("c", "B")]), outbox)
+
+    def arrive(*polls):
+        rows = [(run_id, "c", at(second), pos, None, status) for second, pos, status in polls for run_id in (1, 2)]
         deliver(tmp_path, "install_polls", arrow_table("install_polls", rows))
-        polls = Tables(spark, str(tmp_path)).stream("install_polls")
-        windows = RecentInstallMonitor(polls, str(tmp_path / "state"), lateness="1 minute").catch_up()
-    assert rows_of(windows, "window_start", "n") == [(at(0), 1), (at(1000), 2), (at(1030), 1)]
+        return ProgressLog(Tables(spark, str(tmp_path)).stream("install_polls"), outbox, log, str(tmp_path / "state"))
+
+    assert arrive((10, 0, "SKIPPED"), (20, 0, "INSTALLED"), (20, 1, "FAILED")).catch_up().count() == 6
+    crash_before_commit(arrive((10, 1, "PENDING")))
+    lines = arrive((30, 0, "INSTALLED")).catch_up()
+    final = ["1/2 have installed", "1/2 have failed"]
+    messages = ["0/1 have installed", "0/1 have failed", *final, "COMPLETED", *final, "Import Activity Finished"]
+    assert [message for *_, message in rows_of(lines)] == messages
+    logged = rows_of(log.read(), "record_timestamp", "unique_identifier", "load_id", "action", "message")
+    assert [row[2:] for row in logged] == [(at(), "IMPORT", message) for message in messages]
 
 
-def test_the_watermarked_monitor_equals_batch_on_a_backlog(spark, data_dirs, tmp_path):
+def test_the_recent_monitor_equals_batch_on_a_backlog(spark, data_dirs, tmp_path):
     windows = STREAMS["recent-progress"](Tables(spark, data_dirs["awkward"]), str(tmp_path)).catch_up()
     assert_same_rows(windows, run_sql(data_dirs["awkward"], statements_in()["monitor_installs"]))
 
