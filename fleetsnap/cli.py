@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-import argparse
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetsnap.audit.log import AuditLog
-from fleetsnap.backup.export import export_clusters
-from fleetsnap.backup.incremental import export_changes
+from fleetsnap.backup.export import COPY_FAILED, MANIFEST_FAILED, Export, backfill_clusters, export_clusters
+from fleetsnap.backup.incremental import FAILURES_SCHEMA, export_changes
+from fleetsnap.backup.landed import export_landed
 from fleetsnap.backup.repair import resume_exports
+from fleetsnap.backup.storage import PrunedTree, prune
 from fleetsnap.backup.verify import check_integrity
 from fleetsnap.catalog import STREAMS, all_queries
 from fleetsnap.restore.jobs import install_lists, restore_backups
@@ -19,60 +22,110 @@ from fleetsnap.restore.outbox import Outbox
 from fleetsnap.restore.requests import install_request, restore_request
 from fleetsnap.session import build_session
 from fleetsnap.sources.file_stores import FileTree, MountedFiles
+from fleetsnap.sources.manifests import read_manifests, saved_libraries
 from fleetsnap.sources.reuse_index import ReuseIndex
+from fleetsnap.sources.status_documents import read_landed_documents
+from fleetsnap.sources.stored_tables import Table
 from fleetsnap.sources.tables import Tables
+from fleetsnap.streaming.jobs import StreamJob
+from fleetsnap.streaming.progress_log import ProgressLog
+from fleetsnap.workspace import checkpoint
 
 
-def _log(spark: SparkSession, args: argparse.Namespace, date_column: str) -> AuditLog | None:
+def _log(spark: SparkSession, args: Namespace, date_column: str) -> AuditLog | None:
     return AuditLog(spark, args.log_table, date_column, args.log_format) if args.log_table else None
 
 
-def _existing_tree(spark: SparkSession, args: argparse.Namespace) -> FileTree:
-    """A mistyped location would otherwise pass for a tree with nothing wrong in it."""
-    tree = FileTree(spark, args.tree, args.root)
+def _existing(tree: FileTree, contents: str) -> FileTree:
+    """A mistyped location would otherwise pass for a folder with nothing wrong in it."""
     if not tree.exists():
-        raise SystemExit(f"there is no backup tree at {tree.location}")
+        raise SystemExit(f"found no {contents} at {tree.location}")
     return tree
 
 
-def _index(spark: SparkSession, args: argparse.Namespace) -> ReuseIndex | None:
+def _existing_tree(spark: SparkSession, args: Namespace) -> FileTree:
+    return _existing(FileTree(spark, args.tree, args.root), "backup tree")
+
+
+def _index(spark: SparkSession, args: Namespace) -> ReuseIndex | None:
     return ReuseIndex(spark, args.index) if args.index else None
 
 
-def _export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+def _problems(export: Export, args: Namespace) -> DataFrame:
+    """Print an export's totals, note its failed writes for the exit status, and return all that it did not save."""
+    problems = checkpoint(export.problems())
+    totals = dict(problems.groupBy("problem").count().collect())
+    n_manifests, n_files = (receipts.where("error IS NULL").count() for receipts in (export.manifests, export.copies))
+    unsaved = (f"{count} {problem}" for problem, count in sorted(totals.items()))
+    print(f"saved {n_manifests} manifests and {n_files} files", *unsaved, sep="; ")
+    args.n_failed = totals.get(COPY_FAILED, 0) + totals.get(MANIFEST_FAILED, 0)
+    return problems
+
+
+def _export(spark: SparkSession, args: Namespace) -> DataFrame:
     """Save a day's library lists and files into the backup tree; prints what could not be saved."""
-    tables = Tables(spark, args.tables)
-    export = export_clusters(
-        tables.read("clusters"),
-        tables.read("status_docs"),
+    tables, tree = Tables(spark, args.tables), FileTree(spark, args.tree, args.root)
+    inputs = tables.read("clusters"), tables.read("status_docs"), MountedFiles(dict(args.mount)), tree
+    run = backfill_clusters if args.backfill else partial(export_clusters, run_date=args.date)
+    return _problems(run(*inputs, names=args.cluster, log=_log(spark, args, "export_date")), args)
+
+
+def _export_landed(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Save a day's backup straight from landed JSON files, each document whole; prints what could not be saved."""
+    export = export_landed(
+        _existing(FileTree(spark, args.listings), "landed listings"),
+        _existing(FileTree(spark, args.documents), "landed documents"),
         MountedFiles(dict(args.mount)),
         FileTree(spark, args.tree, args.root),
+        args.quarantine,
         args.date,
-        args.cluster,
         _log(spark, args, "export_date"),
+        named_in_order=args.named_in_order,
     )
-    return export.problems()
+    return _problems(export, args)
 
 
-def _export_changes(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+def _export_changes(spark: SparkSession, args: Namespace) -> DataFrame:
     """Save every cluster's latest list, copying only the files that changed since its previous backup."""
     tables, tree = Tables(spark, args.tables), FileTree(spark, args.tree, args.root)
     sources, index = MountedFiles(dict(args.mount)), _index(spark, args)
     clusters, documents = tables.read("clusters"), tables.read("status_docs")
-    return export_changes(clusters, documents, sources, tree, tree, index, args.failures)
+    failures = Table(spark, args.failures, FAILURES_SCHEMA)
+    n_before = failures.read().count()
+    files = export_changes(clusters, documents, sources, tree, tree, index, args.failures)
+    args.n_failed = failures.read().count() - n_before
+    return files
+
+
+def _load_documents(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Read landed JSON status documents into the schema of the status_docs table."""
+    return read_landed_documents(spark, args.documents, args.quarantine, args.one_per_file)
+
+
+def _list_saved(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List every library that the tree's manifests hold."""
+    return saved_libraries(read_manifests(_existing_tree(spark, args)))
 
 
-def _check(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+def _prune(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Record which folders the retention rule deletes; prints their files, for the store's own tools to remove."""
+    tree = PrunedTree(spark, _existing_tree(spark, args), args.journal)
+    prune(tree, Tables(spark, args.tables).read("restore_requests"), args.recent_days, _index(spark, args))
+    return tree.expired_files()
+
+
+def _check(spark: SparkSession, args: Namespace) -> DataFrame:
     """Verify the backup tree against its manifests and the source files."""
     return check_integrity(_existing_tree(spark, args), MountedFiles(dict(args.mount)), _index(spark, args))
 
 
-def _resume(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+def _resume(spark: SparkSession, args: Namespace) -> DataFrame:
     """Copy the files that the tree's manifests promise but it lacks."""
-    return resume_exports(_existing_tree(spark, args), MountedFiles(dict(args.mount)), args.quarantine)
+    sources = MountedFiles(dict(args.mount))
+    return resume_exports(_existing_tree(spark, args), sources, args.quarantine, _index(spark, args))
 
 
-def _restore(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+def _restore(spark: SparkSession, args: Namespace) -> DataFrame:
     """Submit the restore_requests table, or one restore, to the outbox."""
     tables = Tables(spark, args.tables)
     requests = restore_request(spark, int(args.one[0]), *args.one[1:]) if args.one else tables.read("restore_requests")
@@ -88,7 +141,7 @@ def _restore(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     )
 
 
-def _install(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+def _install(spark: SparkSession, args: Namespace) -> DataFrame:
     """Submit the library_specs table, or one hand-written list, to the outbox."""
     tables = Tables(spark, args.tables)
     if args.one:
@@ -100,16 +153,25 @@ def _install(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return install_lists(specs, tables.read("clusters"), Outbox(spark, args.outbox), log, polls)
 
 
-def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Run a streaming job from where it last stopped."""
-    job = STREAMS[args.name](Tables(spark, args.tables), args.state)
+def _keep_running(job: StreamJob, args: Namespace) -> DataFrame:
     if not args.every:
         return job.catch_up()
     job.start(processingTime=args.every).awaitTermination()
     return job.read()
 
 
-def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run a streaming job from where it last stopped."""
+    return _keep_running(STREAMS[args.name](Tables(spark, args.tables), args.state), args)
+
+
+def _follow(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Log the progress of the outbox's requests as their polls arrive, until each is done."""
+    polls, log = Tables(spark, args.tables).stream("install_polls"), _log(spark, args, "import_date")
+    return _keep_running(ProgressLog(polls, Outbox(spark, args.outbox), log, args.state), args)
+
+
+def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a ready-made query."""
     return all_queries()[args.name](spark, args.tables)
 
@@ -119,8 +181,8 @@ def _mount(text: str) -> tuple[str, str]:
     return prefix, location
 
 
-def _parser() -> argparse.ArgumentParser:
-    result, tables, tree, mounts, log, outbox = (argparse.ArgumentParser(add_help=False) for _ in range(6))
+def _parser() -> ArgumentParser:
+    result, tables, tree, mounts, log, outbox, landed, state = (ArgumentParser(add_help=False) for _ in range(8))
     result.add_argument("--output", help="write the whole result here as Parquet instead of printing its first rows")
     tables.add_argument("--tables", required=True, help="folder with the input tables")
     tree.add_argument("--tree", required=True, help="location of the backup tree")
@@ -132,28 +194,50 @@ def _parser() -> argparse.ArgumentParser:
     log.add_argument("--log-format", default="parquet", help="table format of the audit table")
     outbox.add_argument("--outbox", required=True, help="folder that receives the install requests")
     outbox.add_argument("--log-progress", action="store_true", help="also log the counts found in install_polls")
+    landed.add_argument("--documents", required=True, help="folder with the landed status documents")
+    landed.add_argument("--quarantine", required=True, help="table that receives what cannot be parsed")
+    state.add_argument("--state", required=True, help="folder for the job's checkpoint and tables")
+    state.add_argument("--every", metavar="INTERVAL", help='keep running, e.g. every "10 seconds"')
 
-    parser = argparse.ArgumentParser(prog="fleetsnap", description=__doc__)
+    parser = ArgumentParser(prog="fleetsnap", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    def command(name: str, run: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    def command(name: str, run: Callable, *parents: ArgumentParser) -> ArgumentParser:
         subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=[*parents, result])
-        subparser.set_defaults(run=run)
+        subparser.set_defaults(run=run, n_failed=0)
         return subparser
 
     export = command("export", _export, tables, tree, mounts, log)
-    export.add_argument("--date", type=date.fromisoformat, help="day to save; by default every day in status_docs")
+    days = export.add_mutually_exclusive_group()
+    days.add_argument("--date", type=date.fromisoformat, help="day to save; by default today in UTC")
+    days.add_argument("--backfill", action="store_true", help="save every day in status_docs, replacing no file")
     export.add_argument("--cluster", action="append", metavar="NAME", help="cluster to save; by default all")
 
+    from_json = command("export-landed", _export_landed, landed, tree, mounts, log)
+    from_json.add_argument("--listings", required=True, help="folder with the landed pages of the cluster list")
+    from_json.add_argument("--date", type=date.fromisoformat, help="day to save; by default today in UTC")
+    from_json.add_argument("--named-in-order", action="store_true", help="order the files by path, not by time")
+
+    load = command("load-documents", _load_documents, landed)
+    load.add_argument("--one-per-file", action="store_true", help="each file is one document, not one per line")
+
+    command("list-saved", _list_saved, tree)
+
+    retention = command("prune", _prune, tables, tree)
+    retention.add_argument("--journal", required=True, help="table that records the decisions")
+    retention.add_argument("--recent-days", type=int, default=7, help="keep folders this close to the newest")
+    retention.add_argument("--index", help="the index of the tree's incremental backups")
+
     changes = command("export-changes", _export_changes, tables, tree, mounts)
     changes.add_argument("--index", required=True, help="table that records where unchanged files lie")
-    changes.add_argument("--failures", required=True, help="table that receives files that could not be written")
+    changes.add_argument("--failures", required=True, help="table that receives files that could not be saved")
 
     check = command("check", _check, tree, mounts)
     check.add_argument("--index", help="the index of the tree's incremental backups")
 
     resume = command("resume", _resume, tree, mounts)
     resume.add_argument("--quarantine", required=True, help="table that receives corrupt manifests")
+    resume.add_argument("--index", help="the index of the tree's incremental backups")
 
     restore = command("restore", _restore, tables, tree, outbox, log)
     restore.add_argument("--one", nargs=4, metavar=("ID", "SOURCE", "TARGET", "DATE"), help="submit just this restore")
@@ -164,10 +248,10 @@ def _parser() -> argparse.ArgumentParser:
     install.add_argument("--one", nargs=2, metavar=("ID", "TARGET"), help="submit just the list given by --spec")
     install.add_argument("--spec", action="append", default=[], metavar="JSON", help='such as {"pypi": "name==1.2"}')
 
-    stream = command("stream", _stream, tables)
-    stream.add_argument("name", choices=STREAMS)
-    stream.add_argument("--state", required=True, help="folder for the job's checkpoint and tables")
-    stream.add_argument("--every", metavar="INTERVAL", help='keep running, e.g. every "10 seconds"')
+    command("stream", _stream, tables, state).add_argument("name", choices=STREAMS)
+
+    follow = command("follow", _follow, tables, state, log)
+    follow.add_argument("--outbox", required=True, help="folder with the submitted requests")
 
     query = command("query", _query, tables)
     query.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="%(choices)s")
@@ -179,8 +263,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     if args.run is _install and bool(args.one) != bool(args.spec):
         parser.error("--one and --spec go together")
+    if args.run is _follow and not args.log_table:
+        parser.error("follow needs --log-table")
     result = args.run(SparkSession.getActiveSession() or build_session(), args)
     if args.output:
         result.write.parquet(args.output)
     else:
         result.show(truncate=80)
+    if args.n_failed:
+        raise SystemExit(f"{args.n_failed} files could not be saved")

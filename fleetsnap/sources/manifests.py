@@ -56,18 +56,19 @@ def _typed_entries(text: Column, entries: Column) -> Column:
     return F.zip_with(entries, F.coalesce(objects, F.array()), typed)
 
 
-def parse_manifests(files: DataFrame, root: str) -> DataFrame:
+def parse_manifests(files: DataFrame, root: str, *kept: str) -> DataFrame:
     """From ``(path, content)`` to ``path, slug, snapshot_date, content, sound, cluster_id, library_statuses``.
 
     A manifest is sound if it is one complete UTF-8 JSON object whose library list is absent, null or a list of
-    objects. Nothing is salvaged from any other.
+    objects. Nothing is salvaged from any other. The ``kept`` columns are passed on.
     """
     folder = folder_columns(root, F.col("path"))
     text = F.try_validate_utf8(F.col("content").cast("string"))
     # A generator is a barrier to filter pushdown, which would otherwise repeat the parse in each later filter.
     parsed = F.explode(F.array(parse_list_holder(text, MANIFEST_SCHEMA, "library_statuses")))
-    return files.select("path", "content", parsed.alias("document")).select(
+    return files.select("path", "content", *kept, parsed.alias("document")).select(
         "path",
+        *kept,
         folder["slug"].alias("slug"),
         folder["snapshot_date"].alias("snapshot_date"),
         "content",

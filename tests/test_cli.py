@@ -7,7 +7,7 @@ import pytest
 
 from fleetsnap.cli import main
 from fleetsnap.restore.outbox import Outbox
-from tests.support import document, entry, rows_of, write_files, write_tables
+from tests.support import at, document, entry, files_in, rows_of, write_files, write_tables
 
 
 def test_export_then_restore_and_install(spark, tmp_path):
@@ -29,6 +29,37 @@ def test_export_then_restore_and_install(spark, tmp_path):
     assert logged == [(None, None), ("B", None), ("Team A", None), ("Team A", "JSON"), ("Team A", "LIBRARY")]
 
 
+def test_from_landed_json_through_restore_and_later_polls_to_completed(spark, tmp_path, capsys):
+    listed = [{"library": {"jar": f"dbfs:/{name}"}, "unknown": [1.5]} for name in ("a.jar", "lost.jar")]
+    whole = json.dumps({"cluster_id": "c1", "extra": {"é": None}, "library_statuses": listed}, indent=4).encode()
+    page = {"clusters": [{"cluster_id": "c1", "cluster_name": "Team A"}]}
+    # The cut-off page and document are made up.
+    write_files(tmp_path / "pages", {"1.json": json.dumps(page).encode(), "2.json": b'{"clusters": ['})
+    write_files(tmp_path / "docs", {"1.json": b'{"cluster_id": "c1"}', "2.json": whole, "3.json": whole[:-9]})
+    write_files(tmp_path, {"store/a.jar": b"new", "tree/Team_A/2024-02-29/a.jar": b"old"})
+    write_tables(tmp_path, {"clusters": [("c2", "B")]})
+    tables, tree, outbox = f"--tables={tmp_path}", f"--tree={tmp_path}/tree", f"--outbox={tmp_path}/o"
+    landed = [f"--listings={tmp_path}/pages", f"--documents={tmp_path}/docs", f"--quarantine={tmp_path}/bad"]
+    log = f"--log-table={tmp_path}/log"
+
+    with pytest.raises(SystemExit, match="1 files could not be saved"):
+        main(["export-landed", *landed, tree, f"--mount=dbfs:={tmp_path}/store", "--date=2024-03-01"])
+    assert "saved 1 manifests and 1 files; 1 copy_failed" in capsys.readouterr().out
+    saved = {"2024-02-29/a.jar": b"old", "2024-03-01/a.jar": b"new", "2024-03-01/Team_A.json": whole}
+    assert files_in(tmp_path / "tree/Team_A") == saved and spark.read.parquet(f"{tmp_path}/bad").count() == 2
+    main(["list-saved", tree])
+    assert "dbfs:/lost.jar" in capsys.readouterr().out
+    main(["prune", tables, tree, f"--journal={tmp_path}/journal", "--recent-days=1", f"--output={tmp_path}/expired"])
+    assert rows_of(spark.read.parquet(f"{tmp_path}/expired"), "path") == [(f"{tmp_path}/tree/Team_A/2024-02-29/a.jar",)]
+
+    main(["restore", tables, tree, outbox, log, "--verify", "--one", "5", "Team A", "B", "2024-03-01"])
+    write_tables(tmp_path, {"install_polls": [(5, "c2", at(), 0, None, "INSTALLED")]})
+    main(["follow", tables, outbox, log, f"--state={tmp_path}/state"])
+    logged = spark.read.parquet(f"{tmp_path}/log")
+    assert {("INSTALLATION STARTED",), ("COMPLETED",)} < set(rows_of(logged, "message"))
+    assert logged.select("load_id", "source_cluster", "target_cluster", "import_date").distinct().count() == 1
+
+
 def test_a_query_result_can_be_written_whole(spark, data_dirs, tmp_path):
     main(["query", "name_collisions", "--tables", data_dirs["awkward"], "--output", f"{tmp_path}/result"])
     assert rows_of(spark.read.parquet(f"{tmp_path}/result"), "slug") == [("a_b",)] * 3
