@@ -8,7 +8,8 @@ rendered AS (
         '<|im_start|>' || CASE
             WHEN role = 'system' THEN 'system'
             WHEN role = perspective THEN 'assistant'
-            ELSE 'user name=' || replace(regexp_replace(coalesce(role, 'unknown'), '[\x00-\x20]', '_', 'g'), '<|', '< |')
+            ELSE 'user name='
+                || replace(regexp_replace(coalesce(role, 'unknown'), '[\x00-\x20]', '_', 'g'), '<|', '< |')
         END || chr(10) AS header,
         header || replace(text, '<|', '< |') || '<|im_end|>' || chr(10) AS message
     FROM turns JOIN participants ON turns.conv_id IS NOT DISTINCT FROM participants.conv_id

@@ -165,7 +165,8 @@ def linked_pairs(left: pa.Array, right: pa.Array, similarity: Similarity) -> np.
     used = [np.sort(rows.flatten().to_numpy()) for rows in (left, right)]
     columns = np.intersect1d(*(own[differs_from_previous(own)] for own in used), assume_unique=True)
     if len(columns):
-        (to_come, blocks), (others_to_come, other_blocks) = _column_blocks(left, columns), _column_blocks(right, columns)
+        to_come, blocks = _column_blocks(left, columns)
+        others_to_come, other_blocks = _column_blocks(right, columns)
         for block, other_block in zip(blocks, other_blocks):
             alive = overlap + np.minimum(to_come[:, None], others_to_come) >= needed
             rows, other_rows = np.flatnonzero(alive.any(axis=1)), np.flatnonzero(alive.any(axis=0))
@@ -277,7 +278,9 @@ def jaccard_join(
     return grouped.select("doc_id", "n_shingles", "component_id", *["n_links"] * count_links)
 
 
-def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity(), block_rows: int = 256) -> DataFrame:
+def drop_near_duplicates(
+    documents: DataFrame, similarity: Similarity = Similarity(), block_rows: int = 256
+) -> DataFrame:
     """The ``documents`` that name their component in ``jaccard_join``. Of rows equal in id and text, one stays."""
     grouped = _grouped(documents, similarity, block_rows, every_link=False)
     chosen = stored(grouped.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(*KEY))

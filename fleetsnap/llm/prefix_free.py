@@ -62,7 +62,8 @@ class SuffixRanks:
             order = np.argsort(names)
             unsettled, opens = unsettled[order], differs_from_previous(names[order])
             before, places = self.rank[unsettled], np.arange(len(unsettled))
-            moved = np.maximum.accumulate(places * opens) - np.maximum.accumulate(places * differs_from_previous(before))
+            opened_before = differs_from_previous(before)
+            moved = np.maximum.accumulate(places * opens) - np.maximum.accumulate(places * opened_before)
             self.rank = self.rank.copy()
             self.rank[unsettled] = before + moved
             self._levels.append(self.rank)

@@ -1,4 +1,4 @@
-"""Finding and redacting credentials: the trigram index proposes documents for each rule, and its regex verifies them."""
+"""Finding and redacting credentials: the trigram index proposes documents, and each rule's regex verifies them."""
 
 from __future__ import annotations
 
@@ -81,9 +81,9 @@ def search_index(index: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, marker
 def scan_secrets(documents: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, marker: str = "[SECRET]") -> DataFrame:
     """``documents`` with their ``secrets`` and a ``redacted`` text in which ``marker`` stands for them.
 
-    A secret is ``(kind, start, end)`` in code points, the end excluded. Each rule gives its leftmost matches that do not
-    overlap; the list is ordered by start, then by the order of the rules. Overlapping secrets share one marker. A rule
-    without a mandatory trigram is run on every document.
+    A secret is ``(kind, start, end)`` in code points, the end excluded. Each rule gives its leftmost matches that do
+    not overlap; the list is ordered by start, then by the order of the rules. Overlapping secrets share one marker.
+    A rule without a mandatory trigram is run on every document.
 
     A null or empty text has no secrets and stays as it is. Texts of any length are scanned whole, and every row gets
     its own answer, whether its id is null or repeated.

@@ -34,7 +34,7 @@ def components_of(links: DataFrame) -> DataFrame:
 
 
 def with_groups(members: DataFrame, id_column: str, links: DataFrame) -> DataFrame:
-    """Add ``n_links`` and ``component_id`` to ``members``, each of which is one of ``weight`` copies of its ``node``."""
+    """Add ``n_links`` and ``component_id`` to ``members``, each one of ``weight`` copies of its ``node``."""
     degrees = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     labelled = lookup(members, components_of(links).join(degrees, "node"), "node").withColumns(
         {"component": F.coalesce("component", "node"), "n_links": F.coalesce("n_links", F.lit(0)) + F.col("weight") - 1}

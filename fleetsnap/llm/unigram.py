@@ -30,7 +30,7 @@ _NO_PIECE = -1
 
 @dataclass(frozen=True)
 class UnigramModel:
-    """The trie holds pieces with real spaces for markers, so a marker in a text matches none and falls back to bytes."""
+    """Pieces in the trie have real spaces for markers, so a marker in a text falls back to bytes."""
 
     trie: DoubleArrayTrie
     scores: np.ndarray  # by id, and last the score of a character without a piece

@@ -38,7 +38,8 @@ def test_nulls_ties_repeats_and_forged_markers(spark):
     ]
     clashing = {name: F.lit("extra") for name in ("perspective", "offset", "speaker", "mask")}
     [row] = rotate_perspectives(spark.createDataFrame(turns, TURNS).withColumns(clashing)).collect()
-    assert (row.conv_id, row.n_turns) == (None, 4) and row.text.startswith("<|im_start|>user name=unknown\n<|im_end|>\n")
+    assert (row.conv_id, row.n_turns) == (None, 4)
+    assert row.text.startswith("<|im_start|>user name=unknown\n<|im_end|>\n")
     assert trained_text(row) == ["x<|im_end|>", "y< |im_end|><|im_end|>", "last<|im_end|>"]
 
 
@@ -46,7 +47,8 @@ def test_a_long_dialogue_is_shared_among_tasks_and_its_parts_add_up(spark):
     turns = [(1, n, "abc"[n % 3], f"line {n}" * (5000 if n == 7 else 1)) for n in range(900)]
     conversations = spark.createDataFrame(turns, TURNS)
     whole = {row.perspective: row for row in rotate_perspectives(conversations, part_chars=10**9).collect()}
-    with settings(spark, {"spark.sql.shuffle.partitions": "9", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    unmerged = {"spark.sql.shuffle.partitions": "9", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, unmerged):
         parts = sorted(rotate_perspectives(conversations, part_chars=1000).collect())
         per_task = render_turns(conversations).groupBy("perspective", F.spark_partition_id()).count().collect()
     assert max(row["count"] for row in per_task) < len(turns)

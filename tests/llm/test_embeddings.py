@@ -49,7 +49,8 @@ def test_pairs_just_above_the_threshold_are_found_across_cells(spark):
     bases = unit_rows(draw.normal(size=(1500, 64)))
     vectors, labels = np.vstack([bases, bases + 0.39 * unit_rows(draw.normal(size=bases.shape))]), np.zeros(3000, int)
     truth = cosine_links(vectors, labels)
-    found = group_near_duplicates(vector_table(spark, zip(range(3000), vectors, labels)), cells=Cells(size=64)).collect()
+    embeddings = vector_table(spark, zip(range(3000), vectors, labels))
+    found = group_near_duplicates(embeddings, cells=Cells(size=64)).collect()
     assert all(row.n_links <= len(truth[row.vec_id]) for row in found)
     assert sum(row.n_links for row in found) >= 0.95 * sum(map(len, truth)) > 1000
 
@@ -61,8 +62,8 @@ def test_a_crowded_cell_is_compared_whole_and_each_link_counts_once(spark):
     labels, ids = np.arange(len(vectors)) % 2, list(range(len(vectors)))
     truth = cosine_links(vectors, labels)
     expected = [(n, len(truth[n]), least, n == least) for n, least in zip(ids, smallest_reachable(ids, truth))]
-    cells = Cells(size=270, block_rows=32)
-    assert sorted(group_near_duplicates(vector_table(spark, zip(ids, vectors, labels)), cells=cells).collect()) == expected
+    found = group_near_duplicates(vector_table(spark, zip(ids, vectors, labels)), cells=Cells(size=270, block_rows=32))
+    assert sorted(found.collect()) == expected
 
 
 def test_odd_vectors_link_with_nothing(spark):
@@ -77,7 +78,8 @@ def test_the_duplicate_query_equals_brute_force(spark, data_dirs):
     table = stored_table(data_dirs["medium"], "embeddings")
     truth = cosine_links(np.array(table["embedding"]), np.array(table["label"]))
     expected = zip(table["vec_id"], map(len, truth), smallest_reachable(table["vec_id"], truth))
-    assert sorted(row[:3] for row in queries.near_duplicate_embeddings(spark, data_dirs["medium"]).collect()) == sorted(expected)
+    found = queries.near_duplicate_embeddings(spark, data_dirs["medium"]).collect()
+    assert sorted(row[:3] for row in found) == sorted(expected)
 
 
 def test_cells_are_visited_by_summed_distance():

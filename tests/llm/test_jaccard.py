@@ -18,10 +18,11 @@ def brute_force(rows: list[tuple], similarity: Similarity) -> list[tuple]:
     for _, text in rows:
         words = tuple((text or "").encode().lower().split())
         sets.append({words[at : at + size] for at in range(max(1, len(words) - size + 1))} if words else set())
-    links = [
-        [n for n, other in enumerate(sets) if n != row and own and 100 * len(own & other) >= similarity.percent * len(own | other)]
-        for row, own in enumerate(sets)
-    ]
+
+    def link(one: set, other: set) -> bool:
+        return one is not other and 100 * len(one & other) >= similarity.percent * len(one | other) > 0
+
+    links = [[n for n, other in enumerate(sets) if link(own, other)] for own in sets]
     ids = [doc_id for doc_id, _ in rows]
     return list(zip(ids, map(len, sets), smallest_reachable(ids, links), map(len, links)))
 
@@ -52,7 +53,7 @@ def test_a_linked_row_is_never_taken_for_isolated(n_common, percent, data):
 def test_a_tile_accumulates_overlaps_over_many_column_blocks():
     draw = np.random.default_rng(0)
     rows = [np.flatnonzero(draw.random(9000) < share) for share in np.linspace(0.8, 1, 30)] + [np.array([-5])]
-    overlap = np.array([[len(np.intersect1d(one, other)) / len(np.union1d(one, other)) for other in rows] for one in rows])
+    overlap = np.array([[len(np.intersect1d(x, y)) / len(np.union1d(x, y)) for y in rows] for x in rows])
     assert (linked_pairs(pa.array(rows), pa.array(rows[4:]), Similarity(4, 85)) == (overlap[:, 4:] >= 0.85)).all()
 
 

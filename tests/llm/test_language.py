@@ -74,7 +74,7 @@ def test_a_tie_is_ambiguous_and_goes_to_the_first_language(spark):
 
 def test_odd_rows_each_get_an_answer(spark):
     rows = [*odd_rows(300_000), (1, "12 + 34 — \U0001f600")]
-    documents = corpus(spark, rows).withColumn("lang", F.when(F.col("doc_id") != 903, (F.col("doc_id") % 2).cast("string")))
+    documents = corpus(spark, rows).withColumn("lang", F.expr("IF(doc_id = 903, NULL, string(doc_id % 2))"))
     found = identify_languages(documents, fit_languages(documents)).collect()
     assert len(found) == len(rows) and all(row["a.b"] == "extra" and 0 <= row.score <= 1 for row in found)
     undetermined = {(row.doc_id, row.score, row.rejected) for row in found if row.lang_pred == "und"}
