@@ -105,7 +105,7 @@ def _training_sample(labelled: DataFrame, per_language: int, max_languages: int)
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
     usable = usable.select("doc_id", "text", F.col("lang").cast("string").alias("lang"))
     sizes = sorted(usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages).collect())
-    rates = [(lang, number, 2 * per_language / size) for number, (lang, size) in enumerate(sizes)]
+    rates = [(lang, number, (2 * per_language + 50) / size) for number, (lang, size) in enumerate(sizes)]
     rates = F.broadcast(labelled.sparkSession.createDataFrame(rates, "lang string, language int, rate double"))
     draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 53)) / (1 << 53)
     thinned = usable.join(rates, "lang").where(draw < F.col("rate")).select("language", "text", draw.alias("draw"))
