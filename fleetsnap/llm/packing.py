@@ -11,7 +11,7 @@ from bisect import bisect_left, insort
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field, replace
 from functools import partial
-from itertools import chain, count
+from itertools import count
 from operator import attrgetter
 from pathlib import Path
 from typing import NamedTuple
@@ -21,17 +21,16 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from fleetsnap.llm.documents import as_bytes, chunks, lengths, map_batches, map_groups, offsets
-from fleetsnap.llm.word_cache import WordCache
+from fleetsnap.llm.documents import map_batches, map_groups
+from fleetsnap.llm.token_ids import TokenEncoder
 from fleetsnap.workspace import stored
 
 _ID = np.dtype("<u4")
 _PIECES = "doc_id bigint, start bigint, doc_tokens bigint, ids binary, sequence_id bigint, offset bigint, open boolean"
 _TASK_SHIFT = 32
 _MERGED = 1 << 31
-_TASKS_PER_MERGE = 32
+_TASKS_PER_MERGE = 8
 _SPACING_PROBE = b" One  word's,\tthen 12\n\nmore. "
 
 
@@ -101,27 +100,6 @@ class BestFitPacker:
         return bisect_left(self.open, len(piece.ids), key=attrgetter("free"))
 
 
-def _encode(tokenizer: Tokenizer, texts: Sequence[bytes]) -> list[bytes]:
-    strings = [text.decode(errors="replace") for text in texts]
-    ids = [encoding.ids for encoding in tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
-    packed = np.fromiter(chain.from_iterable(ids), _ID).tobytes()
-    bounds = (offsets(lengths(ids)) * _ID.itemsize).tolist()
-    return [packed[first:stop] for first, stop in zip(bounds, bounds[1:])]
-
-
-def _tokenized(tokenizer: Tokenizer, end_id: int, batches: Iterator[pa.RecordBatch]) -> Iterator[list[Piece]]:
-    """Whole documents as pieces. A tokenizer that drops white space needs to see each distinct word only once."""
-    encode = partial(_encode, tokenizer)
-    cache = WordCache(encode)
-    by_word = encode([_SPACING_PROBE]) == cache.encode([_SPACING_PROBE.split()])
-    end = np.array([end_id], _ID).tobytes()
-    for chunk in chunks(batches):
-        texts = as_bytes(chunk["text"])
-        encoded = cache.encode([text.split() for text in texts]) if by_word else encode(texts)
-        documents = zip(chunk["doc_id"].to_pylist(), (np.frombuffer(ids + end, _ID) for ids in encoded))
-        yield [Piece(doc_id, 0, len(ids), ids) for doc_id, ids in documents]
-
-
 def _as_columns(windows: Iterable[Window], sequence_ids: Iterator[int], still_open: bool = False) -> Iterator[Sequence]:
     rows = []
     for window, sequence_id in zip(windows, sequence_ids):
@@ -136,12 +114,11 @@ def _as_columns(windows: Iterable[Window], sequence_ids: Iterator[int], still_op
 def _pack_task(
     definition: str, end_id: int, rule: PackingRule, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[Sequence]:
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
     packer, sequence_ids = BestFitPacker(rule), count(TaskContext.get().partitionId() << _TASK_SHIFT)
-    for documents in _tokenized(tokenizer, end_id, batches):
-        yield from _as_columns(packer.pack(documents), sequence_ids)
+    end = np.array([end_id], _ID).tobytes()
+    for chunk, encoded in TokenEncoder(definition).encode(batches):
+        documents = zip(chunk["doc_id"].to_pylist(), (np.frombuffer(ids + end, _ID) for ids in encoded))
+        yield from _as_columns(packer.pack(Piece(doc_id, 0, len(ids), ids) for doc_id, ids in documents), sequence_ids)
     yield from _as_columns(packer.open, sequence_ids, still_open=True)
 
 

@@ -1,9 +1,11 @@
 from __future__ import annotations
 
+import random
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -11,7 +13,7 @@ from tokenizers import Tokenizer
 
 from fleetsnap.llm import queries
 from fleetsnap.llm.packing import BestFitPacker, PackingRule, Piece, merge_leftovers, pack, sequences
-from fleetsnap.llm.word_cache import WordCache
+from fleetsnap.llm.token_ids import TokenEncoder
 from tests.llm.corpora import corpus, odd_rows, stored_table
 
 
@@ -57,11 +59,14 @@ def test_space_stays_bounded_no_id_is_lost_and_only_one_window_is_short(sizes, o
     assert all(window.free >= 0 for window in closed) and sum(window.free > max_gap for window in closed) <= 1
 
 
-def test_a_full_word_cache_starts_afresh():
-    asked = []
-    cache = WordCache(lambda words: asked.extend(words) or [word.upper() for word in words], max_bytes=200)
-    assert [cache.encode([words]) for words in ([b"a", b"a"], [b"a", b"b"], [b"a"])] == [[b"AA"], [b"AB"], [b"A"]]
-    assert asked == [b"a", b"b", b"a"]
+def test_encoding_by_word_gives_the_tokenizer_s_own_ids(tokenizer_dir):
+    definition = (tokenizer_dir / queries.WORD_TOKENIZER).read_text(encoding="utf-8")
+    tokenizer, encoder, draw = Tokenizer.from_str(definition), TokenEncoder(definition), random.Random(0)
+    symbols = [*map(chr, range(0x600)), *[" ", "a", "s", "'", ".", "'ll", "<|endoftext|>", "\u2003", "語"] * 100]
+    texts = ["".join(draw.choices(symbols, k=draw.randrange(30))) for _ in range(5000)]
+    found = [ids for _, own in encoder.encode([pa.record_batch({"text": texts})]) for ids in own]
+    expected = [encoding.ids for encoding in tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert encoder.by_word and [np.frombuffer(ids, "<u4").tolist() for ids in found] == expected
 
 
 @pytest.mark.parametrize("name", [queries.WORD_TOKENIZER, "byte_bpe_50k.json"])
@@ -90,6 +95,10 @@ def test_an_empty_table_has_no_pieces(spark, tokenizer_dir):
     assert queries.packing_layout(corpus(spark, [])).count() == 0
 
 
+def test_a_null_text_is_just_the_end_id(spark, tokenizer_dir):
+    assert queries.packing_layout(corpus(spark, [(7, None)])).first()[:5] == (7, 0, 1, zlib.crc32(b"\2\0\0\0"), 1)
+
+
 def test_the_query_checksums_the_right_ids_and_pads_little(spark, data_dirs, tokenizer_dir):
     documents = stored_table(data_dirs["medium"], "documents")
     tokenizer = Tokenizer.from_file(str(tokenizer_dir / queries.WORD_TOKENIZER))
