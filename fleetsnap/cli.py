@@ -210,7 +210,7 @@ def _parser() -> ArgumentParser:
     export = command("export", _export, tables, tree, mounts, log)
     days = export.add_mutually_exclusive_group()
     days.add_argument("--date", type=date.fromisoformat, help="day to save; by default today in UTC")
-    days.add_argument("--backfill", action="store_true", help="save every day in status_docs, replacing no file")
+    days.add_argument("--backfill", action="store_true", help="add what earlier days lack as well")
     export.add_argument("--cluster", action="append", metavar="NAME", help="cluster to save; by default all")
 
     from_json = command("export-landed", _export_landed, landed, tree, mounts, log)

@@ -131,14 +131,14 @@ def _inspect(details: Sequence[str], storage: _Storage, location: str | None) ->
     return found
 
 
-def _write(replace: bool, storage: _Storage, location: str | None, content: bytes | None) -> None:
+def _write(storage: _Storage, location: str | None, content: bytes | None, replace: bool) -> None:
     if content is None:
         raise FileNotFoundError("there is no such source file")
     if replace or storage.info(location) is None:
         storage.write(location, [content])
 
 
-def _copy(replace: bool, storage: _Storage, location: str | None, origin: str | None) -> None:
+def _copy(storage: _Storage, location: str | None, origin: str | None, replace: bool) -> None:
     if replace or storage.info(location) is None:
         storage.write(location, storage.chunks(origin))
 
@@ -205,14 +205,17 @@ def inspect_files(rows: DataFrame, details: Sequence[str], strict: bool) -> Data
     return inspected.drop(*unwanted)
 
 
-def write_files(rows: DataFrame, replace: bool) -> DataFrame:
-    """Write ``content`` to ``location``, in the task that holds the row. Lazy; adds ``error``, null on success."""
-    return _for_each(rows, partial(_write, replace), ["location", "content"], "error string")
+def write_files(rows: DataFrame) -> DataFrame:
+    """Write ``content`` to ``location``, in the task that holds the row. Lazy; adds ``error``, null on success.
+
+    Where ``replace`` is false, a file that is there already stays as it is. That holds for ``copy_files`` too.
+    """
+    return _for_each(rows, _write, ["location", "content", "replace"], "error string")
 
 
-def copy_files(rows: DataFrame, replace: bool) -> DataFrame:
+def copy_files(rows: DataFrame) -> DataFrame:
     """Stream the file at ``origin`` to ``location``; the bytes never enter a row. Lazy; adds ``error``."""
-    return _for_each(spread(rows, "location"), partial(_copy, replace), ["location", "origin"], "error string")
+    return _for_each(spread(rows, "location"), _copy, ["location", "origin", "replace"], "error string")
 
 
 def is_folder(location: str) -> bool:

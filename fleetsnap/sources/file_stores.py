@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetsnap.functions.dates import utc_today
 from fleetsnap.functions.paths import folder_columns
 from fleetsnap.functions.text import joined
 from fleetsnap.operators.keyed import lookup, only_wanted, spread, with_demand
@@ -130,8 +132,8 @@ class RealFiles(FileStore):
         return lookup(rows, files.select(F.col("path").alias(column), *facts), column)
 
     def copy(self, plan: DataFrame, target: FileTree) -> DataFrame:
-        ends = {"origin": self.locate(F.col("source_uri")), "location": target.locate(F.col("path"))}
-        return checkpoint(file_io.copy_files(plan.withColumns(ends), target.replace))
+        ends = {"origin": self.locate(F.col("source_uri")), **target.destination(F.col("path"))}
+        return checkpoint(file_io.copy_files(plan.withColumns(ends)))
 
 
 class MountedFiles(RealFiles):
@@ -156,18 +158,31 @@ class FileTree(RealFiles, BackupStore):
 
     Their paths start with ``root`` instead, if that is given: the name under which the clusters see the folder.
     A read error stops the job, since a backup that is briefly unreachable must not be reported as missing.
-    Unless ``replace`` is set, writing to a path that holds a file succeeds and leaves that file as it is.
+    Writing to an existing file in a folder dated before ``frozen_before`` succeeds and leaves that file as it is.
     """
 
     strict = True
 
-    def __init__(self, spark: SparkSession, location: str, root: str | None = None, replace: bool = True) -> None:
+    def __init__(
+        self, spark: SparkSession, location: str, root: str | None = None, frozen_before: date | None = None
+    ) -> None:
         self.spark = spark
-        self.replace = replace
+        self.frozen_before = frozen_before
         self.location = qualified(spark, location).rstrip("/")
         default_root = location if location.startswith("/") else self.location
         self.root = (default_root if root is None else root).rstrip("/")
 
+    def with_past_frozen(self) -> FileTree:
+        """The same tree, in which no file of a day before today is replaced. Sources have only today's bytes."""
+        return FileTree(self.spark, self.location, self.root, utc_today())
+
+    def destination(self, path: Column) -> dict[str, Column]:
+        """The ``location`` at which to write ``path``, and whether to ``replace`` a file there."""
+        frozen = F.lit(False)
+        if self.frozen_before is not None:
+            frozen = (folder_columns(self.root, path)["snapshot_date"] < self.frozen_before).eqNullSafe(True)
+        return {"location": self.locate(path), "replace": ~frozen}
+
     def exists(self) -> bool:
         return file_io.is_folder(self.location)
 
@@ -193,8 +208,8 @@ class FileTree(RealFiles, BackupStore):
 
     def write_in_place(self, files: DataFrame) -> DataFrame:
         """Like ``write``, for rows that are shared out among tasks already."""
-        located = {"location": self.locate(F.col("path")), "content": F.col("content").cast("binary")}
-        return checkpoint(file_io.write_files(files.withColumns(located), self.replace))
+        located = {**self.destination(F.col("path")), "content": F.col("content").cast("binary")}
+        return checkpoint(file_io.write_files(files.withColumns(located)))
 
 
 def require_written(receipts: DataFrame) -> None:

@@ -102,7 +102,7 @@ def test_files_that_lose_their_path_are_reported(spark, fleet):
     ]
 
 
-def test_earlier_days_keep_their_bytes_through_a_default_export_and_a_backfill(spark, fleet):
+def test_earlier_days_keep_their_bytes_through_later_exports(spark, fleet):
     fleet.export(run_date=DAY)
     before, today = fleet.files(), utc_today()
     write_files(fleet.folder / "store", {"one/a.jar": b"rebuilt"})
@@ -110,6 +110,8 @@ def test_earlier_days_keep_their_bytes_through_a_default_export_and_a_backfill(s
     fleet.export(fleet.documents.union(fetched_today))
     assert fleet.files().keys() - before.keys() == {f"Team_A/{today}/Team_A.json", f"Team_A/{today}/a.jar"}
     fleet.backfill()
+    old_request = table(spark, "export_requests", [(1, at(), ["Team A"])])
+    serve_requests(old_request, fleet.clusters, fleet.documents, fleet.sources, fleet.tree)
     assert before.items() < fleet.files().items() and fleet.files()["Team_A/2024-03-02/a.jar"] == b"rebuilt"
 
 

@@ -60,6 +60,13 @@ def test_from_landed_json_through_restore_and_later_polls_to_completed(spark, tm
     assert logged.select("load_id", "source_cluster", "target_cluster", "import_date").distinct().count() == 1
 
 
+def test_landed_lines_are_loaded_as_a_table(spark, tmp_path):
+    line = {"doc_id": 1, "cluster_id": "c", "snapshot_date": "2024-03-01", "fetched_at": "2024-03-01T00:00:00Z"}
+    write_files(tmp_path / "in", {"1.json": json.dumps(line).encode()})
+    main(["load-documents", f"--documents={tmp_path}/in", f"--quarantine={tmp_path}/bad", f"--output={tmp_path}/out"])
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out"), "cluster_id", "fetched_at") == [("c", at())]
+
+
 def test_a_query_result_can_be_written_whole(spark, data_dirs, tmp_path):
     main(["query", "name_collisions", "--tables", data_dirs["awkward"], "--output", f"{tmp_path}/result"])
     assert rows_of(spark.read.parquet(f"{tmp_path}/result"), "slug") == [("a_b",)] * 3
