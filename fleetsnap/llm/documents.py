@@ -79,7 +79,9 @@ def map_batches(rows: DataFrame, task: Task, schema: str | StructType) -> DataFr
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (as_batch(columns, arrow_schema) for columns in task(batches) if len(columns[0]))
+        yield from (as_batch(columns, arrow_schema) for columns in task(batches) if len(columns[0]))
+        # The worker process outlives the task, and may sit idle beside busy ones.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 
@@ -130,7 +132,7 @@ def chunks(
 
 def as_bytes(texts: pa.Array | pa.ChunkedArray) -> list[bytes]:
     """Texts as UTF-8, with null as empty. ``bytes.split`` then cuts at ASCII white space only."""
-    return texts.cast(pa.binary()).fill_null(b"").to_pylist()
+    return texts.cast(pa.binary()).fill_null(b"").to_numpy(zero_copy_only=False).tolist()
 
 
 def as_strings(texts: pa.Array) -> list[str]:
