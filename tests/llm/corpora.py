@@ -43,7 +43,7 @@ def odd_rows(long_words: int = 30_000) -> list[tuple]:
         (906, " ".join(prose(906, 120))),
         (906, " ".join(prose(907, 120))),
         (None, " ".join(prose(906, 120))),
-        (908, "日本語 \U0001f600 nul\x00 \x1c\x85 İΣ"),
+        (908, "日本語\xa0\U0001f600 nul\x00 \x1c\x85 İΣ"),
     ]
 
 

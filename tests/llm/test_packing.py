@@ -71,7 +71,7 @@ def test_encoding_by_word_gives_the_tokenizer_s_own_ids(tokenizer_dir):
 
 @pytest.mark.parametrize("name", [queries.WORD_TOKENIZER, "byte_bpe_50k.json"])
 def test_odd_rows_are_packed_whole(spark, tokenizer_dir, name):
-    rows = [*odd_rows(5000), (1, "a<|endoftext|>b <|startoftext|> e ́ ΟΔΟΣ it 's")]
+    rows = [*odd_rows(5000), (1, "a<|endoftext|>b <|startoftext|> e \u0301 ΟΔΟΣ it 's")]
     tokenizer = Tokenizer.from_file(str(tokenizer_dir / name))
     packed = pack(corpus(spark, rows), str(tokenizer_dir / name), 2, PackingRule(64, 3, 2))
     pieces = packed.collect()
