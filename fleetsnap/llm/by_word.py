@@ -2,21 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from fleetsnap.llm.documents import chunks
+from fleetsnap.llm.documents import as_bytes, chunks
 
 _BATCH_BYTES = 40 << 20
 _WORD_BYTES_AT_ONCE = 1 << 19
 
 
+def in_chunks(encode: Callable[[list[bytes]], Iterable[bytes]], words: pa.Array) -> pa.BinaryArray:
+    """The codes of ``words``, of which only so many at a time become Python objects."""
+    parts = chunks([pa.record_batch({"text": words})], size=_WORD_BYTES_AT_ONCE)
+    return pa.chunked_array([list(encode(as_bytes(part["text"]))) for part in parts], pa.binary()).combine_chunks()
+
+
 def encode_by_word(
     batches: Iterator[pa.RecordBatch],
     split: Callable[[pa.Array], pa.ListArray],
-    encode: Callable[[list[bytes]], list[bytes]],
+    encode: Callable[[pa.BinaryArray], pa.BinaryArray],
 ) -> Iterator[tuple[pa.RecordBatch, pa.BinaryArray]]:
     """Chunks of documents, each with the joined codes of the words that ``split`` finds in its texts."""
     for batch in chunks(batches, size=_BATCH_BYTES):
@@ -24,9 +30,7 @@ def encode_by_word(
         words = [split(part["text"].fill_null("")) for part in parts]
         bounds = [own.offsets for own in words]
         words = pa.chunked_array([own.values.cast(pa.binary()) for own in words]).dictionary_encode().combine_chunks()
-        distinct = chunks([pa.record_batch({"text": words.dictionary})], size=_WORD_BYTES_AT_ONCE)
-        codes = [pa.array(encode(own["text"].to_pylist()), pa.binary()) for own in distinct]
-        codes, done = pa.chunked_array(codes, pa.binary()).combine_chunks(), 0
+        codes, done = encode(words.dictionary), 0
         for part, own in zip(parts, bounds):
             numbers = words.indices.slice(done, own[-1].as_py())
             done += len(numbers)

@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-import re
 import string
 import struct
 from collections.abc import Iterator, Sequence
-from functools import lru_cache
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from fleetsnap.llm.by_word import encode_by_word
-from fleetsnap.llm.documents import as_strings, chunks
+from fleetsnap.llm.by_word import encode_by_word, in_chunks
+from fleetsnap.llm.documents import as_bytes, chunks
 
 # Latin, Greek and Cyrillic, in which no letter combines with the next one.
 _SIMPLE_SCRIPTS = range(0x530)
@@ -37,10 +35,11 @@ class TokenEncoder:
         self._tokenizer.no_padding()
         self._model = self._tokenizer.model
         self._spelling = dict(self._letter_spellings())
-        letters = re.escape("".join(map(chr, self._spelling)))
-        self._plain_word = re.compile(f"([{letters}]+)([{re.escape(string.punctuation)}]*)" if letters else "(?!)")
-        self._punctuation_ids = lru_cache(1024)(self._text_ids)
-        self.by_word = self._text_ids(_PROBE) == b"".join(self._word_ids(_PROBE.encode().split()))
+        self._letters = "".join(map(chr, self._spelling))
+        self._plain_stem = f"^[{self._letters}]+$" if self._letters else r"[^\s\S]"
+        self._folds_case = string.ascii_uppercase.translate(self._spelling) == string.ascii_lowercase
+        by_word = self._word_ids(pa.array(_PROBE.encode().split()))
+        self.by_word = self._text_ids([_PROBE.encode()]) == [b"".join(by_word.to_pylist())]
 
     def _letter_spellings(self) -> Iterator[tuple[int, str]]:
         """How the model sees each letter that splits no word. None, if a plain word could hold an added token."""
@@ -54,22 +53,28 @@ class TokenEncoder:
             if len(parts) == 1 and parts[0][0].startswith("a") and parts[0][0].endswith("a"):
                 yield ord(letter), parts[0][0][1:-1]
 
-    def _text_ids(self, text: str) -> bytes:
-        return _packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
+    def _text_ids(self, texts: Sequence[bytes]) -> list[bytes]:
+        strings = (text.decode(errors="replace") for text in texts)
+        return [_packed(self._tokenizer.encode(text, add_special_tokens=False).ids) for text in strings]
 
-    def _word_ids(self, words: Sequence[bytes]) -> list[bytes]:
-        found = []
-        for word in (word.decode(errors="replace") for word in words):
-            if plain := self._plain_word.fullmatch(word):
-                tokens = self._model.tokenize(plain[1].translate(self._spelling))
-                found.append(_packed([token.id for token in tokens]) + self._punctuation_ids(plain[2]))
-            else:
-                found.append(self._text_ids(word))
-        return found
+    def _stem_ids(self, stems: Sequence[bytes]) -> list[bytes]:
+        tokenize, spelling = self._model.tokenize, self._spelling
+        return [_packed([token.id for token in tokenize(stem.decode().translate(spelling))]) for stem in stems]
+
+    def _word_ids(self, words: pa.BinaryArray) -> pa.BinaryArray:
+        """A word is a plain stem and the punctuation after it, or else has no stem. Each part is encoded once."""
+        words = words.view(pa.string())
+        stems = pc.ascii_rtrim(words, string.punctuation)
+        is_plain = pc.match_substring_regex(stems, self._plain_stem)
+        rests = pc.replace_with_mask(words, is_plain, pc.utf8_ltrim(words.filter(is_plain), self._letters))
+        stems = pc.if_else(is_plain, pc.ascii_lower(stems) if self._folds_case else stems, "")
+        parts = ((self._stem_ids, stems.dictionary_encode()), (self._text_ids, rests.dictionary_encode()))
+        ids = (in_chunks(encode, part.dictionary).take(part.indices) for encode, part in parts)
+        return pc.binary_join_element_wise(*ids, b"")
 
     def encode(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
         """Chunks of documents, each with the ids of its texts."""
         if self.by_word:
             encoded = encode_by_word(batches, pc.ascii_split_whitespace, self._word_ids)
             return ((chunk, ids.to_pylist()) for chunk, ids in encoded)
-        return ((chunk, list(map(self._text_ids, as_strings(chunk["text"])))) for chunk in chunks(batches))
+        return ((chunk, self._text_ids(as_bytes(chunk["text"]))) for chunk in chunks(batches))

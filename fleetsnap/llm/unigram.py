@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
-from fleetsnap.llm.by_word import encode_by_word
+from fleetsnap.llm.by_word import encode_by_word, in_chunks
 from fleetsnap.llm.documents import annotate, as_bytes, extended, lengths, map_batches, offsets, ranges, unwrap, wrap
 from fleetsnap.llm.double_array import DoubleArrayTrie
 from fleetsnap.llm.hashing import differs_from_previous
@@ -141,7 +141,7 @@ def _best_path(starts: np.ndarray, ends: np.ndarray, scores: np.ndarray, size: i
 
 
 def _encode(model: UnigramModel, batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
-    for chunk, encoded in encode_by_word(batches, model.words, model.segment):
+    for chunk, encoded in encode_by_word(batches, model.words, partial(in_chunks, model.segment)):
         packed = encoded.to_pylist()
         bounds, ids = offsets(lengths(packed) // 4), np.frombuffer(b"".join(packed), np.int32)
         yield [*chunk.columns, pa.ListArray.from_arrays(bounds, ids, mask=chunk["text"].is_null())]
