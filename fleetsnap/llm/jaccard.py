@@ -115,12 +115,13 @@ def _prefixes(nodes: DataFrame, percent: int) -> DataFrame:
 
     With columns ordered by rarity, two linked rows share one that is in the larger row's ``prefix`` and among the first
     ``n_indexed`` of the smaller row's. A column's leader is its first row, and a row joins whoever leads most of it.
+    Failing that, it joins the leader of its commonest prefix column, so that no crowded column pairs up single rows.
     """
     entries = nodes.select("node", "n_shingles", F.explode("shingles").alias("shingle"))
     columns = entries.groupBy("shingle").agg(F.count("*").alias("n_rows"), F.min("node").alias("leader"))
     shared = lookup(entries, columns.where(F.col("n_rows") > 1), "shingle", "inner").repartition("node")
     rows = shared.groupBy("node", "n_shingles").agg(
-        F.sort_array(F.collect_list(F.struct("n_rows", "shingle")))["shingle"].alias("shared"),
+        F.sort_array(F.collect_list(F.struct("n_rows", "shingle", "leader"))).alias("shared"),
         F.sort_array(F.collect_list("leader")).alias("leaders"),
     )
     size, n_shared = F.col("n_shingles"), F.size("shared")
@@ -134,8 +135,8 @@ def _prefixes(nodes: DataFrame, percent: int) -> DataFrame:
     return rows.where(all_but(100) > 0).select(
         "node",
         "n_shingles",
-        F.when(leads_most, median).otherwise(F.col("node")).alias("family"),
-        F.slice("shared", 1, all_but(100)).alias("prefix"),
+        F.when(leads_most, median).otherwise(F.get("shared", all_but(100) - 1)["leader"]).alias("family"),
+        F.slice("shared.shingle", 1, all_but(100)).alias("prefix"),
         all_but(100 + percent, factor=2).alias("n_indexed"),
     )
 
