@@ -1,6 +1,6 @@
 """Removing every passage of so many words that occurs twice, with Aho-Corasick automata of the recurring phrases.
 
-1. Propose. Equal windows have the same anchor, their smallest short n-gram. Only about one n-gram in thirteen is an
+1. Propose. Equal windows have the same anchor, their smallest short n-gram. Only about one n-gram in ten is an
    anchor, and windows whose anchor occurs once in the corpus are ruled out. The others form candidate passages.
 2. Confirm. Equal passages are merged, and all windows of the distinct ones are counted. Each run of recurring windows
    is tiled with phrases one window long.
@@ -13,7 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import chain
+from itertools import chain, pairwise
 
 import ahocorasick
 import numpy as np
@@ -26,85 +26,79 @@ from fleetsnap.llm.documents import (
     KEY_SCHEMA,
     as_bytes,
     chunks,
-    even_ranges,
     extended,
     keyed,
     lengths,
     map_batches,
     map_groups,
     merged_spans,
-    offsets,
     outside,
-    ranges,
-    repeat_keys,
     unwrap,
     wrap,
 )
-from fleetsnap.llm.hashing import differs_from_previous, digests, fingerprints, window_hashes, window_minima
+from fleetsnap.llm.hashing import differs_from_previous, digests, window_hashes, window_minima
 from fleetsnap.llm.lone import lone_positions, read_positions
+from fleetsnap.llm.words import Words
 from fleetsnap.operators.keyed import lookup
 from fleetsnap.workspace import stored
 
-# An automaton takes about eighty bytes of memory for each byte of its phrases.
-_AUTOMATON_BYTES = 1 << 20
+# An automaton has one node of about eighty bytes for each word of its phrases, and tries a node's edges one by one.
+_AUTOMATON_WORDS = 1 << 17
+_SYMBOL_BITS = 5
 _RESULTS = "n_words bigint, removed array<struct<start: bigint, end: bigint>>, kept_text binary"
 
 
-def _anchors(words: Sequence[bytes], width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every short n-gram, and for every window the smallest of those inside it."""
-    gram = max(1, width // 3)
-    hashes = window_hashes(fingerprints(words), gram).view(np.int64)
-    return hashes, window_minima(hashes, width - gram + 1)
+class _Anchors:
+    """The windows of some texts, in runs that share a text and an anchor."""
+
+    def __init__(self, texts: pa.Array, width: int):
+        self.words, gram = Words(as_bytes(texts)), max(1, width // 2)
+        self.grams = window_hashes(self.words.sketches(), gram).view(np.int64)
+        texts, windows = self.words.windows(width)
+        anchors = window_minima(self.grams, width - gram + 1)[windows]
+        opens = differs_from_previous(anchors) | differs_from_previous(texts)
+        self.text, self.anchor = texts[opens], anchors[opens]
+        self.first, self.last = windows[opens], windows[np.roll(opens, -1)]
+        self.first_run = np.searchsorted(self.text, np.arange(len(self.words.bounds) - 1))
 
 
 def _mark_anchors(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
     for chunk in chunks(batches):
-        by_window = (_anchors(text.split(), width)[1] for text in as_bytes(chunk["text"]))
-        runs = [anchors[differs_from_previous(anchors)] for anchors in by_window]
-        counts = lengths(runs)
-        yield [*repeat_keys(chunk, counts), ranges(0 * counts, counts), np.concatenate(runs)]
+        runs = _Anchors(chunk["text"], width)
+        positions = np.arange(len(runs.text)) - runs.first_run[runs.text]
+        yield [*chunk.select(KEY).take(runs.text).columns, positions, runs.anchor]
 
 
 def _propose(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
     for chunk in chunks(batches):
-        passages = []
-        for text, lone in zip(as_bytes(chunk["text"]), read_positions(chunk["lone"])):
-            words = text.split()
-            hashes, anchors = _anchors(words, width)
-            shared = np.ones(len(anchors), bool)
-            shared[lone] = False
-            candidate = shared[np.cumsum(differs_from_previous(anchors)) - 1]
-            # A text that loops can repeat a window inside one run, whose anchor was then counted once.
-            hashes = np.sort(hashes)
-            if len(looping := hashes[~differs_from_previous(hashes)]):
-                candidate |= np.isin(anchors, looping)
-            starts = np.flatnonzero(candidate)
-            runs = merged_spans(starts, starts + 1)
-            passages.append([b" ".join(words[first : stop - 1 + width]) for first, stop in runs])
-        yield [*repeat_keys(chunk, lengths(passages), ["shard"]), list(chain.from_iterable(passages))]
-
-
-def _window_bounds(passage: bytes, width: int) -> tuple[np.ndarray, np.ndarray]:
-    word_starts = offsets(lengths(passage.split()) + 1)
-    return word_starts[:-width], word_starts[width:] - 1
+        runs, lone = _Anchors(chunk["text"], width), read_positions(chunk["lone"])
+        # A text that loops can repeat a window inside one run, whose anchor was then counted once.
+        grams = np.sort(runs.grams)
+        may_loop = np.isin(runs.anchor, grams[~differs_from_previous(grams)])
+        is_shared = np.ones(len(runs.text), bool)
+        is_shared[np.concatenate(lone) + np.repeat(runs.first_run, lengths(lone))] = False
+        kept = np.flatnonzero(is_shared | may_loop)
+        opens = differs_from_previous(kept - np.arange(len(kept))) | differs_from_previous(runs.text[kept])
+        passages = map(runs.words.joined, runs.first[kept[opens]], runs.last[kept[np.roll(opens, -1)]] + width)
+        yield chunk["shard"].take(runs.text[kept[opens]]), list(passages)
 
 
 def _mark_windows(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
     for chunk in chunks(batches, "passage"):
-        windows = [digests(passage, *_window_bounds(passage, width)) for passage in as_bytes(chunk["passage"])]
-        counts = lengths(windows)
-        yield [*repeat_keys(chunk, counts, ["passage_id"]), ranges(0 * counts, counts), *np.concatenate(windows).T]
+        words = Words(as_bytes(chunk["passage"]))
+        passages, windows = words.windows(width)
+        found = digests(words.spaced, words.starts[windows], words.starts[windows + width])
+        yield [chunk["passage_id"].take(passages), windows - words.bounds[passages], *found.T]
 
 
 def _tile(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
     for chunk in chunks(batches, "passage"):
-        phrases = []
-        for passage, lone in zip(as_bytes(chunk["passage"]), read_positions(chunk["lone"])):
-            starts, ends = _window_bounds(passage, width)
-            recurring = np.delete(np.arange(len(starts)), lone)
-            runs = merged_spans(recurring, recurring + 1)
+        words, phrases = Words(as_bytes(chunk["passage"])), []
+        for (begin, end), lone in zip(pairwise(words.bounds.tolist()), read_positions(chunk["lone"])):
+            gaps = pairwise([begin - 1, *(begin + lone).tolist(), end - width + 1])
+            runs = ((before + 1, after) for before, after in gaps if before + 1 < after)
             tiles = {window for first, stop in runs for window in (*range(first, stop, width), stop - 1)}
-            phrases.append(sorted({passage[starts[window] : ends[window]] for window in tiles}))
+            phrases.append(sorted({words.joined(window, window + width) for window in tiles}))
         yield chunk["route"], phrases
 
 
@@ -129,31 +123,34 @@ def _confirmed_phrases(candidates: DataFrame, width: int) -> DataFrame:
     return stored(lookup(routes, phrases.where(F.size("phrases") > 0), "route", "inner").drop("route"))
 
 
-def _match_ends(phrases: Sequence[bytes], texts: Sequence[bytes]) -> list[list[int]]:
-    """For each single-spaced text, the byte at which each occurrence of a phrase ends."""
-    automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
-    for phrase in phrases:
-        automaton.add_word(f" {phrase.decode('latin-1')} ")
+def _symbols(words: Words) -> str:
+    return (words.sketches() >> np.uint64(64 - _SYMBOL_BITS) | np.uint64(64)).astype(np.uint8).tobytes().decode()
+
+
+def _occurrences(phrases: Sequence[bytes], words: Words, symbols: str, width: int) -> list[int]:
+    """The first word of every occurrence. The automaton reads a symbol per word, and each hit is checked in full."""
+    automaton, spelled, wanted = ahocorasick.Automaton(ahocorasick.STORE_LENGTH), _symbols(Words(phrases)), set(phrases)
+    for first in range(0, len(spelled), width):
+        automaton.add_word(spelled[first : first + width])
     automaton.make_automaton()
-    return [[last - 1 for last, _ in automaton.iter(f" {text.decode('latin-1')} ")] for text in texts]
+    hits = (last + 1 - width for last, _ in automaton.iter(symbols))
+    return [first for first in hits if words.joined(first, first + width) in wanted]
 
 
 def _locate(width: int, shard: pa.Table, routed: pa.Table) -> Iterator[Sequence]:
-    texts = [b" ".join(text.split()) for text in as_bytes(shard["text"])]
-    phrases = sorted(set(chain.from_iterable(routed["phrases"].to_pylist())))
-    automata = even_ranges(lengths(phrases), _AUTOMATON_BYTES)
-    n_words, removed, kept = [], [], []
-    for text, *found in zip(texts, *(_match_ends(phrases[first:stop], texts) for first, stop in automata)):
-        n_words.append(text.count(b" ") + bool(text))
-        spans = []
-        if any(found):
-            words = text.split()
-            ends = np.searchsorted(offsets(lengths(words) + 1), list(chain.from_iterable(found)))
-            spans = merged_spans(ends - width, ends)
-            text = b" ".join(chain.from_iterable(outside(words, spans)))
-        removed.append(spans)
-        kept.append(text)
-    yield [*(column.combine_chunks() for column in shard.columns), n_words, removed, kept]
+    words, phrases = Words(as_bytes(shard["text"])), sorted(set(chain.from_iterable(routed["phrases"].to_pylist())))
+    symbols, per_automaton = _symbols(words), math.ceil(_AUTOMATON_WORDS / width)
+    recurs = np.zeros(len(symbols), bool)
+    for first in range(0, len(phrases), per_automaton):
+        recurs[_occurrences(phrases[first : first + per_automaton], words, symbols, width)] = True
+    removed, kept = [], []
+    for begin, end in pairwise(words.bounds.tolist()):
+        # An occurrence that runs on into the next document is none.
+        starts = np.flatnonzero(recurs[begin : max(begin, end - width + 1)])
+        removed.append(merged_spans(starts, starts + width) if len(starts) else [])
+        parts = outside(range(begin, end), removed[-1])
+        kept.append(b" ".join(words.joined(part.start, part.stop) for part in parts if part))
+    yield [*(column.combine_chunks() for column in shard.columns), np.diff(words.bounds), removed, kept]
 
 
 def remove_repeated_passages(documents: DataFrame, width: int = 35, shard_bytes: int = 4 << 20) -> DataFrame:
