@@ -31,7 +31,6 @@ _PIECES = "doc_id bigint, start bigint, doc_tokens bigint, ids binary, sequence_
 _TASK_SHIFT = 32
 _MERGED = 1 << 31
 _TASKS_PER_MERGE = 8
-_SPACING_PROBE = b" One  word's,\tthen 12\n\nmore. "
 
 
 @dataclass(frozen=True)

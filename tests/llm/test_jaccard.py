@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -67,19 +68,35 @@ def test_components_and_links_equal_brute_force(spark, similarity, count_links,
     assert Counter(map(tuple, found)) == Counter(row[: 3 + count_links] for row in brute_force(rows, similarity))
 
 
-def test_a_large_group_of_near_copies_needs_tiles_in_proportion_to_its_size(spark, monkeypatch):
-    multiply, n_tiles = jaccard._multiply, []
+@pytest.fixture
+def n_tiles(monkeypatch) -> list[int]:
+    """Gains the number of tiles of each product that the test computes."""
+    multiply, counts = jaccard._multiply, []
 
     def counting(nodes, places, tiles, similarity):
-        n_tiles.append(tiles.count())
+        counts.append(tiles.count())
         return multiply(nodes, places, tiles, similarity)
 
     monkeypatch.setattr(jaccard, "_multiply", counting)
+    return counts
+
+
+def test_a_large_group_of_near_copies_needs_tiles_in_proportion_to_its_size(spark, n_tiles):
     rows = [(n, " ".join(edited(prose(1, 200), n, 1))) for n in range(800)]
     assert {row.component_id for row in jaccard_join(corpus(spark, rows), block_rows=16).collect()} == {0}
     assert sum(n_tiles) <= 2 * 800 / 16
 
 
+def test_documents_assembled_from_shared_passages_are_not_paired_one_by_one(spark, n_tiles):
+    passages = [" ".join(prose(n, 60)) for n in range(16)]
+    rows = list(enumerate(map(" ".join, combinations(passages, 3))))
+    rows += [(1000 + n, " ".join(edited(text.split(), n, 1))) for n, text in rows[::50]]
+    found = jaccard_join(corpus(spark, rows)).collect()
+    assert sorted(found) == [row[:3] for row in brute_force(rows, Similarity())]
+    assert sum(row.doc_id != row.component_id for row in found) == 12
+    assert sum(n_tiles) < len(rows)
+
+
 def test_one_document_of_each_group_stays(spark):
     documents = corpus(spark, [*odd_rows(100), (1, "One"), (2, "one \n")])
     kept = drop_near_duplicates(documents)
