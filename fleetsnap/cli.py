@@ -44,7 +44,7 @@ def _existing(tree: FileTree, contents: str) -> FileTree:
 
 
 def _existing_tree(spark: SparkSession, args: Namespace) -> FileTree:
-    return _existing(FileTree(spark, args.tree, args.root), "backup tree")
+    return _existing(FileTree(spark, args.tree, args.root, link_copies=args.link_copies), "backup tree")
 
 
 def _index(spark: SparkSession, args: Namespace) -> ReuseIndex | None:
@@ -64,7 +64,7 @@ def _problems(export: Export, args: Namespace) -> DataFrame:
 
 def _export(spark: SparkSession, args: Namespace) -> DataFrame:
     """Save a day's library lists and files into the backup tree; prints what could not be saved."""
-    tables, tree = Tables(spark, args.tables), FileTree(spark, args.tree, args.root)
+    tables, tree = Tables(spark, args.tables), FileTree(spark, args.tree, args.root, link_copies=args.link_copies)
     inputs = tables.read("clusters"), tables.read("status_docs"), MountedFiles(dict(args.mount)), tree
     run = backfill_clusters if args.backfill else partial(export_clusters, run_date=args.date)
     return _problems(run(*inputs, names=args.cluster, log=_log(spark, args, "export_date")), args)
@@ -76,7 +76,7 @@ def _export_landed(spark: SparkSession, args: Namespace) -> DataFrame:
         _existing(FileTree(spark, args.listings), "landed listings"),
         _existing(FileTree(spark, args.documents), "landed documents"),
         MountedFiles(dict(args.mount)),
-        FileTree(spark, args.tree, args.root),
+        FileTree(spark, args.tree, args.root, link_copies=args.link_copies),
         args.quarantine,
         args.date,
         _log(spark, args, "export_date"),
@@ -87,7 +87,7 @@ def _export_landed(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _export_changes(spark: SparkSession, args: Namespace) -> DataFrame:
     """Save every cluster's latest list, copying only the files that changed since its previous backup."""
-    tables, tree = Tables(spark, args.tables), FileTree(spark, args.tree, args.root)
+    tables, tree = Tables(spark, args.tables), FileTree(spark, args.tree, args.root, link_copies=args.link_copies)
     sources, index = MountedFiles(dict(args.mount)), _index(spark, args)
     clusters, documents = tables.read("clusters"), tables.read("status_docs")
     failures = Table(spark, args.failures, FAILURES_SCHEMA)
@@ -187,6 +187,9 @@ def _parser() -> ArgumentParser:
     tables.add_argument("--tables", required=True, help="folder with the input tables")
     tree.add_argument("--tree", required=True, help="location of the backup tree")
     tree.add_argument("--root", help="path under which the clusters see the tree, if not its location")
+    tree.add_argument(
+        "--no-links", dest="link_copies", action="store_false", help="store every copy apart, without hard links"
+    )
     mounts.add_argument(
         "--mount", type=_mount, action="append", default=[], metavar="PREFIX=LOCATION", help="where such URIs are found"
     )

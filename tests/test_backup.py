@@ -282,3 +282,24 @@ def test_every_copy_can_be_rebuilt_from_the_deduplicated_store(spark, fleet):
     copies = {f"/backup/{name}": content for name, content in fleet.files().items() if not name.endswith(".json")}
     assert {path: Path(content_path).read_bytes() for path, content_path in index} == copies
     assert sorted(files_in(fleet.folder / "contents").values()) == sorted(set(copies.values()))
+
+
+def backfill_one_file(fleet, n_days, tree):
+    documents = table(tree.spark, "status_docs", [document(day, "c1", LISTED[:1], day) for day in range(n_days)])
+    assert backfill_clusters(fleet.clusters, documents, fleet.sources, tree).problems().isEmpty()
+    copies = sorted((fleet.folder / "tree").rglob("a.jar"))
+    assert [copy.read_bytes() for copy in copies] == [b"first"] * n_days
+    return documents, copies
+
+
+def test_copies_of_one_file_share_disk_space_and_a_rerun_changes_only_its_day(fleet):
+    documents, copies = backfill_one_file(fleet, 20, fleet.tree)
+    assert len({copy.stat().st_ino for copy in copies}) == 2
+    write_files(fleet.folder / "store", {"one/a.jar": b"rebuilt"})
+    fleet.export(documents, run_date=DAY)
+    assert [copy.read_bytes() for copy in copies] == [b"rebuilt"] + [b"first"] * 19
+
+
+def test_a_tree_can_keep_every_copy_apart(spark, fleet):
+    _, copies = backfill_one_file(fleet, 6, FileTree(spark, str(fleet.folder / "tree"), "/backup", link_copies=False))
+    assert [copy.stat().st_nlink for copy in copies] == [1] * 6

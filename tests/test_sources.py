@@ -88,6 +88,21 @@ def test_remote_locations_share_a_connection_and_keep_their_names(monkeypatch):
     assert (opened, paths) == (["s3://bucket/"], ["bucket/a%20b.jar", "bucket/c d?#.whl"])
 
 
+@pytest.mark.parametrize("has_links", [True, False])
+def test_copies_replace_old_files_with_or_without_hard_links(tmp_path, monkeypatch, has_links):
+    def refuse(*paths):
+        raise PermissionError("no links on this file system")
+
+    if not has_links:
+        monkeypatch.setattr(file_io.os, "link", refuse)
+    write_files(tmp_path, {"origin": b"new", "b/copy": b"old"})
+    storage = file_io._Storage()
+    for folder in "abcc":
+        storage.copy(f"{tmp_path}/{folder}/copy", f"{tmp_path}/origin", link=True)
+    assert files_in(tmp_path) == dict.fromkeys(["origin", "a/copy", "b/copy", "c/copy"], b"new")
+    assert [(tmp_path / name).stat().st_nlink for name in ("origin", "a/copy")] == [1, 3 if has_links else 1]
+
+
 def test_manifests_read_the_same_from_real_files_and_from_a_table(spark, data_dirs, tmp_path):
     packed = Tables(spark, data_dirs["awkward"]).backup_files()
     tree = FileTree(spark, str(tmp_path / "tree"), packed.root)
