@@ -62,6 +62,15 @@ def test_a_tree_round_trips_every_name_and_size(spark, tmp_path):
     ]
 
 
+def test_tasks_write_into_folders_of_their_own(spark, tmp_path):
+    files = [(f"/backup/{folder}/{name}", b"x") for name in range(8) for folder in range(10)]
+    tree = FileTree(spark, str(tmp_path), "/backup")
+    receipts = tree.write(spark.createDataFrame(files, ["path", "content"]))
+    assert receipts.select(F.substring_index("path", "/", 3), F.spark_partition_id()).distinct().count() <= 11
+    facts = ("path", "modified_at", "size_bytes")
+    assert rows_of(tree.scan("sha256"), *facts) == rows_of(tree.scan(), *facts) and len(files_in(tmp_path)) == 80
+
+
 def test_a_tree_refuses_paths_that_leave_it(spark, tmp_path):
     paths = ["/backup/../out", "/backup/a/..", "/backup//a", "/backups/a", "/backup/a\x00b", "/backup/" + "x" * 300]
     tree = FileTree(spark, str(tmp_path / "tree"), "/backup")
