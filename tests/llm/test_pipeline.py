@@ -4,6 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from fleetsnap.llm import jaccard
+from fleetsnap.llm.documents import map_batches
 from fleetsnap.workspace import stored
 from tests.llm.corpora import corpus, edited, odd_rows, prose
 
@@ -42,6 +44,27 @@ def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark, tokeni
     assert sorted(row.doc_id for row in pieces.where("start = 0").collect()) == kept["secret_scan"]
 
 
+def test_near_duplicate_tasks_hold_a_few_megabytes_of_text_at_a_time(spark, monkeypatch):
+    n_bytes, n_large = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_bytes.add(batch.nbytes)
+            n_large.add(int(batch.nbytes > 5 << 20))
+            yield batch
+
+    def map_counted(rows, task, schema):
+        return map_batches(rows, lambda batches: task(counted(batches)), schema)
+
+    monkeypatch.setattr(jaccard, "map_batches", map_counted)
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting)
+    docs = spark.range(0, 120, 1, 1).selectExpr("id AS doc_id", "repeat(md5(string(id)), 3200) AS text")
+    assert corpus_pipeline.keep_one_of_each_group(spark, docs, "").count() == 120
+    assert n_bytes.value > 12_000_000 and n_large.value == 0
+    assert spark.conf.get(setting) == before
+
+
 @pytest.mark.parametrize("n_rows", [0, 200])
 def test_run_packs_most_of_a_corpus(spark, data_dirs, tokenizer_dir, tmp_path, n_rows):
     documents = spark.read.parquet(f"{data_dirs['small']}/documents.parquet").limit(n_rows)
