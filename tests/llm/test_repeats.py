@@ -62,6 +62,14 @@ def test_kept_text_drops_the_remains_of_a_cut_character(spark):
     assert sorted((row.kept_text, bytes(row.kept_bytes)) for row in found) == [("a", b"a\xa9"), ("b", b"b\xa8")]
 
 
+@pytest.mark.parametrize("shared, n_removed", [(399, 0), (400, 400)])
+def test_a_passage_goes_by_its_bytes_and_the_input_size_stays(spark, tmp_path, shared, n_removed):
+    passage = " ".join(f"w{number}" for number in range(200))[:shared]
+    corpus(spark, [(1, f"A{passage}B"), (2, f"C{passage}D")]).write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.repeated_bytes(spark, str(tmp_path)).collect()
+    assert [(row.n_bytes, row.n_removed) for row in found] == [(shared + 2, n_removed)] * 2
+
+
 def test_the_byte_query_equals_brute_force(spark, data_dirs):
     documents = stored_table(data_dirs["small"], "documents")
     texts = [text.encode() for text in documents["text"]]
