library_install_times: find attempts in one shuffle

Symptom: A 22 MB poll table caused 256 MB of shuffle, written and read.
Evidence: Two shuffles held 203 MB of it: 1.53 M rows keyed by run, library, cluster, position and status, then 1.42 M rows again by run and library, each with the library's full text.
Fix: One hash aggregate per run and library keeps the earliest time and position of each status bucket. The unused cluster stays out of the key, and libraries that were never pending are dropped before the sort.
Effect: at 1 GB of input CPU 628 -> 714 s, shuffle 2.76 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.21 GB, longest task 16 -> 24 s, peak JVM execution memory of a task 369 -> 285 MB; at 6 GB of input CPU 2992 -> 2444 s, shuffle 17.12 -> 5.93 GB, spill 0.00 -> 0.00 GB, read 1.35 -> 1.29 GB, longest task 23 -> 23 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 907 -> 766 s, shuffle 3.52 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.21 GB, longest task 23 -> 24 s, peak JVM execution memory of a task 403 -> 285 MB.

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetsnap.functions.dates import seconds_between
 from fleetsnap.functions.descriptors import canonical, kind_of
-from fleetsnap.functions.statuses import FAILED, INSTALLED, PENDING, in_bucket
+from fleetsnap.functions.statuses import BUCKETS, FAILED, INSTALLED, PENDING, in_bucket
 from fleetsnap.installs.progress import with_bucket
 from fleetsnap.operators.keyed import lookup
 from fleetsnap.operators.ordered import row_numbers
@@ -17,33 +20,68 @@ LIBRARY_IN_RUN = ("run_id", "library")
 # The rank error of a quantile is at most 1 / accuracy.
 QUANTILE_ACCURACY = 2_000
 
+_CLUSTER = ("cluster_id",)
+_POS_STEP = Decimal("1e-10")
+# Below every time and every position, so that nulls sort first.
+_NO_TIME, _NO_POS = -(2**63), -(2**32)
+
 
-def first_sightings(polls: DataFrame) -> DataFrame:
-    """The earliest row for each position and status of a library in a run.
+def _place() -> Column:
+    """One exact decimal that sorts like ``(poll_ts, pos)``: the microsecond, moved by less than half by the position.
 
-    Most rows only repeat the previous poll. A hash aggregate drops them before anything has to be sorted.
+    Spark takes the minimum of a number in a hash aggregate. For that of a struct, it would sort all rows.
     """
-    rows = polls.where(F.col("library").isNotNull())
-    states = rows.groupBy(*LIBRARY_IN_RUN, "cluster_id", "pos", "status")
-    return with_bucket(states.agg(F.min("poll_ts").alias("poll_ts")))
+    return F.coalesce(F.unix_micros("poll_ts"), F.lit(_NO_TIME)) + F.coalesce("pos", F.lit(_NO_POS)) * _POS_STEP
+
 
+def _time_and_position(place: Column) -> dict[str, Column]:
+    micros = F.round(place)
+    pos = (place - micros) * int(1 / _POS_STEP)
+    return {
+        "poll_ts": F.timestamp_micros(F.nullif(micros.cast("bigint"), F.lit(_NO_TIME))),
+        "pos": F.nullif(pos.cast("bigint"), F.lit(_NO_POS)).cast("int"),
+    }
 
-def earliest(*buckets: str) -> Column:
-    """Aggregate: ``(poll_ts, pos, bucket, cluster_id)`` of the first row, or of the first in one of ``buckets``."""
-    row = F.struct("poll_ts", "pos", "bucket", "cluster_id")
+
+def first_sightings(polls: DataFrame, details: Sequence[str] = _CLUSTER) -> DataFrame:
+    """The earliest row in each bucket of a library in a run, for each value of the further columns in ``details``.
+
+    Most rows only repeat the previous poll. A hash aggregate drops them before anything has to be sorted, and shuffles
+    a library's text once for all its buckets. ``ever_pending`` says whether pending is one of them.
+    """
+    rows = with_bucket(polls.where(F.col("library").isNotNull())).withColumn("place", _place())
+    firsts = rows.groupBy(*LIBRARY_IN_RUN, *details).agg(
+        *(F.min(F.when(in_bucket(bucket), F.col("place"))).alias(bucket) for bucket in BUCKETS)
+    )
+    # Unlike ``unpivot``, this keeps the partitioning for the next aggregate.
+    per_bucket = F.explode(F.map_from_arrays(F.lit(list(BUCKETS)), F.array(*BUCKETS))).alias("bucket", "place")
+    ever_pending = F.col(PENDING).isNotNull().alias("ever_pending")
+    sightings = firsts.select(*LIBRARY_IN_RUN, *details, ever_pending, per_bucket).dropna(subset=["place"])
+    return sightings.withColumns(_time_and_position(F.col("place"))).drop("place")
+
+
+def earliest(*buckets: str, details: Sequence[str] = _CLUSTER) -> Column:
+    """Aggregate: ``(poll_ts, pos, bucket, *details)`` of the first row, or of the first in one of ``buckets``."""
+    row = F.struct("poll_ts", "pos", "bucket", *details)
     return F.min(F.when(in_bucket(*buckets), row) if buckets else row)
 
 
-def find_attempts(polls: DataFrame) -> DataFrame:
-    """One row per attempt. ``settled_at``, ``failed`` and ``seconds`` are null if it never settled."""
+def find_attempts(polls: DataFrame, details: Sequence[str] = _CLUSTER) -> DataFrame:
+    """One row per attempt. ``settled_at``, ``failed`` and ``seconds`` are null if it never settled.
+
+    ``details`` are further columns to take from its first row. They cost a second shuffle.
+    """
+    sightings = first_sightings(polls, details)
+    if not details:
+        # With details, rows that are never pending under one value can still precede or settle those under another.
+        sightings = sightings.where("ever_pending")
     return (
-        first_sightings(polls)
-        .groupBy(*LIBRARY_IN_RUN)
-        .agg(earliest().alias("first"), earliest(INSTALLED, FAILED).alias("settled"))
+        sightings.groupBy(*LIBRARY_IN_RUN)
+        .agg(earliest(details=details).alias("first"), earliest(INSTALLED, FAILED, details=details).alias("settled"))
         .where(F.col("first.bucket") == PENDING)
         .select(
             *LIBRARY_IN_RUN,
-            "first.cluster_id",
+            *(f"first.{column}" for column in details),
             "first.pos",
             F.col("first.poll_ts").alias("started_at"),
             F.col("settled.poll_ts").alias("settled_at"),
@@ -55,7 +93,7 @@ def find_attempts(polls: DataFrame) -> DataFrame:
 
 def time_libraries(polls: DataFrame) -> DataFrame:
     """Per library: how its attempts ended, and the exact median and the maximum of their durations."""
-    attempts = checkpoint(find_attempts(polls).select("run_id", "library", "failed", "seconds"))
+    attempts = checkpoint(find_attempts(polls, details=()).select("run_id", "library", "failed", "seconds"))
     outcomes = attempts.groupBy("library").agg(
         F.count("*").alias("n_attempts"),
         F.count_if(~F.col("failed")).alias("n_installed"),

@@ -1,14 +1,16 @@
-"""The two rules for being done, and the quantile sketch against exact ranks."""
+"""The two rules for being done, install attempts, and the quantile sketch against exact ranks."""
 
 import math
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from fleetsnap.expected_sql import with_shared_terms
+from fleetsnap.installs import attempts
 from fleetsnap.installs.progress import track_progress
-from fleetsnap.installs.queries import approx_install_quantiles
-from tests.support import at, rows_of, run_sql, table
+from fleetsnap.installs.queries import approx_install_quantiles, library_install_times
+from tests.support import at, plan_of, rows_of, run_sql, table
 
 
 def test_the_two_rules_differ_only_when_the_list_changes_size(spark):
@@ -31,6 +33,49 @@ def test_the_two_rules_differ_only_when_the_list_changes_size(spark):
     assert rows_of(found) == [(run_id, *ends) for run_id, (_, *ends) in enumerate(runs)]
 
 
+def test_timing_libraries_finds_the_attempts_in_one_shuffle_without_sorting_polls(spark, data_dirs, monkeypatch):
+    plans = []
+    monkeypatch.setattr(attempts, "checkpoint", lambda rows: plans.append(plan_of(rows)) or rows)
+    library_install_times(spark, data_dirs["small"])
+    steps = re.findall(r"^\(\d+\) (Exchange|Sort)\b", plans[0], re.MULTILINE)
+    assert steps[0] == "Exchange" and steps.count("Exchange") == 1
+
+
+def test_attempts_go_by_time_then_position_with_nulls_first(spark):
+    low, high, long_ago = -(2**31), 2**31 - 1, -30_000
+    rows = [
+        (1, "c", at(0), high, "tie", "PENDING"),
+        (1, "d", at(1e-6), low, "tie", "INSTALLED"),
+        (1, "c", at(1e-6), low + 1, "tie", "FAILED"),
+        (2, "c", at(0), 0, "tie", "PENDING"),
+        (2, "c", at(0), 0, "tie", "FAILED"),
+        (1, "c", None, 3, "no time", "pending"),
+        (1, "c", at(0), 0, "no time", "FAILED"),
+        (None, None, at(0), None, "no position", "PENDING"),
+        (None, "c", at(0), low, "no position", None),
+        (1, "c", at(0), 0, "no status", None),
+        (1, "c", at(0), 1, "no status", "PENDING"),
+        (1, "d", at(0, long_ago), -1, "", "PENDING"),
+        (1, "c", at(0, long_ago), 4, "", "Pending"),
+        (1, "c", at(2.5, long_ago), 4, "", "FAILED"),
+        (1, "c", at(0), 0, None, "PENDING"),
+    ]
+    polls = table(spark, "install_polls", rows * 2)
+    assert rows_of(attempts.find_attempts(polls)) == [
+        (None, "no position", None, None, at(0), None, None, None),
+        (1, "", "d", -1, at(0, long_ago), at(2.5, long_ago), True, 2.5),
+        (1, "no time", "c", 3, None, at(0), True, None),
+        (1, "tie", "c", high, at(0), at(1e-6), False, 1e-6),
+    ]
+    assert rows_of(attempts.time_libraries(polls)) == [
+        ("", 1, 0, 1, 0, 2.5, 2.5),
+        ("no position", 1, 0, 0, 1, None, None),
+        ("no time", 1, 0, 1, 0, None, None),
+        ("tie", 1, 1, 0, 0, 1e-6, 1e-6),
+    ]
+    assert attempts.time_libraries(table(spark, "install_polls", [])).isEmpty()
+
+
 @pytest.mark.parametrize("tables", ["awkward", "large"])
 def test_quantiles_are_within_half_a_percent_of_their_rank(spark, data_dirs, tables):
     exact = "SELECT kind, list(seconds ORDER BY seconds) FROM attempts JOIN descriptors USING (library)"
