@@ -17,6 +17,7 @@ from fleetsnap.functions.dates import utc_today
 from fleetsnap.restore.jobs import restore_backups
 from fleetsnap.restore.outbox import Outbox
 from fleetsnap.restore.requests import restore_request
+from fleetsnap.operators.keyed import last_per, lookup
 from fleetsnap.sources.file_stores import FileTable, FileTree, MountedFiles
 from fleetsnap.sources.reuse_index import ReuseIndex
 from tests.support import DAY, at, document, entry, files_in, rows_of, shuffled_bytes, table, write_files
@@ -172,6 +173,39 @@ def test_requests_save_only_the_clusters_and_days_asked_for(spark, fleet):
     assert logged.select("unique_identifier").distinct().count() == logged.count()
 
 
+def test_only_shared_folders_and_repeated_requests_shuffle_manifests_and_events(spark, fleet, monkeypatch):
+    shuffled = {}
+
+    def choosing(rows, *arguments):
+        shuffled["manifests"] = rows_of(rows, "cluster_id")
+        return last_per(rows, *arguments)
+
+    def joining(rows, other, *arguments):
+        if "headline" in other.columns:
+            shuffled["events"] = set(rows_of(other, "cluster_id"))
+        return lookup(rows, other, *arguments)
+
+    monkeypatch.setattr("fleetsnap.backup.export.last_per", choosing)
+    monkeypatch.setattr("fleetsnap.backup.export.lookup", joining)
+    documents = table(spark, "status_docs", [document(n, f"c{n}", LISTED) for n in range(1, 5)])
+    requests = table(spark, "export_requests", [(1, at(9), None), (2, at(20), ["B"])])
+    serve_requests(requests, fleet.clusters, documents, fleet.sources, fleet.tree, fleet.log)
+    assert shuffled == {"manifests": [("c3",), ("c4",)], "events": {("c2",)}}
+
+
+def test_requests_with_repeated_ids_and_nulls_are_saved_once_and_logged_for_each(spark, fleet):
+    names = [("c1", "a b"), ("c2", "a_b"), ("c3", "a_b"), ("c4", "old"), ("c4", "new"), ("c5", None), ("c6", "alone")]
+    listed = [document(n, f"c{n}", None if n == 3 else LISTED[:1], day) for n in range(1, 7) for day in range(3)]
+    asked = [(1, at(1), []), (2, at(2, 1), ["old", None]), (3, at(3, 1), ["new"]), (None, at(4, 1), ["alone"])]
+    requests = table(spark, "export_requests", asked + [(5, at(5, 2), ["alone"])] * 2)
+    clusters, documents = table(spark, "clusters", names), table(spark, "status_docs", listed)
+    serve_requests(requests, clusters, documents, fleet.sources, fleet.tree, fleet.log)
+    manifests = {name: json.loads(content) for name, content in fleet.files().items() if name.endswith(".json")}
+    assert len(manifests) == 8 and manifests["a_b/2024-03-01/a_b.json"]["cluster_id"] == "c2"
+    logged = rows_of(fleet.log.read().groupBy("load_id").count())
+    assert logged == [(at(1), 25), (at(2, 1), 7), (at(3, 1), 7), (at(4, 1), 4), (at(5, 2), 7)]
+
+
 def manifest_of(*uris):
     return json.dumps({"library_statuses": [{"library": {"jar": uri}} for uri in uris]}).encode()
 
